@@ -74,7 +74,7 @@ class CatalogStore:
 
     def _manifest_rows(self):
         try:
-            df = self.spark.read.schema(_MANIFEST).json(self._manifests)
+            df = self.spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true").json(self._manifests)
             # One small row per version: metadata, not data.
             return df.orderBy(F.col("seq").desc()).limit(1).collect()
         except Exception as exc:
@@ -101,35 +101,65 @@ class CatalogStore:
             reader.schema(S.TRACK).parquet(manifest["track"]),
         )
 
-    def publish(self, catalog: Catalog, keep: tuple[str, ...] = ()) -> dict:
-        """Write ``catalog`` as the next version and make it current.
-
-        Tables named in ``keep`` are taken unchanged from the current version.
+    def publish(
+        self,
+        catalog: Catalog | None = None,
+        keep: tuple[str, ...] = (),
+        paths: dict[str, str] | None = None,
+        batch_id: int | None = None,
+    ) -> dict:
+        """Write the next version and make it current.
+
+        Tables named in ``keep`` are taken unchanged from the current version;
+        tables in ``paths`` are folders already written by the caller (any
+        Parquet folder whose files hold the table's columns). The rest are
+        written from ``catalog``. ``batch_id`` records which stream batch the
+        version belongs to, so a replayed batch can tell it was applied.
         """
         previous = self.current()
         seq = 0 if previous is None else previous["seq"] + 1
         version_dir = f"{self.root}/v{seq:06d}"
-        paths = {}
+        given = paths or {}
+        chosen = {}
         for name in TABLES:
-            if name in keep and previous is not None:
-                paths[name] = previous[name]
-                continue
-            path = f"{version_dir}/{name}"
-            df = catalog.table(name)
-            key = "asin" if name == "cd" else "cd_asin"
-            # Sorted files let a point lookup by ASIN skip row groups.
-            df.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        manifest = {"seq": seq, **paths}
+            if name in given:
+                chosen[name] = given[name]
+            elif name in keep and previous is not None:
+                chosen[name] = previous[name]
+            else:
+                path = f"{version_dir}/{name}"
+                key = "asin" if name == "cd" else "cd_asin"
+                # Sorted files let a point lookup by ASIN skip row groups.
+                catalog.table(name).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+                chosen[name] = path
+        manifest = {"seq": seq, "batch_id": batch_id, **chosen}
         self.spark.createDataFrame([manifest], _MANIFEST).coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self._manifests}/v{seq:06d}")
         return manifest
 
+    def adopt(self, paths: dict[str, str]) -> dict:
+        """Make existing table folders the first version, without copying."""
+        return self.publish(paths=paths)
+
+    @classmethod
+    def from_export(cls, spark: SparkSession, base_dir: str, root: str) -> "CatalogStore":
+        """A store whose first version is the exported legacy_* tables."""
+        store = cls(spark, root)
+        store.adopt(
+            {
+                "cd": tables.table_path(base_dir, "legacy_cd"),
+                "disc": tables.table_path(base_dir, "legacy_disc"),
+                "track": tables.table_path(base_dir, "legacy_track"),
+            }
+        )
+        return store
+
 
 _MANIFEST = T.StructType(
     [
         T.StructField("seq", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
         T.StructField("cd", T.StringType()),
         T.StructField("disc", T.StringType()),
         T.StructField("track", T.StringType()),

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from jewelcase import schema as S
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def _read(spark: SparkSession, base_dir: str, name: str, struct) -> DataFrame:
-    return spark.read.schema(struct).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(struct).parquet(table_path(base_dir, name))
 
 
 def read_legacy_cd(spark: SparkSession, base_dir: str) -> DataFrame:
