@@ -59,9 +59,10 @@ class CatalogStore:
     """Versions of a catalog under one root folder.
 
     Layout: ``<root>/v<seq>/<table>`` holds the Parquet data of a version and
-    ``<root>/_manifests/v<seq>`` a one-row manifest naming the folder of each
-    table. A version may reuse an unchanged table of an earlier version by
-    naming its folder instead of copying it.
+    ``<root>/_manifests/v<seq>`` a one-row manifest naming the folders of
+    each table. A version reuses an unchanged table of an earlier version by
+    naming its folders instead of copying them, and an append adds one
+    folder of new rows to the previous list.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -96,42 +97,49 @@ class CatalogStore:
     def read_manifest(self, manifest: dict) -> Catalog:
         reader = self.spark.read
         return Catalog(
-            reader.schema(S.CD).parquet(manifest["cd"]),
-            reader.schema(S.DISC).parquet(manifest["disc"]),
-            reader.schema(S.TRACK).parquet(manifest["track"]),
+            reader.schema(S.CD).parquet(*manifest["cd"]),
+            reader.schema(S.DISC).parquet(*manifest["disc"]),
+            reader.schema(S.TRACK).parquet(*manifest["track"]),
         )
 
     def publish(
         self,
         catalog: Catalog | None = None,
         keep: tuple[str, ...] = (),
-        paths: dict[str, str] | None = None,
+        paths: dict[str, str | list[str]] | None = None,
+        append: dict[str, str] | None = None,
         batch_id: int | None = None,
     ) -> dict:
         """Write the next version and make it current.
 
-        Tables named in ``keep`` are taken unchanged from the current version;
-        tables in ``paths`` are folders already written by the caller (any
-        Parquet folder whose files hold the table's columns). The rest are
-        written from ``catalog``. ``batch_id`` records which stream batch the
-        version belongs to, so a replayed batch can tell it was applied.
+        Per table, in this order of precedence: ``paths`` names folders the
+        caller already wrote (any Parquet folders whose files hold the
+        table's columns); ``append`` names one folder of new rows added to
+        the current version's folders; ``keep`` takes the current version's
+        folders unchanged; otherwise the table is written from ``catalog``.
+        ``batch_id`` records which stream batch the version belongs to, so a
+        replayed batch can tell it was already applied.
         """
         previous = self.current()
         seq = 0 if previous is None else previous["seq"] + 1
         version_dir = f"{self.root}/v{seq:06d}"
         given = paths or {}
+        added = append or {}
         chosen = {}
         for name in TABLES:
             if name in given:
-                chosen[name] = given[name]
+                value = given[name]
+                chosen[name] = [value] if isinstance(value, str) else list(value)
+            elif name in added and previous is not None:
+                chosen[name] = list(previous[name]) + [added[name]]
             elif name in keep and previous is not None:
-                chosen[name] = previous[name]
+                chosen[name] = list(previous[name])
             else:
                 path = f"{version_dir}/{name}"
                 key = "asin" if name == "cd" else "cd_asin"
                 # Sorted files let a point lookup by ASIN skip row groups.
                 catalog.table(name).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
-                chosen[name] = path
+                chosen[name] = [path]
         manifest = {"seq": seq, "batch_id": batch_id, **chosen}
         self.spark.createDataFrame([manifest], _MANIFEST).coalesce(1).write.mode(
             "errorifexists"
@@ -160,9 +168,9 @@ _MANIFEST = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("cd", T.StringType()),
-        T.StructField("disc", T.StringType()),
-        T.StructField("track", T.StringType()),
+        T.StructField("cd", T.ArrayType(T.StringType())),
+        T.StructField("disc", T.ArrayType(T.StringType())),
+        T.StructField("track", T.ArrayType(T.StringType())),
     ]
 )
 

@@ -1,0 +1,84 @@
+"""A slow, independent reading of search pages with Python's ElementTree.
+
+Used only by the tests as a brute-force reference for the Spark page jobs.
+"""
+
+from __future__ import annotations
+
+import re
+import xml.etree.ElementTree as ET
+
+ROOT = "ItemSearchResponse"
+_INT = re.compile(r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$")
+
+
+def parse_int(text, lo, hi):
+    if text is None:
+        return None
+    m = _INT.match(text)
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if lo <= v <= hi else None
+
+
+def first_text(parent, path):
+    el = parent.find(path) if parent is not None else None
+    if el is None:
+        return None
+    return "".join(el.itertext()) if len(el) else (el.text or "")
+
+
+def artist(item):
+    attrs = item.find("ItemAttributes")
+    for el in item.iter():
+        pass
+    for attrs in item.findall("ItemAttributes"):
+        for child in attrs:
+            if child.tag in ("Artist", "Author"):
+                return child.text or ""
+    return None
+
+
+def read_page(body):
+    """(status, reason, items) for one page body."""
+    try:
+        root = ET.fromstring(body)
+    except ET.ParseError:
+        return "quarantined", "malformed", []
+    if root.tag != ROOT:
+        return "quarantined", "wrong_root", []
+    items = [it for items in root.findall("Items") for it in items.findall("Item")]
+    out = []
+    for pos, item in enumerate(items, start=1):
+        tracks = item.find("Tracks")
+        discs = tracks.findall("Disc") if tracks is not None else []
+        kept = 0
+        for d in discs:
+            if d.find("Track") is None:
+                break
+            kept += 1
+        usable = kept > 0
+        kept_tracks = []
+        for ds, d in enumerate(discs[:kept], start=1):
+            for ts, t in enumerate(d.findall("Track"), start=1):
+                kept_tracks.append((ds, ts, d.get("Number"), t.get("Number"), t.text))
+        out.append(
+            {
+                "position": pos,
+                "asin": first_text(item, "ASIN"),
+                "artist": artist(item),
+                "title": first_text(item, "ItemAttributes/Title"),
+                "label": first_text(item, "ItemAttributes/Label"),
+                "new_cents": parse_int(first_text(item, "OfferSummary/LowestNewPrice/Amount"), -(2**63), 2**63 - 1),
+                "used_cents": parse_int(first_text(item, "OfferSummary/LowestUsedPrice/Amount"), -(2**63), 2**63 - 1),
+                "declared_discs": parse_int(first_text(item, "ItemAttributes/NumberOfDiscs"), -(2**31), 2**31 - 1),
+                "usable": usable,
+                "kept_discs": kept if usable else 0,
+                "dropped_discs": len(discs) - (kept if usable else 0),
+                "tracks": kept_tracks if usable else [],
+            }
+        )
+    if not any(i["usable"] for i in out):
+        return "quarantined", "no_usable_item", out
+    return "ok", None, out
