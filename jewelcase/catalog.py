@@ -194,11 +194,29 @@ def drop_views(spark: SparkSession) -> DataFrame:
     """Drop the listing view, then the track, disc and cd tables.
 
     Dependents go first, as the catalog's own teardown does. Returns one row
-    per object with whether it existed.
+    per object: its place in the order, name, kind, whether it existed and
+    how many rows it held when dropped (read before the drop).
     """
+    from functools import reduce
+
     order = [(LISTING_VIEW, "view"), ("track", "table"), ("disc", "table"), ("cd", "table")]
+    sizes = {}
+    for name, _ in order:
+        if spark.catalog.tableExists(name):
+            sizes[name] = spark.table(name).agg(F.count(F.lit(1)).alias("rows"))
     rows = []
     for step, (name, kind) in enumerate(order, start=1):
-        existed = spark.catalog.dropTempView(name)
-        rows.append((step, name, kind, bool(existed)))
-    return spark.createDataFrame(rows, "step int, name string, kind string, dropped boolean")
+        existed = bool(spark.catalog.dropTempView(name))
+        counted = sizes.get(name)
+        if counted is None:
+            counted = spark.createDataFrame([(None,)], "rows bigint")
+        rows.append(
+            counted.select(
+                F.lit(step).alias("step"),
+                F.lit(name).alias("name"),
+                F.lit(kind).alias("kind"),
+                F.lit(existed).alias("dropped"),
+                F.col("rows").cast("bigint").alias("rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)

@@ -43,14 +43,16 @@ def write_fold(folded: DataFrame, path: str) -> tuple[str, str]:
         from_cents("new_cents").alias("low_new_price"),
     )
     shaped.write.mode("errorifexists").partitionBy("kind").parquet(path)
-    return f"{path}/kind=cd", f"{path}/kind=request"
+    return f"{path}/kind=cd", path
 
 
-def read_audit(spark: SparkSession, path: str) -> DataFrame:
+def read_audit(spark: SparkSession, fold_path: str) -> DataFrame:
+    """The request rows of a written fold (empty when there were none)."""
     raw = spark.read.schema(
-        "request_id bigint, asin string, status string, low_new_price decimal(6,2), low_used_price decimal(6,2)"
-    ).parquet(path)
-    return raw.select(
+        "request_id bigint, asin string, status string, low_new_price decimal(6,2),"
+        " low_used_price decimal(6,2), kind string"
+    ).parquet(fold_path)
+    return raw.where(F.col("kind") == "request").select(
         "request_id",
         "asin",
         "status",
@@ -65,9 +67,9 @@ def apply_price_feed(store: CatalogStore, feed: DataFrame, work_dir: str, order_
     spark = store.spark
     catalog = store.read()
     folded = prices.fold_events(catalog.cd, prices.price_events(feed, order_column))
-    cd_path, audit_path = write_fold(folded, work_dir)
+    cd_path, fold_path = write_fold(folded, work_dir)
     store.publish(keep=("disc", "track"), paths={"cd": cd_path}, batch_id=batch_id)
-    return read_audit(spark, audit_path)
+    return read_audit(spark, fold_path)
 
 
 def _replay(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jewelcase.catalog import Catalog
+from jewelcase.catalog import Catalog, drop_views, register_views
 from jewelcase.operators import reports
 from jewelcase.operators.numbering import number_sorted, sorted_checkpoint
 from jewelcase.session import new_work_dir
@@ -134,6 +134,16 @@ def cd_detail_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cd_detail_text(Catalog.from_export(spark, base_dir))
 
 
+def drop_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the exported catalog and its listing view, then drop them.
+
+    The view goes first, then track, disc and cd, so nothing is dropped
+    while something still depends on it.
+    """
+    register_views(spark, Catalog.from_export(spark, base_dir))
+    return drop_views(spark)
+
+
 def listing_tsv(catalog: Catalog, out_path: str) -> DataFrame:
     """Write the listing as tab-separated text and return its numbered lines.
 

@@ -44,9 +44,19 @@ def read_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read(spark, base_dir, "search_pages", S.SEARCH_PAGES)
 
 
+def stream_source_path(base_dir: str, name: str) -> str:
+    """A path pattern a file stream source can watch for table ``name``.
+
+    The stream source needs a folder or a glob pattern; the one-character
+    class ``[t]`` makes the pattern a glob that matches exactly
+    ``name.parquet``, whether that is one file or a folder of part files.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def price_feed_path(base_dir: str) -> str:
-    return f"{base_dir.rstrip('/')}/price_feed.parquet"
+    return stream_source_path(base_dir, "price_feed")
 
 
 def search_pages_path(base_dir: str) -> str:
-    return f"{base_dir.rstrip('/')}/search_pages.parquet"
+    return stream_source_path(base_dir, "search_pages")
