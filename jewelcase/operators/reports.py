@@ -187,7 +187,8 @@ def cd_detail_text(catalog: Catalog, asins: DataFrame | None = None) -> DataFram
     if asins is not None:
         rows = rows.join(asins.select(asin_key("asin").alias("_k")), asin_key("asin") == F.col("_k"), "left_semi")
     row_line = format_line(rows, LISTING_COLUMNS, pad_asin=True)
-    tracks = disc_tracks(catalog)
+    # Discs are distinct by CD key, as in cd_detail.
+    tracks = disc_tracks(catalog).withColumn("_k", asin_key("cd_asin")).dropDuplicates(["_k", "disc_number"])
     disc_block = tracks.select(
         asin_key("cd_asin").alias("_key"),
         "disc_number",
