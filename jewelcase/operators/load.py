@@ -155,3 +155,81 @@ def accepted_tables(judged: DataFrame) -> Catalog:
         _strict_number(F.col("t._Number")).alias("number"),
     )
     return Catalog(cd, disc, track)
+
+
+_OUTPUT_FIELDS = [
+    ("page_id", "bigint"),
+    ("file_path", "string"),
+    ("position", "int"),
+    ("status", "string"),
+    ("reasons", "array<string>"),
+    ("kept_discs", "int"),
+    ("dropped_discs", "int"),
+    ("asin", "string"),
+    ("artist", "string"),
+    ("label", "string"),
+    ("title", "string"),
+    ("low_used_price", "decimal(6,2)"),
+    ("low_new_price", "decimal(6,2)"),
+    ("cd_asin", "string"),
+    ("number", "int"),
+    ("disc_number", "int"),
+]
+
+
+def _output_row(kind: str, **values: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        *[(values[n] if n in values else F.lit(None)).cast(t).alias(n) for n, t in _OUTPUT_FIELDS],
+    )
+
+
+def load_outputs(judged: DataFrame) -> DataFrame:
+    """Audit rows and new cd, disc and track rows from one pass over items.
+
+    Each item becomes an array of output rows (its audit row, and for an
+    accepted item its CD, disc and track rows), which ``inline`` flattens;
+    ``kind`` is 'audit', 'cd', 'disc' or 'track' and each kind fills its
+    own columns. Written partitioned by ``kind``, each ``kind=`` folder
+    reads as its table.
+    """
+    accepted = F.col("status") == F.lit("accepted")
+    key = asin_key("asin")
+    audit = _output_row(
+        "audit",
+        page_id=F.col("page_id"),
+        file_path=F.col("file_path"),
+        position=F.col("position"),
+        status=F.col("status"),
+        reasons=F.col("reasons"),
+        kept_discs=F.col("kept_discs"),
+        dropped_discs=F.col("dropped_discs"),
+        asin=F.col("asin"),
+    )
+    cd = _output_row(
+        "cd",
+        asin=key,
+        artist=F.col("artist"),
+        label=F.col("label"),
+        title=F.col("title"),
+        low_used_price=from_cents("used_cents"),
+        low_new_price=from_cents("new_cents"),
+    )
+    discs = F.transform("discs", lambda d: _output_row("disc", cd_asin=key, number=_strict_number(d["_Number"])))
+    tracks = F.flatten(
+        F.transform(
+            "discs",
+            lambda d: F.transform(
+                F.coalesce(d["Track"], F.array()),
+                lambda t: _output_row(
+                    "track",
+                    cd_asin=key,
+                    disc_number=_strict_number(d["_Number"]),
+                    title=t["_VALUE"],
+                    number=_strict_number(t["_Number"]),
+                ),
+            ),
+        )
+    )
+    rows = F.when(accepted, F.concat(F.array(audit, cd), discs, tracks)).otherwise(F.array(audit))
+    return judged.select(F.inline(rows))

@@ -17,7 +17,7 @@ from jewelcase.catalog import Catalog, CatalogStore
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents
 from jewelcase.operators import deletes, prices
-from jewelcase.session import new_work_dir
+from jewelcase.session import new_work_dir, write_partitioned
 from jewelcase.sources.tables import read_delete_requests, read_legacy_cd, read_price_feed
 
 DEFAULT_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -42,7 +42,7 @@ def write_fold(folded: DataFrame, path: str) -> tuple[str, str]:
         from_cents("used_cents").alias("low_used_price"),
         from_cents("new_cents").alias("low_new_price"),
     )
-    shaped.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    write_partitioned(shaped, path, "kind", ["cd", "request"])
     return f"{path}/kind=cd", path
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import CatalogStore
 from jewelcase.operators import load, reports
 from jewelcase.operators.item_listing import item_listing
-from jewelcase.session import new_work_dir
+from jewelcase.session import new_work_dir, write_partitioned
 from jewelcase.sources import xml_pages
 from jewelcase.sources.tables import read_search_pages
 
@@ -18,7 +18,8 @@ DEFAULT_RESTART_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return xml_pages.parse_pages(xml_pages.distinct_pages(read_search_pages(spark, base_dir)))
+    """Every delivered page parsed; copies are dropped from the results."""
+    return xml_pages.parse_pages(read_search_pages(spark, base_dir))
 
 
 def fields_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,23 +93,33 @@ def item_listing_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_pages(store: CatalogStore, pages: DataFrame, work_dir: str, batch_id: int | None = None) -> DataFrame:
     """Load ``pages`` on top of the store's current catalog; return the audit.
 
-    Items are parsed and judged once and written; the audit and the new
-    cd, disc and track rows are all read from that one table. The new rows
-    are appended to the current version as one more folder per table, and
-    the new version is published only after all three are written.
+    Pages are parsed once into a written table of item fields, which the
+    judging reads twice (for the first valid item per ASIN and for every
+    item). The audit and the new cd, disc and track rows then come from one
+    write partitioned by kind; each table's folder is appended to the
+    current version, published only after everything is written.
     """
     spark = store.spark
     catalog = store.read()
-    parsed = xml_pages.parse_pages(xml_pages.distinct_pages(pages))
-    judged = load.judge_items(catalog.cd, xml_pages.item_fields(xml_pages.scan_items(parsed)))
-    judged.write.mode("errorifexists").parquet(f"{work_dir}/items")
-    judged = spark.read.schema(judged.schema).parquet(f"{work_dir}/items")
-    new = load.accepted_tables(judged)
-    for name in ("cd", "disc", "track"):
-        new.table(name).write.mode("errorifexists").parquet(f"{work_dir}/new/{name}")
-    load.audit_columns(judged).write.mode("errorifexists").parquet(f"{work_dir}/audit")
-    store.publish(append={t: f"{work_dir}/new/{t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
-    return spark.read.parquet(f"{work_dir}/audit")
+    parsed = xml_pages.parse_pages(pages)
+    fields = xml_pages.item_fields(xml_pages.scan_items(parsed))
+    fields.write.mode("errorifexists").parquet(f"{work_dir}/fields")
+    fields = spark.read.schema(fields.schema).parquet(f"{work_dir}/fields")
+    outputs = load.load_outputs(load.judge_items(catalog.cd, fields))
+    write_partitioned(outputs, f"{work_dir}/out", "kind", ["audit", "cd", "disc", "track"])
+    store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
+    return read_audit(spark, f"{work_dir}/out")
+
+
+AUDIT_SCHEMA = (
+    "page_id bigint, file_path string, position int, asin string, status string,"
+    " reasons array<string>, kept_discs int, dropped_discs int, kind string"
+)
+
+
+def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The audit rows of a load's output folder."""
+    return spark.read.schema(AUDIT_SCHEMA).parquet(out_dir).where(F.col("kind") == "audit").drop("kind")
 
 
 def _load_all(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFrame]:
@@ -144,7 +155,7 @@ def resume_load(store: CatalogStore, pages: DataFrame, done_audits: list[str], w
     loaded again.
     """
     spark = store.spark
-    done = spark.read.parquet(*done_audits).select("page_id").distinct() if done_audits else None
+    done = spark.read.schema("page_id bigint").parquet(*done_audits).select("page_id").distinct() if done_audits else None
     rest = pages if done is None else pages.join(done, "page_id", "left_anti")
     return load_pages(store, rest, work_dir)
 
@@ -162,5 +173,5 @@ def load_catalog_restart(spark: SparkSession, base_dir: str, cut: dt.datetime =
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     load_pages(store, pages.where(F.col("fetched_at") < cut_ts), f"{work}/run1")
     resumed = CatalogStore(spark, f"{work}/catalog")
-    resume_load(resumed, pages, [f"{work}/run1/audit"], f"{work}/run2")
+    resume_load(resumed, pages, [f"{work}/run1/out/kind=audit"], f"{work}/run2")
     return resumed.read().cd

@@ -58,3 +58,13 @@ def materialize(df, path: str):
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_partitioned(df, path: str, column: str, values: list[str]) -> None:
+    """Write ``df`` partitioned by ``column`` and make sure every listed
+    value has its folder, empty when no row has that value, so each
+    ``column=value`` folder can be read as a table."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for value in values:
+        empty.write.mode("append").parquet(f"{path}/{column}={value}")

@@ -80,7 +80,11 @@ _SELF_CLOSED_ROOT = r"^\x{FEFF}?" + _MISC + r"*(?:<!DOCTYPE[^>]*>" + _MISC + r"*
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page id; rows sharing a page id are copies."""
+    """One row per page id; rows sharing a page id are copies.
+
+    This shuffles whole page bodies. The item and status jobs instead parse
+    every delivered copy and drop copies from their much smaller results.
+    """
     return pages.dropDuplicates(["page_id"])
 
 
@@ -150,15 +154,20 @@ def scan_items(parsed: DataFrame) -> DataFrame:
     """One row per item of well-formed pages with the right root.
 
     Columns: page_id, file_path, fetched_at, position (1-based, in document
-    order across all Items elements) and ``item`` (the parsed struct).
+    order across all Items elements) and ``item`` (the parsed struct). A page
+    delivered more than once gives its items once.
     """
-    readable = parsed.where(F.col("well_formed") & (F.col("root") == F.lit(ROOT_ELEMENT)))
-    return readable.select(
+    # No Filter here: Spark would push it below the projection and parse the
+    # page again for the condition. An unreadable page explodes nothing.
+    readable = F.col("well_formed") & (F.col("root") == F.lit(ROOT_ELEMENT))
+    return parsed.select(
         "page_id",
         "file_path",
         "fetched_at",
-        F.posexplode(document_items(F.col("doc"))).alias("_pos", "item"),
-    ).select("page_id", "file_path", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"), "item")
+        F.posexplode(F.when(readable, document_items(F.col("doc")))).alias("_pos", "item"),
+    ).select(
+        "page_id", "file_path", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"), "item"
+    ).dropDuplicates(["page_id", "position"])
 
 
 def item_fields(items: DataFrame) -> DataFrame:
@@ -211,7 +220,7 @@ def page_status(parsed: DataFrame) -> DataFrame:
         "file_path",
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
-    )
+    ).dropDuplicates(["page_id"])
 
 
 def unnest_tracks(fields: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def ingest(store: CatalogStore, stream: DataFrame, work_dir: str) -> DataFrame:
         run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
         fresh.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
         staged = spark.read.parquet(f"{run_dir}/pages")
-        load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch_id=batch_id)
-        spark.read.parquet(f"{run_dir}/audit").write.parquet(f"{audits}/batch={batch_id:06d}")
+        audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch_id=batch_id)
+        audit.write.parquet(f"{audits}/batch={batch_id:06d}")
         staged.write.parquet(f"{seen_log}/batch={batch_id:06d}")
 
     query = (

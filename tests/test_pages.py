@@ -278,9 +278,9 @@ def test_restart_equals_uninterrupted_load(spark, sf01, tmp_path):
     split = CatalogStore.from_export(spark, sf01, str(tmp_path / "split"))
     cut = F.timestamp_micros(F.lit(int(jobs.DEFAULT_RESTART_CUT.timestamp() * 1_000_000)))
     jobs.load_pages(split, pages.where(F.col("fetched_at") < cut), str(tmp_path / "run1"))
-    jobs.resume_load(CatalogStore(spark, str(tmp_path / "split")), pages, [str(tmp_path / "run1/audit")], str(tmp_path / "run2"))
+    jobs.resume_load(CatalogStore(spark, str(tmp_path / "split")), pages, [str(tmp_path / "run1/out/kind=audit")], str(tmp_path / "run2"))
     assert snapshot(full) == snapshot(split)
-    split_audit = spark.read.parquet(str(tmp_path / "run1/audit"), str(tmp_path / "run2/audit"))
+    split_audit = jobs.read_audit(spark, str(tmp_path / "run1/out")).unionByName(jobs.read_audit(spark, str(tmp_path / "run2/out")))
     as_rows = lambda df: Counter((r.page_id, r.position, r.status, tuple(r.reasons)) for r in df.collect())
     assert as_rows(full_audit) == as_rows(split_audit)
     statuses = Counter(r.status for r in full_audit.collect())
@@ -300,9 +300,9 @@ def test_loading_twice_adds_nothing_and_new_rows_keep_keys(spark, sf01, tmp_path
     assert first.groupBy("page_id", "position").count().where("count > 1").count() == 0
     # Rows added by the load break no key rule among themselves.
     new = Catalog(
-        spark.read.parquet(str(tmp_path / "r1/new/cd")),
-        spark.read.parquet(str(tmp_path / "r1/new/disc")),
-        spark.read.parquet(str(tmp_path / "r1/new/track")),
+        spark.read.schema(Catalog.empty(spark).cd.schema).parquet(str(tmp_path / "r1/out/kind=cd")),
+        spark.read.schema(Catalog.empty(spark).disc.schema).parquet(str(tmp_path / "r1/out/kind=disc")),
+        spark.read.schema(Catalog.empty(spark).track.schema).parquet(str(tmp_path / "r1/out/kind=track")),
     )
     assert checks.duplicate_disc_keys(new.disc).count() == 0
     assert checks.duplicate_track_keys(new.track).count() == 0
