@@ -68,6 +68,7 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict | None = None
 
     @property
     def _manifests(self) -> str:
@@ -83,9 +84,18 @@ class CatalogStore:
                 return []
             raise
 
-    def current(self) -> dict | None:
-        rows = self._manifest_rows()
-        return rows[0].asDict() if rows else None
+    def current(self, refresh: bool = False) -> dict | None:
+        """The newest manifest.
+
+        The manifest this object last read or published is remembered; a
+        manifest file is written only if its sequence number is still free
+        (``errorifexists``), so a second writer cannot publish over it. Pass
+        ``refresh`` to see versions other writers published since.
+        """
+        if self._known is None or refresh:
+            rows = self._manifest_rows()
+            self._known = rows[0].asDict() if rows else None
+        return self._known
 
     def read(self) -> Catalog:
         """The newest complete version."""
@@ -144,6 +154,7 @@ class CatalogStore:
         self.spark.createDataFrame([manifest], _MANIFEST).coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self._manifests}/v{seq:06d}")
+        self._known = manifest
         return manifest
 
     def adopt(self, paths: dict[str, str]) -> dict:
@@ -190,6 +201,24 @@ def register_views(spark: SparkSession, catalog: Catalog) -> list[str]:
     return [LISTING_VIEW, *TABLES]
 
 
+def created_views(spark: SparkSession, catalog: Catalog) -> DataFrame:
+    """Register the catalog (see :func:`register_views`) and list the objects.
+
+    One row per object: name, kind and its number of rows.
+    """
+    from functools import reduce
+
+    names = register_views(spark, catalog)
+    kinds = {LISTING_VIEW: "view"}
+    parts = [
+        spark.table(name).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(name).alias("name"), F.lit(kinds.get(name, "table")).alias("kind"), "rows"
+        )
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def drop_views(spark: SparkSession) -> DataFrame:
     """Drop the listing view, then the track, disc and cd tables.
 

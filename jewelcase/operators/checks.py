@@ -124,6 +124,15 @@ def nonpositive_track_numbers(track: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_cd_keys(cd: DataFrame) -> DataFrame:
+    """CD keys held by two or more rows (ASINs differing only in trailing spaces)."""
+    return (
+        cd.groupBy(asin_key("asin").alias("asin"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.sort_array(F.collect_set("asin")).alias("stored_as"))
+        .where(F.col("occurrences") > 1)
+    )
+
+
 def duplicate_disc_keys(disc: DataFrame) -> DataFrame:
     """Disc keys (CD, number) held by two or more rows."""
     return (

@@ -260,3 +260,31 @@ SELECT asin, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day,
        count(DISTINCT request_id) FILTER (WHERE new_price IS NOT NULL AND new_price BETWEEN 0 AND 9999.99) AS valid
 FROM price_feed GROUP BY 1, 2
 """
+
+PRICE_REQUEST_PREVIEW_SQL = """
+WITH reqs AS (SELECT DISTINCT ON (request_id) request_id, asin, CAST(new_price * 100 AS BIGINT) AS q FROM price_feed),
+cds AS (SELECT rtrim(asin) AS k, CAST(low_new_price * 100 AS BIGINT) AS p, CAST(low_used_price * 100 AS BIGINT) AS u
+        FROM legacy_cd),
+joined AS (
+    SELECT r.request_id, r.asin, r.q, c.k, c.p, c.u,
+           CASE WHEN c.p IS NOT NULL AND c.p <> 0 AND c.u IS NOT NULL THEN (c.u * r.q) // c.p END AS nu
+    FROM reqs r LEFT JOIN cds c ON c.k = rtrim(r.asin)
+),
+judged AS (
+    SELECT *, CASE
+        WHEN k IS NULL THEN 'not_found'
+        WHEN q IS NULL OR q < 0 OR q > 999999 THEN 'rejected'
+        WHEN p IS NOT NULL AND q = p THEN 'unchanged'
+        WHEN p IS NULL THEN 'updated'
+        WHEN p = 0 THEN 'rejected'
+        WHEN u IS NULL THEN 'updated'
+        WHEN abs(nu) > 999999 THEN 'rejected'
+        ELSE 'updated' END AS status
+    FROM joined
+)
+SELECT request_id, asin, status,
+       CAST(CASE WHEN status = 'not_found' THEN NULL WHEN status = 'updated' THEN q ELSE p END / 100 AS DECIMAL(6,2)) AS new_price,
+       CAST(CASE WHEN status = 'not_found' THEN NULL
+                 WHEN status = 'updated' AND p IS NOT NULL AND u IS NOT NULL THEN nu ELSE u END / 100 AS DECIMAL(6,2)) AS used_price
+FROM judged
+"""

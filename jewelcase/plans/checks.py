@@ -95,6 +95,17 @@ def check_track_number(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.nonpositive_track_numbers(read_legacy_track(spark, base_dir))
 
 
+PK_CD_SQL = """
+SELECT rtrim(asin) AS asin, count(*) AS occurrences, list_sort(list(DISTINCT asin)) AS stored_as
+FROM legacy_cd GROUP BY 1 HAVING count(*) > 1
+"""
+
+
+def pk_cd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CD keys stored more than once once trailing spaces are ignored."""
+    return checks.duplicate_cd_keys(read_legacy_cd(spark, base_dir))
+
+
 PK_DISC_DUPLICATES_SQL = """
 SELECT rtrim(cd_asin) AS cd_asin, number, count(*) AS occurrences
 FROM legacy_disc GROUP BY 1, 2 HAVING count(*) > 1

@@ -58,6 +58,11 @@ def item_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unnest_discs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per kept disc of each usable item, before validation."""
+    return xml_pages.unnest_discs(fields_of(spark, base_dir))
+
+
 def unnest_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per kept track of each usable item, before validation."""
     return xml_pages.unnest_tracks(fields_of(spark, base_dir))

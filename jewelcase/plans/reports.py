@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jewelcase.catalog import Catalog, drop_views, register_views
+from jewelcase.catalog import Catalog, created_views, drop_views, register_views
 from jewelcase.operators import reports
 from jewelcase.operators.numbering import number_sorted, sorted_checkpoint
 from jewelcase.session import new_work_dir
@@ -129,7 +129,23 @@ def cd_detail(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cd_detail(Catalog.from_export(spark, base_dir))
 
 
-def cd_detail_text(spark: SparkSession, base_dir: str) -> DataFrame:
+CD_WITH_DISC_COUNT_SQL = """
+WITH counts AS (SELECT rtrim(cd_asin) AS k, count(*) AS disccnt FROM legacy_disc GROUP BY 1)
+SELECT c.*, CAST(n.disccnt AS BIGINT) AS disccnt FROM legacy_cd c JOIN counts n ON rtrim(c.asin) = n.k
+"""
+
+
+def cd_with_disc_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listing view: every CD with discs, its six columns and disc count."""
+    return reports.cd_with_disc_count(Catalog.from_export(spark, base_dir))
+
+
+def create_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the exported tables and the listing view; list what was created."""
+    return created_views(spark, Catalog.from_export(spark, base_dir))
+
+
+def cd_detail_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The printed detail report of every listed CD, one text block each."""
     return reports.cd_detail_text(Catalog.from_export(spark, base_dir))
 

@@ -223,6 +223,19 @@ def page_status(parsed: DataFrame) -> DataFrame:
     ).dropDuplicates(["page_id"])
 
 
+def unnest_discs(fields: DataFrame) -> DataFrame:
+    """One row per kept disc of each usable item, number raw, with its track count."""
+    return fields.where("usable").select(
+        "page_id", "position", F.posexplode("discs").alias("_d", "disc")
+    ).select(
+        "page_id",
+        "position",
+        (F.col("_d") + 1).cast("int").alias("disc_seq"),
+        F.col("disc._Number").alias("disc_number_raw"),
+        F.size("disc.Track").cast("int").alias("tracks"),
+    )
+
+
 def unnest_tracks(fields: DataFrame) -> DataFrame:
     """One row per track of each usable item's kept discs, numbers raw."""
     discs = fields.where("usable").select(

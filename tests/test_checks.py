@@ -12,6 +12,7 @@ CASES = [
     ("check_prices", checks.check_prices, checks.CHECK_PRICES_SQL),
     ("check_disc_number", checks.check_disc_number, checks.CHECK_DISC_NUMBER_SQL),
     ("check_track_number", checks.check_track_number, checks.CHECK_TRACK_NUMBER_SQL),
+    ("pk_cd", checks.pk_cd, checks.PK_CD_SQL),
     ("pk_disc_duplicates", checks.pk_disc_duplicates, checks.PK_DISC_DUPLICATES_SQL),
     ("pk_track_duplicates", checks.pk_track_duplicates, checks.PK_TRACK_DUPLICATES_SQL),
     ("fk_disc_orphans", checks.fk_disc_orphans, checks.FK_DISC_ORPHANS_SQL),
@@ -95,3 +96,9 @@ def test_blank_text_is_not_missing(spark):
 def test_one_number_two_titles_is_not_a_duplicate(spark):
     dups = [(r.cd_asin, r.title, r.number, r.occurrences) for r in ops.duplicate_track_keys(planted(spark).track).collect()]
     assert dups == [("A1", "a", 1, 2)]
+
+
+def test_cd_keys_differing_in_trailing_spaces_collide(spark):
+    rows = [(r.asin, r.occurrences, list(r.stored_as)) for r in ops.duplicate_cd_keys(planted(spark).cd.unionByName(
+        planted(spark).cd.where("asin = 'A4   '").withColumn("asin", F.lit("A4")))).collect()]
+    assert rows == [("A4", 2, ["A4", "A4   "])]

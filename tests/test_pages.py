@@ -256,6 +256,20 @@ def test_page_jobs_match_element_tree(spark, sf01):
     assert got_tracks == want_tracks
 
 
+def test_unnest_discs_match_element_tree(spark, sf01):
+    rows = duckdb.connect().execute(
+        f"select distinct on (page_id) page_id, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    want = Counter()
+    for pid, body in rows:
+        for i in read_page(body)[2]:
+            per_disc = Counter((t[0], t[2]) for t in i["tracks"])
+            for (seq, raw), n in per_disc.items():
+                want[(pid, i["position"], seq, raw, n)] += 1
+    got = Counter((r.page_id, r.position, r.disc_seq, r.disc_number_raw, r.tracks) for r in jobs.unnest_discs(spark, sf01).collect())
+    assert got == want
+
+
 def test_repeated_asins_match_item_scan(spark, sf01):
     scan = jobs.xml_item_scan(spark, sf01).collect()
     groups = {}

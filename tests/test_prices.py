@@ -139,6 +139,7 @@ def test_preview_judges_each_request_alone(spark, sf01):
     "name,job,sql",
     [
         ("late", changes.late_price_requests, changes.LATE_PRICE_REQUESTS_SQL),
+        ("preview", changes.price_request_preview, changes.PRICE_REQUEST_PREVIEW_SQL),
         ("top", changes.top_repriced_cds, changes.TOP_REPRICED_CDS_SQL),
         ("daily", streams.daily_price_requests, changes.DAILY_PRICE_REQUESTS_SQL),
     ],

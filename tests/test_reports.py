@@ -15,6 +15,7 @@ CASES = [
     ("cd_discs", reports.cd_discs, reports.CD_DISCS_SQL),
     ("disc_tracks", reports.disc_tracks, reports.DISC_TRACKS_SQL),
     ("cd_detail", reports.cd_detail, reports.CD_DETAIL_SQL),
+    ("cd_with_disc_count", reports.cd_with_disc_count, reports.CD_WITH_DISC_COUNT_SQL),
 ]
 
 
@@ -115,3 +116,12 @@ def test_lookup_of_unknown_asin_is_empty(spark):
 def test_lookup_filter_reaches_the_scan(spark, sf01):
     plan = reports.cd_lookup(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(asin), StringStartsWith(asin,XXDF6UE8NY)]" in plan
+
+
+def test_create_then_drop_catalog(spark, sf01):
+    created = {r.name: r.rows for r in reports.create_catalog(spark, sf01).collect()}
+    assert set(created) == {"cd_with_disccnt", "cd", "disc", "track"}
+    assert created["cd_with_disccnt"] == reports.list_cds(spark, sf01).count()
+    dropped = [(r.step, r.name, r.dropped) for r in reports.drop_catalog(spark, sf01).orderBy("step").collect()]
+    assert dropped == [(1, "cd_with_disccnt", True), (2, "track", True), (3, "disc", True), (4, "cd", True)]
+    assert not spark.catalog.tableExists("cd")
