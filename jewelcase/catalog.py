@@ -97,9 +97,13 @@ class CatalogStore:
             self._known = rows[0].asDict() if rows else None
         return self._known
 
-    def read(self) -> Catalog:
-        """The newest complete version."""
-        manifest = self.current()
+    def read(self, refresh: bool = True) -> Catalog:
+        """The newest complete version, including other writers' versions.
+
+        ``refresh=False`` reuses the manifest this object last read or
+        published, for a read right after its own publish.
+        """
+        manifest = self.current(refresh=refresh)
         if manifest is None:
             raise FileNotFoundError(f"no catalog version under {self.root}")
         return self.read_manifest(manifest)

@@ -82,7 +82,7 @@ def _replay(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFrame
 def replay_price_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CD table after the whole price feed, each step rescaling the used price."""
     store, _ = _replay(spark, base_dir)
-    return store.read().cd
+    return store.read(refresh=False).cd
 
 
 def price_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def price_replay_resume(spark: SparkSession, base_dir: str, cut: dt.datetime = D
         first_audit.select("request_id"), "request_id", "left_anti"
     )
     apply_price_feed(resumed, rest, f"{work}/run2")
-    return resumed.read().cd
+    return resumed.read(refresh=False).cd
 
 
 def price_request_preview(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def _deleted(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFram
 def delete_cds(spark: SparkSession, base_dir: str) -> DataFrame:
     """The CD table after the delete requests; tables and audit are published."""
     store, _ = _deleted(spark, base_dir)
-    return store.read().cd
+    return store.read(refresh=False).cd
 
 
 def delete_cascade_discs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,7 +195,7 @@ def catalog_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         paths={"cd": cd_path},
     )
-    return store.read().cd
+    return store.read(refresh=False).cd
 
 
 DELETE_CDS_SQL = """

@@ -137,7 +137,7 @@ def _load_all(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFra
 def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every page on top of the exported catalog; return the new cd table."""
     store, _ = _load_all(spark, base_dir)
-    return store.read().cd
+    return store.read(refresh=False).cd
 
 
 def item_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def item_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def loaded_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all pages, then produce the catalog listing over the result."""
     store, _ = _load_all(spark, base_dir)
-    return reports.list_cds(store.read())
+    return reports.list_cds(store.read(refresh=False))
 
 
 def resume_load(store: CatalogStore, pages: DataFrame, done_audits: list[str], work_dir: str) -> DataFrame:
@@ -179,4 +179,4 @@ def load_catalog_restart(spark: SparkSession, base_dir: str, cut: dt.datetime =
     load_pages(store, pages.where(F.col("fetched_at") < cut_ts), f"{work}/run1")
     resumed = CatalogStore(spark, f"{work}/catalog")
     resume_load(resumed, pages, [f"{work}/run1/out/kind=audit"], f"{work}/run2")
-    return resumed.read().cd
+    return resumed.read(refresh=False).cd

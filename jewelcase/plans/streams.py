@@ -15,7 +15,7 @@ def price_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "price-stream")
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     price_stream.apply_stream(store, price_stream.request_stream(spark, price_feed_path(base_dir)), work)
-    return store.read().cd
+    return store.read(refresh=False).cd
 
 
 def daily_price_requests(spark: SparkSession, base_dir: str) -> DataFrame:
