@@ -288,3 +288,83 @@ SELECT request_id, asin, status,
                  WHEN status = 'updated' AND p IS NOT NULL AND u IS NOT NULL THEN nu ELSE u END / 100 AS DECIMAL(6,2)) AS used_price
 FROM judged
 """
+
+
+def _replay_sql(order_column: str) -> str:
+    """A recursive replay: step n of a CD applies its n-th distinct request."""
+    return f"""
+WITH RECURSIVE
+reqs AS MATERIALIZED (
+    SELECT DISTINCT ON (request_id) request_id, asin, CAST(new_price * 100 AS BIGINT) AS q, {order_column} AS at
+    FROM price_feed
+),
+cds AS MATERIALIZED (
+    SELECT rtrim(asin) AS k, asin, artist, label, title,
+           CAST(low_new_price * 100 AS BIGINT) AS p, CAST(low_used_price * 100 AS BIGINT) AS u
+    FROM legacy_cd
+),
+seq AS MATERIALIZED (
+    SELECT r.request_id, r.asin, r.q, c.k,
+           row_number() OVER (PARTITION BY c.k ORDER BY r.at, r.request_id) AS n
+    FROM reqs r JOIN cds c ON c.k = rtrim(r.asin)
+),
+steps(k, n, p, u, status, request_id, asin) AS (
+    SELECT k, CAST(0 AS BIGINT), p, u, CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR) FROM cds
+    UNION ALL
+    SELECT k, n, CASE WHEN status = 'updated' THEN q ELSE p END,
+           CASE WHEN status = 'updated' AND p IS NOT NULL AND u IS NOT NULL THEN nu ELSE u END,
+           status, request_id, asin
+    FROM (
+        SELECT *, CASE
+                   WHEN q IS NULL OR q < 0 OR q > 999999 THEN 'rejected'
+                   WHEN p IS NOT NULL AND q = p THEN 'unchanged'
+                   WHEN p IS NULL THEN 'updated'
+                   WHEN p = 0 THEN 'rejected'
+                   WHEN u IS NULL THEN 'updated'
+                   WHEN abs(nu) > 999999 THEN 'rejected'
+                   ELSE 'updated'
+               END AS status
+        FROM (
+            SELECT s.k, s.n, s.q, st.p, st.u, s.request_id, s.asin,
+                   CASE WHEN st.p IS NOT NULL AND st.p <> 0 AND st.u IS NOT NULL AND s.q IS NOT NULL
+                        THEN (st.u * s.q) // st.p END AS nu
+            FROM steps st JOIN seq s ON s.k = st.k AND s.n = st.n + 1
+        )
+    )
+),
+final AS (
+    SELECT k, arg_max(p, n) AS p, arg_max(u, n) AS u FROM steps GROUP BY k
+),
+result_cd AS (
+    SELECT c.asin, c.artist, c.label, c.title,
+           CAST(f.u / 100 AS DECIMAL(6,2)) AS low_used_price,
+           CAST(f.p / 100 AS DECIMAL(6,2)) AS low_new_price
+    FROM cds c JOIN final f ON f.k = c.k
+),
+audit AS (
+    SELECT request_id, asin, status,
+           CAST(p / 100 AS DECIMAL(6,2)) AS new_price, CAST(u / 100 AS DECIMAL(6,2)) AS used_price
+    FROM steps WHERE request_id IS NOT NULL
+    UNION ALL
+    SELECT request_id, asin, 'not_found', NULL, NULL FROM reqs r
+    WHERE NOT EXISTS (SELECT 1 FROM cds c WHERE c.k = rtrim(r.asin))
+)
+"""
+
+
+REPLAY_PRICE_UPDATES_SQL = _replay_sql("requested_at") + "SELECT * FROM result_cd"
+PRICE_REPLAY_RESUME_SQL = REPLAY_PRICE_UPDATES_SQL
+PRICE_FEED_STREAM_SQL = _replay_sql("received_at") + "SELECT * FROM result_cd"
+PRICE_CHANGE_AUDIT_SQL = _replay_sql("requested_at") + "SELECT * FROM audit"
+PRICE_CHANGE_SUMMARY_SQL = _replay_sql("requested_at") + """
+SELECT s.status, CAST(count(a.request_id) AS BIGINT) AS requests
+FROM (VALUES ('updated'), ('unchanged'), ('rejected'), ('not_found')) s(status)
+LEFT JOIN audit a ON a.status = s.status
+GROUP BY s.status
+"""
+# Deletes remove CDs for good, so the final table is the full price replay
+# without the CDs some delete request names.
+CATALOG_AFTER_CHANGES_SQL = _replay_sql("requested_at") + """
+SELECT * FROM result_cd c
+WHERE NOT EXISTS (SELECT 1 FROM delete_requests d WHERE rtrim(d.asin) = rtrim(c.asin))
+"""

@@ -180,3 +180,18 @@ def test_top_k_keeps_ties_at_the_cut(spark):
     feed = spark.createDataFrame(rows, "request_id bigint, asin string, new_price decimal(12,2)")
     got = sorted((r.asin, r.requests, r.rank) for r in ops.top_repriced(cd, feed, 2).collect())
     assert got == [("C0", 3, 1), ("C1", 2, 2), ("C2", 2, 2), ("C3", 2, 2)]
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (changes.replay_price_updates, changes.REPLAY_PRICE_UPDATES_SQL),
+        (changes.price_change_audit, changes.PRICE_CHANGE_AUDIT_SQL),
+        (changes.price_change_summary, changes.PRICE_CHANGE_SUMMARY_SQL),
+        (streams.price_feed_stream, changes.PRICE_FEED_STREAM_SQL),
+        (changes.catalog_after_changes, changes.CATALOG_AFTER_CHANGES_SQL),
+    ],
+    ids=["replay", "audit", "summary", "stream", "after_changes"],
+)
+def test_replay_matches_recursive_sql(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), odd, sql)
