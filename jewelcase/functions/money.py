@@ -35,12 +35,34 @@ def int_div(dividend: Column, divisor: Column) -> Column:
     return F.when(divisor != 0, F.call_function("div", dividend, divisor))
 
 
-def truncated_mean_cents(sum_cents: Column, count: Column) -> Column:
-    """Mean in cents, truncated toward zero; null for an empty group."""
-    return int_div(sum_cents.cast("bigint"), count)
+TRUNCATE = "truncate"
+HALF_UP = "half_up"
 
 
-def price_stats_columns(new_col: str = "low_new_price", used_col: str = "low_used_price") -> list[Column]:
+def divide_cents(dividend: Column, divisor: Column, rounding: str = TRUNCATE) -> Column:
+    """``dividend / divisor`` as whole cents; null when the divisor is 0.
+
+    ``truncate`` drops the fraction (toward zero), as the catalog narrows
+    computed values; ``half_up`` rounds halves away from zero instead.
+    """
+    quotient = int_div(dividend, divisor)
+    if rounding == TRUNCATE:
+        return quotient
+    if rounding != HALF_UP:
+        raise ValueError(f"unknown rounding {rounding!r}")
+    remainder = dividend - quotient * divisor
+    away = F.when(F.abs(remainder) * 2 >= F.abs(divisor), F.signum(dividend) * F.signum(divisor)).otherwise(F.lit(0))
+    return quotient + away.cast("bigint")
+
+
+def truncated_mean_cents(sum_cents: Column, count: Column, rounding: str = TRUNCATE) -> Column:
+    """Mean in cents, truncated toward zero by default; null for an empty group."""
+    return divide_cents(sum_cents.cast("bigint"), count, rounding)
+
+
+def price_stats_columns(
+    new_col: str = "low_new_price", used_col: str = "low_used_price", rounding: str = TRUNCATE
+) -> list[Column]:
     """The six aggregates of the price summary, as one aggregation pass.
 
     avg_* is the exact mean of the non-null prices truncated to the cent;
@@ -51,7 +73,7 @@ def price_stats_columns(new_col: str = "low_new_price", used_col: str = "low_use
     out = []
     for name, src in (("new", new_col), ("used", used_col)):
         cents = to_cents(src)
-        out.append(from_cents(truncated_mean_cents(F.sum(cents), F.count(cents))).alias(f"avg_{name}"))
+        out.append(from_cents(truncated_mean_cents(F.sum(cents), F.count(cents), rounding)).alias(f"avg_{name}"))
     out += [
         F.min(new_col).cast(PRICE_TYPE).alias("min_new"),
         F.min(used_col).cast(PRICE_TYPE).alias("min_used"),
@@ -77,6 +99,7 @@ def rescaled_used_cents(used: Column, new: Column, old: Column) -> Column:
 __all__ = [
     "MAX_PRICE_CENTS",
     "PRICE_TYPE",
+    "divide_cents",
     "from_cents",
     "int_div",
     "price_stats_columns",

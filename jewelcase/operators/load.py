@@ -184,14 +184,16 @@ def _output_row(kind: str, **values: Column) -> Column:
     )
 
 
-def load_outputs(judged: DataFrame) -> DataFrame:
+def load_outputs(judged: DataFrame, swap_title_label: bool = False) -> DataFrame:
     """Audit rows and new cd, disc and track rows from one pass over items.
 
     Each item becomes an array of output rows (its audit row, and for an
     accepted item its CD, disc and track rows), which ``inline`` flattens;
     ``kind`` is 'audit', 'cd', 'disc' or 'track' and each kind fills its
     own columns. Written partitioned by ``kind``, each ``kind=`` folder
-    reads as its table.
+    reads as its table. ``swap_title_label`` stores the item's title as the
+    CD's label and its label as the title, matching catalogs loaded by an
+    older loader that bound the two the other way round.
     """
     accepted = F.col("status") == F.lit("accepted")
     key = asin_key("asin")
@@ -210,8 +212,8 @@ def load_outputs(judged: DataFrame) -> DataFrame:
         "cd",
         asin=key,
         artist=F.col("artist"),
-        label=F.col("label"),
-        title=F.col("title"),
+        label=F.col("title") if swap_title_label else F.col("label"),
+        title=F.col("label") if swap_title_label else F.col("title"),
         low_used_price=from_cents("used_cents"),
         low_new_price=from_cents("new_cents"),
     )

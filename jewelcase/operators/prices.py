@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jewelcase.functions.keys import asin_key
-from jewelcase.functions.money import from_cents, int_div, to_cents
+from jewelcase.functions.money import divide_cents, from_cents, to_cents
 from jewelcase.schema import MAX_PRICE_CENTS
 
 UPDATED = "updated"
@@ -48,7 +48,18 @@ _CD, _EVENT = 0, 1
 _PRICE, _DELETE = "price", "delete"
 
 
-def price_step(p: int | None, u: int | None, q: int | None) -> tuple[str, int | None, int | None]:
+def _rescale(u: int, q: int, p: int, half_up: bool) -> int:
+    """``u * q / p`` in whole cents, truncated toward zero or rounded half up."""
+    product = u * q
+    magnitude, rest = divmod(abs(product), abs(p))
+    if half_up and rest * 2 >= abs(p):
+        magnitude += 1
+    return -magnitude if (product < 0) != (p < 0) else magnitude
+
+
+def price_step(
+    p: int | None, u: int | None, q: int | None, half_up: bool = False
+) -> tuple[str, int | None, int | None]:
     """One request applied to (new p, used u); returns (status, new, used)."""
     if q is None or q < 0 or q > MAX_PRICE_CENTS:
         return REJECTED, p, u
@@ -60,18 +71,15 @@ def price_step(p: int | None, u: int | None, q: int | None) -> tuple[str, int |
         return REJECTED, p, u
     if u is None:
         return UPDATED, q, None
-    product = u * q
-    rescaled = abs(product) // abs(p)
-    if (product < 0) != (p < 0):
-        rescaled = -rescaled
+    rescaled = _rescale(u, q, p, half_up)
     if abs(rescaled) > MAX_PRICE_CENTS:
         return REJECTED, p, u
     return UPDATED, q, rescaled
 
 
-def price_step_columns(p: Column, u: Column, q: Column) -> tuple[Column, Column, Column]:
+def price_step_columns(p: Column, u: Column, q: Column, rounding: str = "truncate") -> tuple[Column, Column, Column]:
     """:func:`price_step` as Spark column expressions (status, new, used)."""
-    rescaled = int_div(u * q, p)
+    rescaled = divide_cents(u * q, p, rounding)
     status = (
         F.when(q.isNull() | (q < 0) | (q > MAX_PRICE_CENTS), F.lit(REJECTED))
         .when(p.isNotNull() & (q == p), F.lit(UNCHANGED))
@@ -124,7 +132,7 @@ _FOLD_ARROW = pa.schema(
 )
 
 
-def _fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_partition(batches: Iterator[pa.RecordBatch], half_up: bool = False) -> Iterator[pa.RecordBatch]:
     """Apply sorted events to their CDs; emit audit rows and final CD rows."""
     names = [f.name for f in _FOLD_OUT.fields]
     key = object()
@@ -169,7 +177,7 @@ def _fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             else:
                 status = None
                 for s in states:
-                    st, s[5], s[4] = price_step(s[5], s[4], q)
+                    st, s[5], s[4] = price_step(s[5], s[4], q, half_up)
                     if status is None:
                         status, new_out, used_out = st, s[5], s[4]
             out["kind"].append("request")
@@ -187,14 +195,17 @@ def _fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pydict(out, schema=_FOLD_ARROW)
 
 
-def fold_events(cd: DataFrame, events: DataFrame, partitions: int | None = None) -> DataFrame:
+def fold_events(
+    cd: DataFrame, events: DataFrame, partitions: int | None = None, rounding: str = "truncate"
+) -> DataFrame:
     """Apply ordered price and delete events to CDs, in one shuffle.
 
     ``events`` has ``_event`` ('price' or 'delete'), ``request_id``,
     ``asin``, ``_at`` (the ordering time) and ``q_cents``. Returns the fold
     output: ``kind = 'request'`` rows (one per distinct event, with status
     and the CD's prices after it) and ``kind = 'cd'`` rows (every remaining
-    CD with its final prices).
+    CD with its final prices). ``rounding='half_up'`` rounds the rescaled
+    used price instead of truncating it.
     """
     cd_rows = cd.select(
         asin_key("asin").alias("_key"),
@@ -227,7 +238,8 @@ def fold_events(cd: DataFrame, events: DataFrame, partitions: int | None = None)
     both = cd_rows.unionByName(event_rows)
     spread = both.repartition(partitions, "_key") if partitions else both.repartition("_key")
     ordered = spread.sortWithinPartitions("_key", "_kind", "_at", "request_id", "_event")
-    return ordered.mapInArrow(_fold_partition, _FOLD_OUT)
+    half_up = rounding == "half_up"
+    return ordered.mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
 
 
 def price_events(feed: DataFrame, order_column: str = "requested_at") -> DataFrame:

@@ -13,24 +13,25 @@ from jewelcase.functions.text import artist_normal_form
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
 
-def price_stats(cd: DataFrame, artist: str | None = None) -> DataFrame:
+def price_stats(cd: DataFrame, artist: str | None = None, rounding: str = "truncate") -> DataFrame:
     """One row: exact truncated averages, minima and maxima of both prices.
 
     Every CD counts, with or without discs. With ``artist`` only that
     artist's CDs (exact match) count; no match gives one row of nulls.
+    ``rounding='half_up'`` rounds the averages instead of truncating them.
     """
     rows = cd if artist is None else cd.where(F.col("artist") == F.lit(artist))
-    return rows.agg(*price_stats_columns())
+    return rows.agg(*price_stats_columns(rounding=rounding))
 
 
-def price_stats_by_artist(cd: DataFrame) -> DataFrame:
+def price_stats_by_artist(cd: DataFrame, rounding: str = "truncate") -> DataFrame:
     """The price summary of every non-null artist in one aggregation.
 
     A heavily represented artist costs nothing extra: every partition
     combines its rows into sums, counts, minima and maxima before the
     shuffle, so the shuffle carries one row per artist per partition.
     """
-    return cd.where(F.col("artist").isNotNull()).groupBy("artist").agg(*price_stats_columns())
+    return cd.where(F.col("artist").isNotNull()).groupBy("artist").agg(*price_stats_columns(rounding=rounding))
 
 
 def artist_catalog_summary(catalog: Catalog) -> DataFrame:

@@ -95,7 +95,13 @@ def item_listing_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_listing(fields_of(spark, base_dir))
 
 
-def load_pages(store: CatalogStore, pages: DataFrame, work_dir: str, batch_id: int | None = None) -> DataFrame:
+def load_pages(
+    store: CatalogStore,
+    pages: DataFrame,
+    work_dir: str,
+    batch_id: int | None = None,
+    swap_title_label: bool = False,
+) -> DataFrame:
     """Load ``pages`` on top of the store's current catalog; return the audit.
 
     Pages are parsed once into a written table of item fields, which the
@@ -110,7 +116,7 @@ def load_pages(store: CatalogStore, pages: DataFrame, work_dir: str, batch_id: i
     fields = xml_pages.item_fields(xml_pages.scan_items(parsed))
     fields.write.mode("errorifexists").parquet(f"{work_dir}/fields")
     fields = spark.read.schema(fields.schema).parquet(f"{work_dir}/fields")
-    outputs = load.load_outputs(load.judge_items(catalog.cd, fields))
+    outputs = load.load_outputs(load.judge_items(catalog.cd, fields), swap_title_label)
     write_partitioned(outputs, f"{work_dir}/out", "kind", ["audit", "cd", "disc", "track"])
     store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
     return read_audit(spark, f"{work_dir}/out")

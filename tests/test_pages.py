@@ -331,3 +331,11 @@ def test_stream_ingest_equals_batch_load(spark, sf01):
     batch = jobs.item_load_audit(spark, sf01)
     as_rows = lambda df: Counter((r.page_id, r.position, r.status, tuple(r.reasons)) for r in df.collect())
     assert as_rows(audit) == as_rows(batch)
+
+
+def test_title_and_label_can_be_swapped(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "catalog"))
+    store.publish(Catalog.empty(spark))
+    jobs.load_pages(store, pages_df(spark, [page(item())]), str(tmp_path / "run"), swap_title_label=True)
+    r = store.read().cd.collect()[0]
+    assert (r.title, r.label) == ("North Records", "First Light")

@@ -195,3 +195,12 @@ def test_top_k_keeps_ties_at_the_cut(spark):
 )
 def test_replay_matches_recursive_sql(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_half_up_rounding_option(spark):
+    assert price_step(3000, 2000, 1000, half_up=True) == ("updated", 1000, 667)
+    assert price_step(3000, 2000, 1000) == ("updated", 1000, 666)
+    assert price_step(300, -100, 200, half_up=True) == ("updated", 200, -67)
+    df = spark.createDataFrame([(3000, 2000, 1000), (300, -100, 200)], "p bigint, u bigint, q bigint")
+    status, new, used = ops.price_step_columns(F.col("p"), F.col("u"), F.col("q"), rounding="half_up")
+    assert [tuple(r) for r in df.select(status, new, used).collect()] == [("updated", 1000, 667), ("updated", 200, -67)]

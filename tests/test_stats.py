@@ -75,3 +75,8 @@ def test_quantiles_are_stored_values_within_rank_error(spark, sf01):
         hi = sum(1 for v in values if v <= r.value)
         target = r.q * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_half_up_average_option(spark):
+    row = ops.price_stats(prices(spark, [("10.00", "1.00"), ("10.01", "1.00")]), rounding="half_up").collect()[0]
+    assert row.avg_new == Decimal("10.01")
