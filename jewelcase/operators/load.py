@@ -1,6 +1,6 @@
 """Loading parsed items into the catalog, accepting or rejecting each whole.
 
-An item is judged as one nested row before anything is exploded, so a
+An item is decided as one nested row before anything is exploded, so a
 rejected item leaves no CD, disc or track row behind. Outcomes:
 
 * ``skipped``: the item's first disc has no track; the loader passes over
@@ -84,7 +84,7 @@ def item_reasons(fields: DataFrame) -> DataFrame:
     )
 
 
-def judge_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
+def decide_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     """Every item with ``status`` and ``reasons``.
 
     Among valid items, the first per ASIN in load order wins unless the ASIN
@@ -93,8 +93,8 @@ def judge_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     back on the item's own identity (file, position), so an ASIN offered by
     very many items does not pile up in one join partition.
     """
-    judged = item_reasons(fields).withColumn("_key", asin_key("asin"))
-    valid = judged.where(F.col("usable") & (F.size("reasons") == 0))
+    decided = item_reasons(fields).withColumn("_key", asin_key("asin"))
+    valid = decided.where(F.col("usable") & (F.size("reasons") == 0))
     stored_keys = stored_cd.select(asin_key("asin").alias("_key"))
     winners = (
         valid.groupBy("_key")
@@ -106,7 +106,7 @@ def judge_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
             F.lit(True).alias("_wins"),
         )
     )
-    decided = judged.join(winners, ["file_path", "position"], "left")
+    decided = decided.join(winners, ["file_path", "position"], "left")
     valid_now = F.col("usable") & (F.size("reasons") == 0)
     status = (
         F.when(~F.col("usable"), F.lit("skipped"))
@@ -119,9 +119,9 @@ def judge_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     return decided.withColumn("status", status).withColumn("reasons", reasons).drop("_wins", "_key")
 
 
-def audit_columns(judged: DataFrame) -> DataFrame:
+def audit_columns(decided: DataFrame) -> DataFrame:
     """The per-item audit: where the item came from and what happened to it."""
-    return judged.select(
+    return decided.select(
         "page_id",
         "file_path",
         "position",
@@ -133,9 +133,9 @@ def audit_columns(judged: DataFrame) -> DataFrame:
     )
 
 
-def accepted_tables(judged: DataFrame) -> Catalog:
+def accepted_tables(decided: DataFrame) -> Catalog:
     """The cd, disc and track rows of accepted items."""
-    accepted = judged.where(F.col("status") == "accepted").withColumn("_asin", asin_key("asin"))
+    accepted = decided.where(F.col("status") == "accepted").withColumn("_asin", asin_key("asin"))
     cd = accepted.select(
         F.col("_asin").alias("asin"),
         "artist",
@@ -184,7 +184,7 @@ def _output_row(kind: str, **values: Column) -> Column:
     )
 
 
-def load_outputs(judged: DataFrame, swap_title_label: bool = False) -> DataFrame:
+def load_outputs(decided: DataFrame, swap_title_label: bool = False) -> DataFrame:
     """Audit rows and new cd, disc and track rows from one pass over items.
 
     Each item becomes an array of output rows (its audit row, and for an
@@ -234,4 +234,4 @@ def load_outputs(judged: DataFrame, swap_title_label: bool = False) -> DataFrame
         )
     )
     rows = F.when(accepted, F.concat(F.array(audit, cd), discs, tracks)).otherwise(F.array(audit))
-    return judged.select(F.inline(rows))
+    return decided.select(F.inline(rows))

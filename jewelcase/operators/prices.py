@@ -298,7 +298,7 @@ def status_counts(audit: DataFrame) -> DataFrame:
 
 
 def preview_requests(cd: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each distinct request judged alone against the stored prices.
+    """Each distinct request taken alone against the stored prices.
 
     No ordering is involved, so this is a plain join of requests with CDs;
     the step runs as JVM column expressions.

@@ -118,7 +118,7 @@ def price_replay_resume(spark: SparkSession, base_dir: str, cut: dt.datetime = D
 
 
 def price_request_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each request judged alone against the stored prices."""
+    """Each request taken alone against the stored prices."""
     return prices.preview_requests(read_legacy_cd(spark, base_dir), read_price_feed(spark, base_dir))
 
 
@@ -270,7 +270,7 @@ joined AS (
            CASE WHEN c.p IS NOT NULL AND c.p <> 0 AND c.u IS NOT NULL THEN (c.u * r.q) // c.p END AS nu
     FROM reqs r LEFT JOIN cds c ON c.k = rtrim(r.asin)
 ),
-judged AS (
+decided AS (
     SELECT *, CASE
         WHEN k IS NULL THEN 'not_found'
         WHEN q IS NULL OR q < 0 OR q > 999999 THEN 'rejected'
@@ -286,7 +286,7 @@ SELECT request_id, asin, status,
        CAST(CASE WHEN status = 'not_found' THEN NULL WHEN status = 'updated' THEN q ELSE p END / 100 AS DECIMAL(6,2)) AS new_price,
        CAST(CASE WHEN status = 'not_found' THEN NULL
                  WHEN status = 'updated' AND p IS NOT NULL AND u IS NOT NULL THEN nu ELSE u END / 100 AS DECIMAL(6,2)) AS used_price
-FROM judged
+FROM decided
 """
 
 

@@ -116,7 +116,7 @@ def load_pages(
     fields = xml_pages.item_fields(xml_pages.scan_items(parsed))
     fields.write.mode("errorifexists").parquet(f"{work_dir}/fields")
     fields = spark.read.schema(fields.schema).parquet(f"{work_dir}/fields")
-    outputs = load.load_outputs(load.judge_items(catalog.cd, fields), swap_title_label)
+    outputs = load.load_outputs(load.decide_items(catalog.cd, fields), swap_title_label)
     write_partitioned(outputs, f"{work_dir}/out", "kind", ["audit", "cd", "disc", "track"])
     store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
     return read_audit(spark, f"{work_dir}/out")

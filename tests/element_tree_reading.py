@@ -1,6 +1,6 @@
 """A slow, independent reading of search pages with Python's ElementTree.
 
-Used only by the tests as a brute-force reference for the Spark page jobs.
+Used only by the tests, as a brute-force check of the Spark page jobs.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ def first_text(parent, path):
 
 
 def artist(item):
-    attrs = item.find("ItemAttributes")
-    for el in item.iter():
-        pass
     for attrs in item.findall("ItemAttributes"):
         for child in attrs:
             if child.tag in ("Artist", "Author"):

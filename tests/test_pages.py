@@ -12,7 +12,7 @@ from jewelcase.operators.item_listing import item_listing
 from jewelcase.plans import pages as jobs
 from jewelcase.sources import xml_pages
 from jewelcase.sources.tables import read_search_pages
-from xml_reference import read_page
+from element_tree_reading import read_page
 
 # Made-up catalog items for the tests; every value is invented.
 ATTRS = "<Artist>Alpha Quartet</Artist><Title>First Light</Title><Label>North Records</Label><NumberOfDiscs>2</NumberOfDiscs>"

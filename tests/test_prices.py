@@ -113,7 +113,7 @@ def test_stream_matches_brute_force_in_arrival_order(spark, sf01):
     assert cd_state(streams.price_feed_stream(spark, sf01)) == state
 
 
-def test_preview_judges_each_request_alone(spark, sf01):
+def test_preview_takes_each_request_alone(spark, sf01):
     con = duckdb.connect()
     stored = {
         a.rstrip(" "): (p, u)
