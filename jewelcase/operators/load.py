@@ -12,7 +12,7 @@ rejected item leaves no CD, disc or track row behind. Outcomes:
 
 Only discs up to the first disc without tracks are kept and checked; later
 ones are dropped (and counted). Load order is (fetched_at, file_path,
-position): pages by fetch time, items in document order.
+page_id, position): pages by fetch time, items in document order.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from jewelcase.functions.money import from_cents
 from jewelcase.functions.text import parse_integer
 from jewelcase.schema import ASIN_LENGTH, MAX_PRICE_CENTS, TEXT_LENGTH
 
-ORDER = ["fetched_at", "file_path", "position"]
+ORDER = ["fetched_at", "file_path", "page_id", "position"]
 
 
 def _strict_number(text: Column) -> Column:
@@ -90,7 +90,7 @@ def decide_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     Among valid items, the first per ASIN in load order wins unless the ASIN
     is already stored. The first is found with a ``min`` over the order
     columns, which aggregates partially per partition; winners are joined
-    back on the item's own identity (file, position), so an ASIN offered by
+    back on the item's own identity (page, position), so an ASIN offered by
     very many items does not pile up in one join partition.
     """
     decided = item_reasons(fields).withColumn("_key", asin_key("asin"))
@@ -101,12 +101,12 @@ def decide_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*ORDER)).alias("_first"))
         .join(stored_keys, "_key", "left_anti")
         .select(
-            F.col("_first.file_path").alias("file_path"),
+            F.col("_first.page_id").alias("page_id"),
             F.col("_first.position").alias("position"),
             F.lit(True).alias("_wins"),
         )
     )
-    decided = decided.join(winners, ["file_path", "position"], "left")
+    decided = decided.join(winners, ["page_id", "position"], "left")
     valid_now = F.col("usable") & (F.size("reasons") == 0)
     status = (
         F.when(~F.col("usable"), F.lit("skipped"))
