@@ -79,3 +79,112 @@ def read_page(body):
     if not any(i["usable"] for i in out):
         return "quarantined", "no_usable_item", out
     return "ok", None, out
+
+
+_STRICT = re.compile(r"[+-]?[0-9]+")
+
+
+def strict_int(text):
+    if text is None or not _STRICT.fullmatch(text):
+        return None
+    v = int(text)
+    return v if -(2**31) <= v <= 2**31 - 1 else None
+
+
+def title_as_read(track):
+    """Track text as Spark's XML reader gives it: with markup inside, the
+    last text segment that is not blank; nothing when every one is blank."""
+    segments = [track.text] + [child.tail for child in track]
+    kept = [t for t in segments if t is not None and t.strip()]
+    return kept[-1] if kept else None
+
+
+def item_discs(item):
+    tracks = item.find("Tracks")
+    discs = tracks.findall("Disc") if tracks is not None else []
+    kept = []
+    for d in discs:
+        if d.find("Track") is None:
+            break
+        kept.append(d)
+    return kept
+
+
+def reasons(item, fields):
+    """The rules a usable item breaks, by name."""
+    out = set()
+    asin = fields["asin"]
+    if asin is None or asin == "":
+        out.add("missing_asin")
+    elif len(asin.rstrip(" ")) > 10:
+        out.add("asin_too_long")
+    for name in ("artist", "title", "label"):
+        v = fields[name]
+        if v is None or v == "":
+            out.add(f"missing_{name}")
+        elif len(v) > 100:
+            out.add(f"{name}_too_long")
+    for name, col in (("new", "new_cents"), ("used", "used_cents")):
+        v = fields[col]
+        if v is None or v < 0 or v > 999_999:
+            out.add(f"bad_{name}_price")
+    discs = item_discs(item)
+    numbers = [strict_int(d.get("Number")) for d in discs]
+    if any(n is None or n <= 0 for n in numbers):
+        out.add("bad_disc_number")
+    if len(set(numbers)) != len(numbers):
+        out.add("duplicate_disc_number")
+    for d in discs:
+        keys = []
+        for t in d.findall("Track"):
+            n = strict_int(t.get("Number"))
+            title = title_as_read(t)
+            if n is None or n <= 0:
+                out.add("bad_track_number")
+            if title is None or title == "":
+                out.add("missing_track_title")
+            elif len(title) > 100:
+                out.add("track_title_too_long")
+            keys.append((n, title))
+        if len(set(keys)) != len(keys):
+            out.add("duplicate_track")
+    return out
+
+
+def decide(pages, stored_keys):
+    """Status and reasons of every item of ``pages``.
+
+    ``pages`` is a list of (page_id, file_path, fetched_at, body), one per
+    page id; items are decided in load order (fetch time, file, page id,
+    position) and the first valid item per ASIN wins unless it is stored.
+    """
+    items = []
+    for page_id, file_path, fetched_at, body in pages:
+        try:
+            root = ET.fromstring(body)
+        except ET.ParseError:
+            continue
+        if root.tag != ROOT:
+            continue
+        parsed = read_page(body)[2]
+        elements = [it for items_el in root.findall("Items") for it in items_el.findall("Item")]
+        for fields, element in zip(parsed, elements):
+            items.append(((fetched_at, file_path, page_id, fields["position"]), page_id, fields, element))
+    taken = set(stored_keys)
+    out = {}
+    for _, page_id, fields, element in sorted(items, key=lambda x: x[0]):
+        key = (page_id, fields["position"])
+        if not fields["usable"]:
+            out[key] = ("skipped", ())
+            continue
+        broken = reasons(element, fields)
+        if broken:
+            out[key] = ("rejected", tuple(sorted(broken)))
+            continue
+        asin = fields["asin"].rstrip(" ")
+        if asin in taken:
+            out[key] = ("rejected", ("duplicate_asin",))
+        else:
+            taken.add(asin)
+            out[key] = ("accepted", ())
+    return out

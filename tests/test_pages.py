@@ -339,3 +339,31 @@ def test_title_and_label_can_be_swapped(spark, tmp_path):
     jobs.load_pages(store, pages_df(spark, [page(item())]), str(tmp_path / "run"), swap_title_label=True)
     r = store.read().cd.collect()[0]
     assert (r.title, r.label) == ("North Records", "First Light")
+
+
+def test_load_audit_matches_python_loader(spark, sf01):
+    from element_tree_reading import decide
+
+    con = duckdb.connect()
+    pages = con.execute(
+        f"select distinct on (page_id) page_id, file_path, fetched_at, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    stored = [a.rstrip(" ") for (a,) in con.execute(f"select asin from '{sf01}/legacy_cd.parquet'").fetchall()]
+    want = decide(pages, stored)
+    got = {(r.page_id, r.position): (r.status, tuple(sorted(r.reasons))) for r in jobs.item_load_audit(spark, sf01).collect()}
+    assert got == want
+    assert Counter(s for s, _ in got.values())["accepted"] > 0
+
+
+def test_declared_vs_kept_matches_element_tree(spark, sf01):
+    rows = duckdb.connect().execute(
+        f"select distinct on (page_id) page_id, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    want = {
+        (pid, i["position"]): (i["asin"], i["declared_discs"], i["kept_discs"])
+        for pid, body in rows
+        for i in read_page(body)[2]
+        if i["usable"] and i["declared_discs"] != i["kept_discs"]
+    }
+    got = {(r.page_id, r.position): (r.asin, r.declared_discs, r.kept_discs) for r in jobs.declared_vs_kept_discs(spark, sf01).collect()}
+    assert got == want
