@@ -264,6 +264,16 @@ def delete_events(requests: DataFrame) -> DataFrame:
     )
 
 
+def update_prices(catalog, feed: DataFrame, order_column: str = "requested_at", rounding: str = "truncate"):
+    """Apply a price feed to a catalog; return (new catalog, request audit).
+
+    Both results come from one fold; persist it, or write it once as the
+    catalog store does, before reading both at scale.
+    """
+    folded = fold_events(catalog.cd, price_events(feed, order_column), rounding=rounding)
+    return catalog.replace(cd=folded_cd(folded)), folded_audit(folded)
+
+
 def folded_cd(folded: DataFrame) -> DataFrame:
     """The CD table after the fold (six catalog columns)."""
     return folded.where(F.col("kind") == "cd").select(

@@ -151,13 +151,16 @@ def disc_tracks(catalog: Catalog) -> DataFrame:
     )
 
 
-def cd_detail(catalog: Catalog) -> DataFrame:
+def cd_detail(catalog: Catalog, asins: DataFrame | None = None) -> DataFrame:
     """Full contents of every listed CD: one row per (disc, track).
 
     A disc with no track appears once with null track columns. Discs and
-    tracks are deduplicated on their keys; orphans give no row.
+    tracks are deduplicated on their keys; orphans give no row. ``asins``
+    (one column ``asin``) narrows the report to those CDs.
     """
     cd = catalog.cd.select("asin", asin_key("asin").alias("_key"))
+    if asins is not None:
+        cd = cd.join(asins.select(asin_key("asin").alias("_key")).distinct(), "_key", "left_semi")
     discs = (
         catalog.disc.select(asin_key("cd_asin").alias("_key"), F.col("number").alias("disc_number"))
         .distinct()

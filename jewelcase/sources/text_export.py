@@ -42,3 +42,17 @@ def format_line(df: DataFrame, columns: list[str], pad_asin: bool = False) -> Co
         for c in columns
     ]
     return F.concat_ws("\t", *parts)
+
+
+def export_tsv(df: DataFrame, path: str, order: list[Column] | None = None) -> None:
+    """Write any result as tab-separated text: the header, then its rows.
+
+    With ``order`` the rows are sorted globally; part files in name order
+    then hold the lines in order. The header is written even for no rows.
+    """
+    spark = df.sparkSession
+    rows = df.orderBy(*order) if order else df
+    header = spark.createDataFrame([(header_line(df.columns),)], "line string")
+    header.unionByName(rows.select(format_line(rows, df.columns).alias("line"))).write.mode(
+        "errorifexists"
+    ).text(path)

@@ -204,3 +204,13 @@ def test_half_up_rounding_option(spark):
     df = spark.createDataFrame([(3000, 2000, 1000), (300, -100, 200)], "p bigint, u bigint, q bigint")
     status, new, used = ops.price_step_columns(F.col("p"), F.col("u"), F.col("q"), rounding="half_up")
     assert [tuple(r) for r in df.select(status, new, used).collect()] == [("updated", 1000, 667), ("updated", 200, -67)]
+
+
+def test_update_prices_returns_catalog_and_audit(spark, sf01):
+    from jewelcase.catalog import Catalog
+    from jewelcase.sources.tables import read_price_feed
+
+    state, audit = brute_force(sf01)
+    catalog, got_audit = ops.update_prices(Catalog.from_export(spark, sf01), read_price_feed(spark, sf01))
+    assert cd_state(catalog.cd) == state
+    assert got_audit.count() == len(audit)

@@ -125,3 +125,32 @@ def test_create_then_drop_catalog(spark, sf01):
     dropped = [(r.step, r.name, r.dropped) for r in reports.drop_catalog(spark, sf01).orderBy("step").collect()]
     assert dropped == [(1, "cd_with_disccnt", True), (2, "track", True), (3, "disc", True), (4, "cd", True)]
     assert not spark.catalog.tableExists("cd")
+
+
+def text_lines(folder):
+    """The lines of a text output, part files taken in name order."""
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def test_export_any_result_as_tsv(spark, tmp_path):
+    from jewelcase.sources.text_export import export_tsv
+
+    df = spark.createDataFrame([("b", 2, None), ("a", 1, "x")], "name string, n int, note string")
+    export_tsv(df, str(tmp_path / "out"), [F.col("name")])
+    assert text_lines(tmp_path / "out") == ["NAME\tN\tNOTE", "'a'\t1\t'x'", "'b'\t2\tnull"]
+    export_tsv(df.where("false"), str(tmp_path / "empty"))
+    assert text_lines(tmp_path / "empty") == ["NAME\tN\tNOTE"]
+
+
+def test_listing_text_files_hold_lines_in_order(spark, sf01, tmp_path):
+    from jewelcase.catalog import Catalog
+
+    numbered = reports.listing_tsv(Catalog.from_export(spark, sf01), str(tmp_path / "listing"))
+    expected = [r.line for r in numbered.orderBy("line_no").collect()]
+    assert text_lines(tmp_path / "listing") == expected
+
+
+def test_cd_detail_for_chosen_cds(spark):
+    asins = spark.createDataFrame([("B000000002",)], "asin string")
+    rows = [(r.asin, r.disc_number) for r in ops.cd_detail(_tiny(spark), asins).collect()]
+    assert rows == [("B000000002 ", 1)]
