@@ -12,7 +12,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jewelcase.schema import MAX_PRICE_CENTS
 
 PRICE_TYPE = "decimal(6,2)"
 ONE_CENT = Decimal("0.01")
@@ -83,28 +82,12 @@ def price_stats_columns(
     return out
 
 
-def valid_requested_price(price: Column) -> Column:
-    """A requested price the catalog can hold: present and 0 .. 9999.99."""
-    return price.isNotNull() & (price >= F.lit(0)) & (price <= F.lit(Decimal("9999.99")))
-
-
-def rescaled_used_cents(used: Column, new: Column, old: Column) -> Column:
-    """Used price after the new price goes from ``old`` to ``new``, in cents.
-
-    ``used * new / old`` truncated toward zero.
-    """
-    return int_div(used * new, old)
-
-
 __all__ = [
-    "MAX_PRICE_CENTS",
     "PRICE_TYPE",
     "divide_cents",
     "from_cents",
     "int_div",
     "price_stats_columns",
-    "rescaled_used_cents",
     "to_cents",
     "truncated_mean_cents",
-    "valid_requested_price",
 ]

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.catalog import Catalog
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents
 from jewelcase.functions.text import parse_integer
@@ -119,44 +118,6 @@ def decide_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     return decided.withColumn("status", status).withColumn("reasons", reasons).drop("_wins", "_key")
 
 
-def audit_columns(decided: DataFrame) -> DataFrame:
-    """The per-item audit: where the item came from and what happened to it."""
-    return decided.select(
-        "page_id",
-        "file_path",
-        "position",
-        "asin",
-        "status",
-        "reasons",
-        "kept_discs",
-        "dropped_discs",
-    )
-
-
-def accepted_tables(decided: DataFrame) -> Catalog:
-    """The cd, disc and track rows of accepted items."""
-    accepted = decided.where(F.col("status") == "accepted").withColumn("_asin", asin_key("asin"))
-    cd = accepted.select(
-        F.col("_asin").alias("asin"),
-        "artist",
-        "label",
-        "title",
-        from_cents("used_cents").alias("low_used_price"),
-        from_cents("new_cents").alias("low_new_price"),
-    )
-    discs = accepted.select("_asin", F.explode("discs").alias("disc"))
-    disc = discs.select(F.col("_asin").alias("cd_asin"), _strict_number(F.col("disc._Number")).alias("number"))
-    track = discs.select(
-        "_asin", _strict_number(F.col("disc._Number")).alias("disc_number"), F.explode("disc.Track").alias("t")
-    ).select(
-        F.col("_asin").alias("cd_asin"),
-        "disc_number",
-        F.col("t._VALUE").alias("title"),
-        _strict_number(F.col("t._Number")).alias("number"),
-    )
-    return Catalog(cd, disc, track)
-
-
 _OUTPUT_FIELDS = [
     ("page_id", "bigint"),
     ("file_path", "string"),

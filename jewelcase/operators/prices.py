@@ -100,10 +100,6 @@ def distinct_requests(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["request_id"])
 
 
-def requested_cents(feed: DataFrame) -> Column:
-    return to_cents(F.col("new_price"))
-
-
 _FOLD_OUT = T.StructType(
     [
         T.StructField("kind", T.StringType()),

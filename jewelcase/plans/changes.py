@@ -12,9 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jewelcase import schema as S
 from jewelcase.catalog import Catalog, CatalogStore
-from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents
 from jewelcase.operators import deletes, prices
 from jewelcase.session import new_work_dir, write_partitioned
@@ -22,9 +20,6 @@ from jewelcase.sources.tables import read_delete_requests, read_legacy_cd, read_
 
 DEFAULT_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
-AUDIT_SCHEMA = "request_id bigint, asin string, status string, new_price decimal(6,2), used_price decimal(6,2)"
-
-
 def write_fold(folded: DataFrame, path: str) -> tuple[str, str]:
     """Write the fold output once, split by kind; return (cd, audit) folders.
 

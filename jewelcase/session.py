@@ -50,16 +50,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, path: str):
-    """Write ``df`` as Parquet at ``path`` and return a DataFrame reading it.
-
-    Used to cut lineage after expensive steps and to make a result that later
-    steps read more than once survive the loss of an executor.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def write_partitioned(df, path: str, column: str, values: list[str]) -> None:
     """Write ``df`` partitioned by ``column`` and make sure every listed
     value has its folder, empty when no row has that value, so each

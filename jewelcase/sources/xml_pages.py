@@ -79,15 +79,6 @@ _LAST_END_TAG = r"</(" + _NAME + r")\s*>" + _MISC + r"*$"
 _SELF_CLOSED_ROOT = r"^\x{FEFF}?" + _MISC + r"*(?:<!DOCTYPE[^>]*>" + _MISC + r"*)?<" + _NAME + r"[^>]*/>" + _MISC + r"*$"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page id; rows sharing a page id are copies.
-
-    This shuffles whole page bodies. The item and status jobs instead parse
-    every delivered copy and drop copies from their much smaller results.
-    """
-    return pages.dropDuplicates(["page_id"])
-
-
 def _or_empty(col: Column) -> Column:
     return F.coalesce(col, F.array())
 
