@@ -53,8 +53,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def write_partitioned(df, path: str, column: str, values: list[str]) -> None:
     """Write ``df`` partitioned by ``column`` and make sure every listed
     value has its folder, empty when no row has that value, so each
-    ``column=value`` folder can be read as a table."""
-    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    ``column=value`` folder can be read as a table.
+
+    Rows per value are counted while the data is written (an observation
+    on the same job), so empty folders cost a write only when needed.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation(f"rows-per-{column}-{uuid.uuid4().hex[:12]}")
+    counts = [F.count(F.when(F.col(column) == F.lit(v), F.lit(1))).alias(f"n{i}") for i, v in enumerate(values)]
+    df.observe(seen, *counts).write.mode("errorifexists").partitionBy(column).parquet(path)
+    rows = seen.get
     empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
-    for value in values:
-        empty.write.mode("append").parquet(f"{path}/{column}={value}")
+    for i, value in enumerate(values):
+        if not rows.get(f"n{i}"):
+            empty.write.mode("append").parquet(f"{path}/{column}={value}")
