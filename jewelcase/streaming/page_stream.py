@@ -24,39 +24,39 @@ def page_stream(spark: SparkSession, pages_path: str, max_files_per_trigger: int
     )
 
 
-def ingest(store: CatalogStore, stream: DataFrame, work_dir: str) -> DataFrame:
-    """Load every available batch of pages; return the running item audit."""
+def load_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """Load one micro-batch of pages, unless that batch is already in the store."""
     from jewelcase.plans.pages import load_pages
 
     spark = store.spark
+    current = store.current(refresh=True)
+    if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
+        return
+    if batch.isEmpty():
+        return
     seen_log = f"{work_dir}/seen_pages"
-    audits = f"{work_dir}/audits"
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        current = store.current()
-        if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
-            return
-        if batch.isEmpty():
-            return
-        try:
-            seen = spark.read.schema("page_id bigint").option("recursiveFileLookup", "true").parquet(seen_log)
-            fresh = batch.join(seen, "page_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
-            fresh = batch
-        run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
-        fresh.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
-        staged = spark.read.parquet(f"{run_dir}/pages")
-        audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch_id=batch_id)
-        audit.write.parquet(f"{audits}/batch={batch_id:06d}")
-        staged.write.parquet(f"{seen_log}/batch={batch_id:06d}")
+    try:
+        seen = spark.read.schema("page_id bigint").option("recursiveFileLookup", "true").parquet(seen_log)
+        fresh = batch.join(seen, "page_id", "left_anti")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        fresh = batch
+    run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
+    fresh.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
+    staged = spark.read.parquet(f"{run_dir}/pages")
+    audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch_id=batch_id)
+    audit.write.parquet(f"{work_dir}/audits/batch={batch_id:06d}")
+    staged.write.parquet(f"{seen_log}/batch={batch_id:06d}")
+
 
+def ingest(store: CatalogStore, stream: DataFrame, work_dir: str) -> DataFrame:
+    """Load every available batch of pages; return the running item audit."""
     query = (
-        stream.writeStream.foreachBatch(load_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: load_batch(store, batch, batch_id, work_dir))
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(audits)
+    return store.spark.read.parquet(f"{work_dir}/audits")

@@ -37,26 +37,28 @@ def request_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: i
     )
 
 
-def apply_stream(store: CatalogStore, stream: DataFrame, work_dir: str) -> None:
-    """Fold every available micro-batch into the store, then stop."""
+def apply_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """Fold one micro-batch into the store, unless that batch is already in it."""
     from jewelcase.plans.changes import apply_price_feed
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        current = store.current()
-        if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
-            return
-        if batch.isEmpty():
-            return
-        apply_price_feed(
-            store,
-            batch,
-            f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}",
-            order_column="received_at",
-            batch_id=batch_id,
-        )
+    current = store.current(refresh=True)
+    if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
+        return
+    if batch.isEmpty():
+        return
+    apply_price_feed(
+        store,
+        batch,
+        f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}",
+        order_column="received_at",
+        batch_id=batch_id,
+    )
 
+
+def apply_stream(store: CatalogStore, stream: DataFrame, work_dir: str) -> None:
+    """Fold every available micro-batch into the store, then stop."""
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id, work_dir))
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
