@@ -152,6 +152,20 @@ def item_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit
 
 
+def reason_counts(audit: DataFrame) -> DataFrame:
+    """Items per load status and reason; an accepted or skipped item has reason null."""
+    exploded = audit.select(
+        "status", F.explode_outer(F.when(F.size("reasons") > 0, F.col("reasons"))).alias("reason")
+    )
+    return exploded.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("items"))
+
+
+def load_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many items a load accepts, skips, and rejects for each reason."""
+    _, audit = _load_all(spark, base_dir)
+    return reason_counts(audit)
+
+
 def loaded_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all pages, then produce the catalog listing over the result."""
     store, _ = _load_all(spark, base_dir)

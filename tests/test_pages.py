@@ -350,9 +350,16 @@ def test_load_audit_matches_python_loader(spark, sf01):
     ).fetchall()
     stored = [a.rstrip(" ") for (a,) in con.execute(f"select asin from '{sf01}/legacy_cd.parquet'").fetchall()]
     want = decide(pages, stored)
-    got = {(r.page_id, r.position): (r.status, tuple(sorted(r.reasons))) for r in jobs.item_load_audit(spark, sf01).collect()}
+    audit = jobs.item_load_audit(spark, sf01)
+    got = {(r.page_id, r.position): (r.status, tuple(sorted(r.reasons))) for r in audit.collect()}
     assert got == want
     assert Counter(s for s, _ in got.values())["accepted"] > 0
+    counts = {(r.status, r.reason): r.items for r in jobs.reason_counts(audit).collect()}
+    expected = Counter()
+    for status, reasons in want.values():
+        for reason in reasons or (None,):
+            expected[(status, reason)] += 1
+    assert counts == dict(expected)
 
 
 def test_declared_vs_kept_matches_element_tree(spark, sf01):
