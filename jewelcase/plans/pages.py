@@ -117,6 +117,8 @@ def load_pages(
     fields.write.mode("errorifexists").parquet(f"{work_dir}/fields")
     fields = spark.read.schema(fields.schema).parquet(f"{work_dir}/fields")
     outputs = load.load_outputs(load.decide_items(catalog.cd, fields), swap_title_label)
+    # Sorted by key inside each file, so ASIN lookups skip row groups.
+    outputs = outputs.sortWithinPartitions("kind", "asin", "cd_asin")
     write_partitioned(outputs, f"{work_dir}/out", "kind", ["audit", "cd", "disc", "track"])
     store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
     return read_audit(spark, f"{work_dir}/out")
