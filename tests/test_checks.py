@@ -31,6 +31,7 @@ def test_check_matches_sql(spark, name, job, sql, scale):
 
 
 def planted(spark):
+    # Made-up catalog rows, each planted to break a known rule.
     cd = spark.createDataFrame(
         [
             ("A1", "x", "l", "t", 1.0, 2.0),

@@ -21,6 +21,7 @@ def dec(c):
 
 @st.composite
 def catalogs(draw):
+    # Made-up catalogs and price feeds, generated for the test.
     keys = draw(st.lists(st.sampled_from(["A", "B", "C", "D"]), unique=True, max_size=4))
     cds = [(k, "artist", "label", "title", dec(draw(price_cents)), dec(draw(price_cents))) for k in keys]
     n = draw(st.integers(0, 25))

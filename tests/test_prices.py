@@ -168,6 +168,7 @@ def test_distinct_estimate_within_five_percent(spark, sf01):
 
 
 def test_top_k_keeps_ties_at_the_cut(spark):
+    # Made-up CDs and requests for the test.
     cd = spark.createDataFrame([(f"C{i}", "a", "t", Decimal("1.00"), Decimal("1.00")) for i in range(5)],
                                "asin string, artist string, title string, low_used_price decimal(6,2), low_new_price decimal(6,2)")
     rows = []

@@ -38,6 +38,7 @@ def test_listing_tsv_lines_in_order(spark, sf01):
 
 
 def _tiny(spark):
+    # Made-up catalog rows for the tests.
     cd = spark.createDataFrame(
         [
             ("B000000001", "Alpha Quartet", "North Records", "First Light", 7.5, 19.99),

@@ -28,6 +28,7 @@ def test_stats_match_sql(spark, name, job, sql, scale):
 
 
 def prices(spark, pairs):
+    # Made-up CDs carrying the given prices.
     df = spark.createDataFrame([(f"A{i}", "x", n, u) for i, (n, u) in enumerate(pairs)], "asin string, artist string, n string, u string")
     return df.select(
         "asin", "artist",
