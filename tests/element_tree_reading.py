@@ -188,3 +188,27 @@ def decide(pages, stored_keys):
             taken.add(asin)
             out[key] = ("accepted", ())
     return out
+
+
+def accepted_rows(pages, decisions):
+    """The cd, disc and track rows the load adds for accepted items."""
+    cds, discs, tracks = [], [], []
+    for page_id, _, _, body in pages:
+        try:
+            root = ET.fromstring(body)
+        except ET.ParseError:
+            continue
+        if root.tag != ROOT:
+            continue
+        elements = [it for items_el in root.findall("Items") for it in items_el.findall("Item")]
+        for fields, element in zip(read_page(body)[2], elements):
+            if decisions.get((page_id, fields["position"]), ("",))[0] != "accepted":
+                continue
+            asin = fields["asin"].rstrip(" ")
+            cds.append((asin, fields["artist"], fields["label"], fields["title"], fields["used_cents"], fields["new_cents"]))
+            for d in item_discs(element):
+                n = strict_int(d.get("Number"))
+                discs.append((asin, n))
+                for t in d.findall("Track"):
+                    tracks.append((asin, n, title_as_read(t), strict_int(t.get("Number"))))
+    return cds, discs, tracks

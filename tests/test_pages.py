@@ -374,3 +374,24 @@ def test_declared_vs_kept_matches_element_tree(spark, sf01):
     }
     got = {(r.page_id, r.position): (r.asin, r.declared_discs, r.kept_discs) for r in jobs.declared_vs_kept_discs(spark, sf01).collect()}
     assert got == want
+
+
+def test_loaded_rows_match_python_loader(spark, sf01, tmp_path):
+    from element_tree_reading import accepted_rows, decide
+
+    con = duckdb.connect()
+    pages = con.execute(
+        f"select distinct on (page_id) page_id, file_path, fetched_at, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    stored = [a.rstrip(" ") for (a,) in con.execute(f"select asin from '{sf01}/legacy_cd.parquet'").fetchall()]
+    want_cd, want_disc, want_track = accepted_rows(pages, decide(pages, stored))
+    jobs.load_pages(CatalogStore.from_export(spark, sf01, str(tmp_path / "c")), read_search_pages(spark, sf01), str(tmp_path / "run"))
+    schema = Catalog.empty(spark)
+    out = str(tmp_path / "run/out")
+    cd = spark.read.schema(schema.cd.schema).parquet(f"{out}/kind=cd")
+    got_cd = [(r.asin, r.artist, r.label, r.title, int(r.low_used_price * 100), int(r.low_new_price * 100)) for r in cd.collect()]
+    assert Counter(got_cd) == Counter(want_cd)
+    disc = spark.read.schema(schema.disc.schema).parquet(f"{out}/kind=disc")
+    assert Counter(map(tuple, disc.collect())) == Counter(want_disc)
+    track = spark.read.schema(schema.track.schema).parquet(f"{out}/kind=track")
+    assert Counter(map(tuple, track.collect())) == Counter(want_track)
