@@ -201,3 +201,47 @@ SELECT CAST(1 AS BIGINT) AS line_no, 'ASIN' || chr(9) || 'ARTIST' || chr(9) || '
 UNION ALL
 SELECT CAST(line_no AS BIGINT), line FROM lines
 """
+
+
+def result_counts(spark: SparkSession, base_dir: str, artist: str = DEFAULT_ARTIST, asin: str = DEFAULT_ASIN) -> DataFrame:
+    """How many rows each report returns, one row per report.
+
+    The statistics always return one row, of nulls when nothing matches; a
+    CD lookup returns 0 or 1; the text listing has one line more than the
+    listing for its header.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from jewelcase.operators import stats
+
+    catalog = Catalog.from_export(spark, base_dir)
+    listing = reports.listing_rows(catalog)
+    parts = [
+        ("list_cds", listing),
+        ("cd_lookup", reports.cd_lookup(catalog, asin)),
+        ("cd_detail", reports.cd_detail(catalog)),
+        ("price_stats", stats.price_stats(catalog.cd)),
+        ("artist_price_stats", stats.price_stats(catalog.cd, artist)),
+        ("cds_by_artist", reports.cds_by_artist(catalog.cd, artist)),
+    ]
+    counted = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("report"), "rows")
+        for name, df in parts
+    ]
+    lines = listing.agg((F.count(F.lit(1)) + 1).cast("bigint").alias("rows")).select(
+        F.lit("listing_tsv_export").alias("report"), "rows"
+    )
+    return reduce(DataFrame.unionByName, counted + [lines])
+
+
+RESULT_COUNTS_SQL = _LISTING_CTE + f"""
+SELECT 'list_cds' AS report, CAST(count(*) AS BIGINT) AS rows FROM listing
+UNION ALL SELECT 'cd_lookup', count(*) FROM listing WHERE rtrim(asin) = rtrim('{DEFAULT_ASIN}')
+UNION ALL SELECT 'cd_detail', count(*) FROM ({CD_DETAIL_SQL})
+UNION ALL SELECT 'price_stats', 1
+UNION ALL SELECT 'artist_price_stats', 1
+UNION ALL SELECT 'cds_by_artist', count(*) FROM legacy_cd WHERE artist = '{DEFAULT_ARTIST}'
+UNION ALL SELECT 'listing_tsv_export', count(*) + 1 FROM listing
+"""

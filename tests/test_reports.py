@@ -16,6 +16,7 @@ CASES = [
     ("disc_tracks", reports.disc_tracks, reports.DISC_TRACKS_SQL),
     ("cd_detail", reports.cd_detail, reports.CD_DETAIL_SQL),
     ("cd_with_disc_count", reports.cd_with_disc_count, reports.CD_WITH_DISC_COUNT_SQL),
+    ("result_counts", reports.result_counts, reports.RESULT_COUNTS_SQL),
 ]
 
 
