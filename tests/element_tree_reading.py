@@ -59,7 +59,7 @@ def read_page(body):
         kept_tracks = []
         for ds, d in enumerate(discs[:kept], start=1):
             for ts, t in enumerate(d.findall("Track"), start=1):
-                kept_tracks.append((ds, ts, d.get("Number"), t.get("Number"), t.text))
+                kept_tracks.append((ds, ts, d.get("Number"), t.get("Number"), title_as_read(t)))
         out.append(
             {
                 "position": pos,

@@ -249,10 +249,7 @@ def test_page_jobs_match_element_tree(spark, sf01):
         (r.page_id, r.position, r.disc_seq, r.track_seq, r.disc_number_raw, r.track_number_raw, r.title or None)
         for r in jobs.unnest_tracks(spark, sf01).collect()
     )
-    want_tracks = Counter(
-        (p, i["position"], *t[:4], t[4] if t[4] and t[4].strip() else None)
-        for p, v in ref.items() for i in v[2] for t in i["tracks"]
-    )
+    want_tracks = Counter((p, i["position"], *t) for p, v in ref.items() for i in v[2] for t in i["tracks"])
     assert got_tracks == want_tracks
 
 
