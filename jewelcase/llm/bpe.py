@@ -27,10 +27,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jewelcase.llm import words as W
+
 #: Distinct space-separated pieces a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
 #: Tokens that are decoded at a time.
 DECODED = 1 << 14
+_NO_MERGE = 1 << 60
 
 _SPACE = r"\t-\r\x20\x85\p{Z}"
 _PIECES = regex.compile(f"[^{_SPACE}]+")
@@ -108,82 +111,118 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         tokens, suffix = vocabulary.tokens, vocabulary.suffix
-        self._inner = [tokens[s] for s in byte_symbols()]
-        self._last = [tokens[s + suffix] for s in byte_symbols()]
-        self._pairs = {
-            (tokens[a] << 24) | tokens[b]: (rank << 24) | tokens[a + b] for rank, (a, b) in reversed([*enumerate(vocabulary.merges)])
-        }
+        self._inner = np.array([tokens[s] for s in byte_symbols()])
+        self._last = np.array([tokens[s + suffix] for s in byte_symbols()])
+        pairs = {(tokens[a] << 24) | tokens[b]: (rank << 24) | tokens[a + b] for rank, (a, b) in enumerate(vocabulary.merges)}
+        self._pair = pairs
+        self._pairs = W.HashTable(W.mix(np.array([*pairs], np.uint64)))
+        self._merged = np.array([*pairs.values(), _NO_MERGE])
         # The last symbol of a buffer may yet turn out to end the word.
         self.lookahead = sufficient_lookahead(vocabulary.merges, suffix) + 1
+        self._window = 2 * self.lookahead
         self._words = regex.compile(vocabulary.pattern.replace(r"[^\s", f"[^{_SPACE}"))
-        self._special = vocabulary.special
+        self._special = {s: n.to_bytes(4, "little") for s, n in vocabulary.special.items()}
         self._split = re.compile("|".join(f"({re.escape(s)})" for s in vocabulary.special) or r"(?!)")
-        self._known = _Remembered(self._piece)
-        self._size = np.array([0] * (max(tokens.values()) + 1))
+        self._known: dict[str, bytes] = {}
+        self._size = np.zeros(max(tokens.values()) + 1, np.int64)
         for token, number in tokens.items():
-            self._size[number] = len(token.removesuffix(suffix)) if token != suffix else len(token)
-
-    def _merge(self, symbols: list[int]) -> list[int]:
-        """Apply all merges, the one of highest priority first, leftmost first."""
-        pairs, none = self._pairs, 1 << 60
-        best = [pairs.get((a << 24) | b, none) for a, b in zip(symbols, symbols[1:])]
-        while best and (top := min(best)) != none:
+            self._size[number] = len(token.removesuffix(suffix) or token)
+
+    def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the merges of many words side by side, in each the one of highest priority first."""
+        done = []
+        while symbols.size:
+            merged = np.full(symbols.size, _NO_MERGE)
+            pair = (symbols[:-1].astype(np.uint64) << np.uint64(24)) | symbols[1:].astype(np.uint64)
+            merged[:-1] = np.where(word[1:] == word[:-1], self._merged[self._pairs.find(W.mix(pair))], _NO_MERGE)
+            first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+            length = np.diff(first, append=word.size)
+            best = np.minimum.reduceat(merged, first)
+            going = np.repeat(best != _NO_MERGE, length)
+            done.append((symbols[~going], word[~going]))
+            at = np.flatnonzero(going & (merged == np.repeat(best, length)))
+            at = at[np.concatenate([[True], word[at[1:]] != word[at[:-1]]])] if at.size else at
+            symbols[at] = merged[at] & 0xFFFFFF
+            going[at + 1] = False
+            symbols, word = symbols[going], word[going]
+        symbols, word = (np.concatenate(x) for x in zip(*done)) if done else (symbols, word)
+        order = np.argsort(word, kind="stable")
+        return symbols[order], word[order]
+
+    def _settle(self, symbols: list[int]) -> list[int]:
+        """Apply the merges of one word, the one of highest priority first."""
+        pair = self._pair
+        best = [pair.get((a << 24) | b, _NO_MERGE) for a, b in zip(symbols, symbols[1:])]
+        while best and (top := min(best)) != _NO_MERGE:
             at = best.index(top)
             symbols[at : at + 2] = [top & 0xFFFFFF]
             del best[at]
             if at < len(best):
-                best[at] = pairs.get((symbols[at] << 24) | symbols[at + 1], none)
+                best[at] = pair.get((symbols[at] << 24) | symbols[at + 1], _NO_MERGE)
             if at:
-                best[at - 1] = pairs.get((symbols[at - 1] << 24) | symbols[at], none)
+                best[at - 1] = pair.get((symbols[at - 1] << 24) | symbols[at], _NO_MERGE)
         return symbols
 
-    def word(self, data: bytes) -> Iterator[int]:
+    def long_word(self, data: bytes) -> Iterator[int]:
         """Ids of one word, each given as soon as no later byte can change it."""
-        window = 2 * self.lookahead + 64
         start = 0
-        while len(data) - start > window:
+        while len(data) - start > self._window:
             read = 0
-            for token in self._merge([self._inner[b] for b in data[start : start + window]]):
-                if read + self.lookahead > window:
+            for token in self._settle(self._inner[[*data[start : start + self._window]]].tolist()):
+                if read + self.lookahead > self._window:
                     break
                 yield token
                 read += int(self._size[token])
             start += read
-        symbols = [self._inner[b] for b in data[start:-1]]
-        symbols.append(self._last[data[-1]])
-        yield from self._merge(symbols)
-
-    def _piece(self, piece: str) -> bytes:
-        if not piece.isascii():
-            # Letters change case one by one, so a final sigma is no special case.
-            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
-        found = self._words.findall(piece.lower())
-        return np.array([t for w in found for t in self.word(w.encode())], "<u4").tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        if "<|" not in text or not self._special:
-            return b"".join(map(self._known.__getitem__, _pieces(text)))
-        parts = []
-        for part in filter(None, self._split.split(text)):
-            if part in self._special:
-                parts.append(self._special[part].to_bytes(4, "little"))
-            else:
-                parts.extend(map(self._known.__getitem__, _pieces(part)))
-        return b"".join(parts)
-
+        yield from self._settle([*self._inner[[*data[start:-1]]].tolist(), int(self._last[data[-1]])])
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces of text without white space and remember them."""
+        words, ends = [], []
+        for piece in pieces:
+            if not piece.isascii():
+                # Letters change case one by one, so a final sigma is no special case.
+                piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+            words += self._words.findall(piece.lower())
+            ends.append(len(words))
+        data = [w.encode() for w in words]
+        length = np.fromiter(map(len, data), np.int64, len(data))
+        streamed = np.flatnonzero(length > self._window)
+        for n in streamed:
+            data[n], data_n = b"", data[n]
+            words[n] = np.fromiter(self.long_word(data_n), np.int64)
+        length[streamed] = 0
+        raw = np.frombuffer(b"".join(data), np.uint8)
+        symbols = self._inner[raw]
+        last = np.cumsum(length)[length > 0] - 1
+        symbols[last] = self._last[raw[last]]
+        symbols, word = self._merge(symbols, np.repeat(np.arange(length.size), length))
+        if streamed.size:
+            symbols = np.concatenate([symbols, *(words[n] for n in streamed)])
+            word = np.concatenate([word, *(np.full(words[n].size, n) for n in streamed)])
+            order = np.argsort(word, kind="stable")
+            symbols, word = symbols[order], word[order]
+        ids = symbols.astype("<u4").tobytes()
+        start = 0
+        for piece, stop in zip(pieces, (4 * np.searchsorted(word, ends)).tolist()):
+            self._known[piece] = ids[start:stop]
+            start = stop
 
-class _Remembered(dict):
-    def __init__(self, make):
-        self._make = make
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self._known) > REMEMBERED:
+            self._known = {}
+        split = [self._parts(text) for text in texts]
+        self._known.update(self._special)
+        self._learn([*set().union(*split).difference(self._known)])
+        return [b"".join(map(self._known.__getitem__, parts)) for parts in split]
 
-    def __missing__(self, piece: str) -> bytes:
-        made = self._make(piece)
-        if len(piece) <= 64:
-            self[piece] = made
-        return made
+    def _parts(self, text: str) -> list[str]:
+        """Special tokens and the pieces between white space."""
+        if self._special and self._split.search(text):
+            parts = filter(None, self._split.split(text))
+            return [x for part in parts for x in ([part] if part in self._special else _pieces(part))]
+        return _pieces(text)
 
 
 def _pieces(text: str) -> list[str]:
@@ -221,8 +260,8 @@ class Decoder:
 
 def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary)
-    for batch in batches:
-        ids = [encoder.encode(t.as_py() or "") for t in batch.column("text")]
+    for batch in W.text_slices(batches):
+        ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
 
@@ -239,8 +278,8 @@ def _digests(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
             ids.append(hashlib.sha256(data).hexdigest())
             texts.append(text.hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(counts, pa.int64()), pa.array(ids), pa.array(texts)],
-            ["id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            [batch.column("id"), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string()), batch.column("ids")],
+            ["id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"],
         )
 
 
@@ -260,9 +299,9 @@ def token_ids(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", t
 
 
 def round_trip_digests(ids: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -> DataFrame:
-    """Decode the ids of every text; give their number and digests of ids and text."""
+    """Decode the ids of every text; add their number and digests of ids and decoded text."""
     shared = ids.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    schema = f"id {ids.schema[id_column].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    schema = f"id {ids.schema[id_column].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
     return (
         ids.select(F.col(id_column).alias("id"), "ids")
         .mapInArrow(lambda batches: _digests(batches, shared.value), schema)
@@ -278,4 +317,4 @@ def word_tokenizer_path() -> str:
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode and decode every document: number of tokens, digests of ids and decoded text."""
     path = word_tokenizer_path()
-    return round_trip_digests(token_ids(spark.read.parquet(f"{base_dir}/documents.parquet"), path), path)
+    return round_trip_digests(token_ids(spark.read.parquet(f"{base_dir}/documents.parquet"), path), path).drop("ids")

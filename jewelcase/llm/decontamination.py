@@ -116,7 +116,7 @@ def _value_keys(low: np.ndarray, j: np.ndarray | int) -> np.ndarray:
     return W.mix(low.astype(np.uint64) | (np.asarray(j, np.uint64) + np.uint64(1)) << np.uint64(32))
 
 
-def _search(batches: Iterable[pa.RecordBatch], index: ContainmentIndex, ids: pa.Array, size: int, threshold: float):
+def _matches(batches: Iterable[pa.RecordBatch], index: ContainmentIndex, ids: pa.Array, size: int, threshold: float):
     for part in W.text_slices(batches):
         hits = list(index.search(*_shingles(part.column("text"), size), threshold))
         if hits:
@@ -127,6 +127,28 @@ def _search(batches: Iterable[pa.RecordBatch], index: ContainmentIndex, ids: pa.
             )
 
 
+def _without(batches: Iterable[pa.RecordBatch], index: ContainmentIndex, column: str, size: int, threshold: float):
+    for part in W.text_slices(batches, column):
+        clean = np.ones(part.num_rows, bool)
+        clean[[text for text, _, _ in index.search(*_shingles(part.column(column), size), threshold)]] = False
+        yield part.filter(pa.array(clean))
+
+
+def _indexes(benchmark: DataFrame, item_column: str, text_column: str, size: int, part_shingles: int) -> Iterator:
+    """Indexes of all items in parts of bounded size, each with the items' ids, sent to all tasks."""
+    spark = benchmark.sparkSession
+    path = f"{new_work_dir(spark, 'benchmark-items')}/items"
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).cast("string").alias("text"))
+    schema = f"item {items.schema['item'].dataType.simpleString()}, shingles binary, size bigint"
+    items.mapInArrow(lambda batches: _item_sets(batches, size), schema).write.parquet(path)
+    sets = spark.read.schema(schema).parquet(path)
+    parts = -(-(sets.agg(F.sum("size")).first()[0] or 0) // part_shingles)
+    for n in range(parts):
+        part = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(parts)) == n).toArrow()
+        index = ContainmentIndex([np.frombuffer(x.as_buffer(), np.uint64) for x in part.column("shingles")])
+        yield spark.sparkContext.broadcast((index, pa.concat_arrays(part.column("item").chunks)))
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -147,32 +169,33 @@ def contaminated(
     both tables are ignored. Items go to the tasks in parts of bounded size;
     a larger benchmark means more passes over the documents, not more memory.
     """
-    spark = docs.sparkSession
-    path = f"{new_work_dir(spark, 'benchmark-items')}/items"
-    items = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).cast("string").alias("text"))
-    item_type, doc_type = items.schema["item"].dataType.simpleString(), docs.schema[doc_column].dataType.simpleString()
-    schema = f"item {item_type}, shingles binary, size bigint"
-    items.mapInArrow(lambda batches: _item_sets(batches, shingle_words), schema).write.parquet(path)
-    sets = spark.read.schema(schema).parquet(path)
-    parts = -(-(sets.agg(F.sum("size")).first()[0] or 0) // part_shingles)
     texts = docs.select(F.col(doc_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
+    item_type = benchmark.schema[item_column].dataType.simpleString()
+    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, item {item_type}, share double"
+    search = lambda shared: texts.mapInArrow(
+        lambda batches: _matches(batches, *shared.value, shingle_words, threshold), schema
+    )
+    found = [search(x) for x in _indexes(benchmark, item_column, text_column, shingle_words, part_shingles)]
+    nothing = docs.sparkSession.createDataFrame([], schema)
+    return (
+        reduce(DataFrame.union, found or [nothing])
+        .groupBy(F.col("doc").alias(doc_column), F.col("item").alias(item_column))
+        .agg(F.max("share").alias("containment"))
+    )
 
-    def matches(n: int) -> DataFrame:
-        part = sets.where(F.pmod(F.xxhash64("shingles"), F.lit(parts)) == n).toArrow().combine_chunks()
-        index = ContainmentIndex([np.frombuffer(x.as_buffer(), np.uint64) for x in part.column("shingles")])
-        ids = part.column("item").combine_chunks()
-        ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
-        shared = spark.sparkContext.broadcast((index, ids))
-        return texts.mapInArrow(
-            lambda batches: _search(batches, *shared.value, shingle_words, threshold),
-            f"doc {doc_type}, item {item_type}, share double",
+
+def keep_clean(
+    docs: DataFrame, benchmark: DataFrame, item_column: str = "item_id", text_column: str = "text",
+    threshold: float = CONTAINMENT, shingle_words: int = SHINGLE_WORDS, part_shingles: int = PART_SHINGLES,
+) -> DataFrame:
+    """The rows, with all their columns, whose text holds no benchmark item."""
+
+    def without(rows: DataFrame, shared) -> DataFrame:
+        return rows.mapInArrow(
+            lambda batches: _without(batches, shared.value[0], text_column, shingle_words, threshold), docs.schema
         )
 
-    nothing = spark.createDataFrame([], f"doc {doc_type}, item {item_type}, share double")
-    found = reduce(DataFrame.union, [matches(n) for n in range(parts)] or [nothing])
-    return found.groupBy(F.col("doc").alias(doc_column), F.col("item").alias(item_column)).agg(
-        F.max("share").alias("containment")
-    )
+    return reduce(without, _indexes(benchmark, item_column, text_column, shingle_words, part_shingles), docs)
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.session import new_work_dir
@@ -74,31 +74,19 @@ def _scan(batches: Iterable[pa.RecordBatch], rules: tuple[Rule, ...]) -> Iterato
         )
 
 
-def scan_versions(
-    versions: DataFrame,
-    ledger_path: str,
-    path_column: str = "doc_id",
-    text_column: str = "text",
-    rules: tuple[Rule, ...] = RULES,
-) -> DataFrame:
-    """Scan what the ledger has not seen, then give every version its findings.
+def _findings(texts: DataFrame, ledger_path: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Scan contents the ledger has not seen; give the findings of every content that has any.
 
-    Returns one row per input row: ``<path_column>``, ``content`` (the text's
-    SHA-256) and ``findings``, an array of (kind, begin, end) in characters,
-    end exclusive, by begin and then in the order of ``rules``. Within a kind,
-    findings are leftmost and don't overlap. A null text counts as empty and
-    has no findings; repeated rows give repeated rows; other columns are
-    ignored. New results are appended to the ledger at ``ledger_path``, which
-    is created if it doesn't exist.
+    ``texts`` has the columns ``path``, ``text`` and ``content``.
     """
-    spark = versions.sparkSession
-    texts = versions.select(
-        F.col(path_column).alias("path"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")
-    ).withColumn("content", F.sha2("text", 256))
+    spark = texts.sparkSession
     names = [_name(r) for r in rules]
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_path)
-    known = spark.read.schema(LEDGER).parquet(ledger_path).groupBy("content").agg(
-        F.array_distinct(F.flatten(F.collect_list("scanned"))).alias("scanned")
+    known = (
+        spark.read.schema(LEDGER)
+        .parquet(ledger_path)
+        .groupBy("content")
+        .agg(F.array_distinct(F.flatten(F.collect_set("scanned"))).alias("scanned"))
     )
     # One row carries each content to its scan; only that row's text is moved.
     unseen = (
@@ -119,24 +107,84 @@ def scan_versions(
         .write.mode("append")
         .parquet(ledger_path)
     )
-    order = {r.kind: n for n, r in enumerate(rules)}
-    place = F.create_map(*[F.lit(x) for item in order.items() for x in item])
-    findings = (
+    place = F.create_map(*[F.lit(x) for n, r in enumerate(rules) for x in (r.kind, n)])
+    found = F.struct("f.begin", place[F.col("f.kind")].alias("place"), "f.end", "f.kind")
+    return (
         spark.read.schema(LEDGER)
         .parquet(ledger_path)
         .select("content", F.explode("findings").alias("f"))
         .where(F.col("f.rule").isin(names))
         .groupBy("content")
-        .agg(F.sort_array(F.collect_set(F.struct("f.begin", place[F.col("f.kind")].alias("place"), "f.end", "f.kind"))).alias("found"))
+        .agg(F.sort_array(F.collect_set(found)).alias("found"))
+        .select(
+            F.col("content").alias("scanned_content"),
+            F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["begin"].alias("begin"), f["end"].alias("end"))).alias("findings"),
+        )
+    )
+
+
+def _texts(versions: DataFrame, path_column: str, text_column: str) -> DataFrame:
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    return versions.select(F.col(path_column).alias("path"), text.alias("text"), F.sha2(text, 256).alias("content"))
+
+
+def scan_versions(
+    versions: DataFrame,
+    ledger_path: str,
+    path_column: str = "doc_id",
+    text_column: str = "text",
+    rules: tuple[Rule, ...] = RULES,
+) -> DataFrame:
+    """Scan what the ledger has not seen, then give every version its findings.
+
+    Returns one row per input row: ``<path_column>``, ``content`` (the text's
+    SHA-256) and ``findings``, an array of (kind, begin, end) in characters,
+    end exclusive, by begin and then in the order of ``rules``. Within a kind,
+    findings are leftmost and don't overlap. A null text counts as empty and
+    has no findings; repeated rows give repeated rows; other columns are
+    ignored. New results are appended to the ledger at ``ledger_path``, which
+    is created if it doesn't exist.
+    """
+    texts = _texts(versions, path_column, text_column)
+    found = _findings(texts, ledger_path, rules)
+    none = F.array().cast("array<struct<kind:string,begin:int,end:int>>")
+    return (
+        texts.select("path", "content")
+        .join(found, F.col("content") == F.col("scanned_content"), "left")
+        .select(F.col("path").alias(path_column), "content", F.coalesce("findings", none).alias("findings"))
+    )
+
+
+def redact(
+    versions: DataFrame,
+    ledger_path: str,
+    path_column: str = "doc_id",
+    text_column: str = "text",
+    rules: tuple[Rule, ...] = RULES,
+    mark: str = "[secret]",
+) -> DataFrame:
+    """The same rows and columns with every secret in the text replaced by a mark.
+
+    Overlapping secrets get one mark. Other columns, null texts included, stay
+    as they are.
+    """
+    found = _findings(_texts(versions, path_column, text_column), ledger_path, rules)
+    text = F.col("row")[text_column]
+
+    def step(state: Column, f: Column) -> Column:
+        between = F.substr(text, state["at"] + 1, f["begin"] - state["at"])
+        return F.when(
+            f["begin"] >= state["at"],
+            F.struct(f["end"].alias("at"), F.concat(state["clean"], between, F.lit(mark)).alias("clean")),
+        ).otherwise(F.struct(F.greatest(state["at"], f["end"]).alias("at"), state["clean"].alias("clean")))
+
+    done = F.aggregate("findings", F.struct(F.lit(0).alias("at"), F.lit("").alias("clean")), step)
+    clean = F.when(F.col("findings").isNull(), text).otherwise(
+        F.concat(done["clean"], F.substr(text, done["at"] + 1, F.length(text)))
     )
-    empty = F.array().cast("array<struct<kind:string,begin:int,end:int>>")
-    return texts.select("path", "content").join(findings, "content", "left").select(
-        F.col("path").alias(path_column),
-        "content",
-        F.coalesce(
-            F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["begin"].alias("begin"), f["end"].alias("end"))),
-            empty,
-        ).alias("findings"),
+    rows = versions.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256).alias("content"))
+    return rows.join(found, F.col("content") == F.col("scanned_content"), "left").select(
+        *[clean.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in versions.columns]
     )
 
 

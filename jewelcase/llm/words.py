@@ -164,7 +164,7 @@ class HashTable:
     """A fixed map from 64-bit hashes to their numbers 0, 1, ..., looked up by whole arrays."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(10, int(keys.size * 8).bit_length())
+        bits = max(10, int(keys.size * 4).bit_length())
         while not self._fill(keys.astype(np.uint64), bits):
             bits += 1
 
