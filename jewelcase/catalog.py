@@ -74,9 +74,12 @@ class CatalogStore:
     def _manifests(self) -> str:
         return f"{self.root}/_manifests"
 
-    def _manifest_rows(self):
+    def _manifest_rows(self, stream: str | None = None):
+        """The newest manifest, or the newest without any batch of a stream."""
         try:
             df = self.spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true").json(self._manifests)
+            if stream is not None:
+                df = df.where(F.coalesce(F.col("batches")[stream], F.lit(-1)) < 0)
             # One small row per version: metadata, not data.
             return df.orderBy(F.col("seq").desc()).limit(1).collect()
         except Exception as exc:
@@ -122,7 +125,7 @@ class CatalogStore:
         keep: tuple[str, ...] = (),
         paths: dict[str, str | list[str]] | None = None,
         append: dict[str, str] | None = None,
-        batch_id: int | None = None,
+        batch: tuple[str, int] | None = None,
     ) -> dict:
         """Write the next version and make it current.
 
@@ -131,8 +134,9 @@ class CatalogStore:
         table's columns); ``append`` names one folder of new rows added to
         the current version's folders; ``keep`` takes the current version's
         folders unchanged; otherwise the table is written from ``catalog``.
-        ``batch_id`` records which stream batch the version belongs to, so a
-        replayed batch can tell it was already applied.
+        ``batch`` names the stream and the batch the version belongs to. Every
+        later version keeps the last batch of every stream, so a replayed
+        batch can tell it was already applied whoever published since.
         """
         previous = self.current()
         seq = 0 if previous is None else previous["seq"] + 1
@@ -154,21 +158,35 @@ class CatalogStore:
                 # Sorted files let a point lookup by ASIN skip row groups.
                 catalog.table(name).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
                 chosen[name] = [path]
-        manifest = {"seq": seq, "batch_id": batch_id, **chosen}
+        batches = dict((previous or {}).get("batches") or {})
+        if batch is not None:
+            batches[batch[0]] = batch[1]
+        manifest = {"seq": seq, "batches": batches, **chosen}
         self.spark.createDataFrame([manifest], _MANIFEST).coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self._manifests}/v{seq:06d}")
         self._known = manifest
         return manifest
 
+    def has_applied(self, stream: str, batch_id: int) -> bool:
+        """Whether a version with this batch of the stream, or a later one, was published."""
+        current = self.current(refresh=True) or {}
+        return (current.get("batches") or {}).get(stream, -1) >= batch_id
+
+    def before_stream(self, stream: str) -> Catalog:
+        """The last version before the first batch of a stream."""
+        return self.read_manifest(self._manifest_rows(stream)[0].asDict())
+
     def adopt(self, paths: dict[str, str]) -> dict:
         """Make existing table folders the first version, without copying."""
         return self.publish(paths=paths)
 
     @classmethod
     def from_export(cls, spark: SparkSession, base_dir: str, root: str) -> "CatalogStore":
-        """A store whose first version is the exported legacy_* tables."""
+        """A store whose first version is the exported legacy_* tables; an existing one stays as it is."""
         store = cls(spark, root)
+        if store.current(refresh=True) is not None:
+            return store
         store.adopt(
             {
                 "cd": tables.table_path(base_dir, "legacy_cd"),
@@ -182,7 +200,7 @@ class CatalogStore:
 _MANIFEST = T.StructType(
     [
         T.StructField("seq", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
+        T.StructField("batches", T.MapType(T.StringType(), T.LongType())),
         T.StructField("cd", T.ArrayType(T.StringType())),
         T.StructField("disc", T.ArrayType(T.StringType())),
         T.StructField("track", T.ArrayType(T.StringType())),

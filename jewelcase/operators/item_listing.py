@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.functions.money import from_cents
 from jewelcase.functions.text import parse_integer
+from jewelcase.sources.xml_pages import track_title
 
 SEPARATOR = "-" * 36
 
@@ -26,7 +27,7 @@ def _present(c: Column) -> Column:
 
 
 def _track_ok(t: Column) -> Column:
-    return _number(t["_Number"]).isNotNull() & _present(t["_VALUE"])
+    return _number(t["_Number"]).isNotNull() & _present(track_title(t))
 
 
 def _disc_ok(d: Column) -> Column:
@@ -40,7 +41,7 @@ def _track_lines(tracks: Column) -> Column:
             F.forall(F.slice(tracks, 1, j), _track_ok),
             F.when(
                 _track_ok(t),
-                F.concat(F.lit("\t\tTrack "), _number(t["_Number"]).cast("string"), F.lit(": "), t["_VALUE"]),
+                F.concat(F.lit("\t\tTrack "), _number(t["_Number"]).cast("string"), F.lit(": "), track_title(t)),
             ).otherwise(F.lit("\t\tERROR: track number or title is missing or not valid")),
         ),
     )

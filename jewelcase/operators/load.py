@@ -24,6 +24,7 @@ from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents
 from jewelcase.functions.text import parse_integer
 from jewelcase.schema import ASIN_LENGTH, MAX_PRICE_CENTS, TEXT_LENGTH
+from jewelcase.sources.xml_pages import track_title
 
 ORDER = ["fetched_at", "file_path", "page_id", "position"]
 
@@ -63,14 +64,14 @@ def item_reasons(fields: DataFrame) -> DataFrame:
             F.exists(tracks, lambda t: _strict_number(t["_Number"]).isNull() | (_strict_number(t["_Number"]) <= 0)),
             "bad_track_number",
         ),
-        _rule(F.exists(tracks, lambda t: _missing(t["_VALUE"])), "missing_track_title"),
-        _rule(F.exists(tracks, lambda t: F.length(t["_VALUE"]) > TEXT_LENGTH), "track_title_too_long"),
+        _rule(F.exists(tracks, lambda t: _missing(track_title(t))), "missing_track_title"),
+        _rule(F.exists(tracks, lambda t: F.length(track_title(t)) > TEXT_LENGTH), "track_title_too_long"),
         _rule(
             F.exists(
                 discs,
                 lambda d: F.size(
                     F.array_distinct(
-                        F.transform(d["Track"], lambda t: F.struct(_strict_number(t["_Number"]), t["_VALUE"]))
+                        F.transform(d["Track"], lambda t: F.struct(_strict_number(t["_Number"]), track_title(t)))
                     )
                 )
                 != F.size(d["Track"]),
@@ -188,7 +189,7 @@ def load_outputs(decided: DataFrame, swap_title_label: bool = False) -> DataFram
                     "track",
                     cd_asin=key,
                     disc_number=_strict_number(d["_Number"]),
-                    title=t["_VALUE"],
+                    title=track_title(t),
                     number=_strict_number(t["_Number"]),
                 ),
             ),

@@ -57,13 +57,12 @@ def read_audit(spark: SparkSession, fold_path: str) -> DataFrame:
 
 
 def apply_price_feed(store: CatalogStore, feed: DataFrame, work_dir: str, order_column: str = "requested_at",
-                     batch_id: int | None = None) -> DataFrame:
-    """Replay ``feed`` on the store's current CDs; publish; return the audit."""
+                     batch: tuple[str, int] | None = None, cd: DataFrame | None = None) -> DataFrame:
+    """Replay ``feed`` on the store's current CDs, or on ``cd``; publish; return the audit."""
     spark = store.spark
-    catalog = store.read()
-    folded = prices.fold_events(catalog.cd, prices.price_events(feed, order_column))
+    folded = prices.fold_events(store.read().cd if cd is None else cd, prices.price_events(feed, order_column))
     cd_path, fold_path = write_fold(folded, work_dir)
-    store.publish(keep=("disc", "track"), paths={"cd": cd_path}, batch_id=batch_id)
+    store.publish(keep=("disc", "track"), paths={"cd": cd_path}, batch=batch)
     return read_audit(spark, fold_path)
 
 

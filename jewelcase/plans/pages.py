@@ -99,7 +99,7 @@ def load_pages(
     store: CatalogStore,
     pages: DataFrame,
     work_dir: str,
-    batch_id: int | None = None,
+    batch: tuple[str, int] | None = None,
     swap_title_label: bool = False,
 ) -> DataFrame:
     """Load ``pages`` on top of the store's current catalog; return the audit.
@@ -120,7 +120,7 @@ def load_pages(
     # Sorted by key inside each file, so ASIN lookups skip row groups.
     outputs = outputs.sortWithinPartitions("kind", "asin", "cd_asin")
     write_partitioned(outputs, f"{work_dir}/out", "kind", ["audit", "cd", "disc", "track"])
-    store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch_id=batch_id)
+    store.publish(append={t: f"{work_dir}/out/kind={t}" for t in ("cd", "disc", "track")}, batch=batch)
     return read_audit(spark, f"{work_dir}/out")
 
 

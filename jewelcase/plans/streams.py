@@ -1,4 +1,8 @@
-"""Stream jobs over the price feed and the delivered pages."""
+"""Stream jobs over the price feed and the delivered pages.
+
+Each job takes a working folder; a later run with the same folder goes on
+where the last one stopped. Without one it starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -10,21 +14,23 @@ from jewelcase.sources.tables import price_feed_path, search_pages_path
 from jewelcase.streaming import page_stream, price_stream
 
 
-def price_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_feed_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """The CD table after the whole feed, applied as a stream in arrival order."""
-    work = new_work_dir(spark, "price-stream")
+    work = work_dir or new_work_dir(spark, "price-stream")
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     price_stream.apply_stream(store, price_stream.request_stream(spark, price_feed_path(base_dir)), work)
     return store.read(refresh=False).cd
 
 
-def daily_price_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_price_requests(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Distinct and valid price requests per CD and request day, from a stream."""
-    return price_stream.run_daily_counts(spark, price_feed_path(base_dir), new_work_dir(spark, "daily-requests"))
+    return price_stream.run_daily_counts(
+        price_stream.request_stream(spark, price_feed_path(base_dir)), work_dir or new_work_dir(spark, "daily-requests")
+    )
 
 
-def page_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def page_stream_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pages loaded as a stream into the catalog; returns the running audit."""
-    work = new_work_dir(spark, "page-stream")
+    work = work_dir or new_work_dir(spark, "page-stream")
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     return page_stream.ingest(store, page_stream.page_stream(spark, search_pages_path(base_dir)), work)

@@ -14,6 +14,9 @@ Reading rules:
 * ``Author`` is renamed to ``Artist`` before parsing, so the first of the
   two in document order is the artist;
 * text is kept untrimmed and entities are decoded by the parser;
+* a track's title is its whole text, that of child elements included: its
+  content is wrapped in an element of its own and read as one string, with
+  escaped ``<`` held apart from markup by a private-use character;
 * ``from_xml`` ignores the root element's name and stops at the root's end
   tag, so the root name and trailing content are checked separately.
 """
@@ -29,7 +32,7 @@ from jewelcase.functions.text import parse_integer
 ROOT_ELEMENT = "ItemSearchResponse"
 
 _TEXTS = T.ArrayType(T.StringType())
-_TRACK = T.StructType([T.StructField("_Number", T.StringType()), T.StructField("_VALUE", T.StringType())])
+_TRACK = T.StructType([T.StructField("_Number", T.StringType()), T.StructField("TrackText", T.StringType())])
 _DISC = T.StructType([T.StructField("_Number", T.StringType()), T.StructField("Track", T.ArrayType(_TRACK))])
 _AMOUNT = T.ArrayType(T.StructType([T.StructField("Amount", _TEXTS)]))
 ITEM = T.StructType(
@@ -72,11 +75,15 @@ XML_OPTIONS = {
 }
 
 # Markup that may stand before the root element or after its end tag.
-_MISC = r"(?:\s|<\?(?s:.*?)\?>|<!--(?s:.*?)-->)"
+# Repeats are possessive, so long runs of blanks need no stack.
+_MISC = r"(?:\s++|<\?(?s:.*?)\?>|<!--(?s:.*?)-->)*+"
+_DOCTYPE = r"(?:<!DOCTYPE[^>\[]*+(?:\[(?s:.*?)\]\s*+)?>" + _MISC + r")?"
 _NAME = r"[A-Za-z_][A-Za-z0-9_.:-]*"
-_ROOT_NAME = r"^\x{FEFF}?" + _MISC + r"*(?:<!DOCTYPE[^>]*>" + _MISC + r"*)?<(" + _NAME + r")"
-_LAST_END_TAG = r"</(" + _NAME + r")\s*>" + _MISC + r"*$"
-_SELF_CLOSED_ROOT = r"^\x{FEFF}?" + _MISC + r"*(?:<!DOCTYPE[^>]*>" + _MISC + r"*)?<" + _NAME + r"[^>]*/>" + _MISC + r"*$"
+_ROOT_NAME = r"^\x{FEFF}?" + _MISC + _DOCTYPE + r"<(" + _NAME + r")"
+_LAST_END_TAG = r"</(" + _NAME + r")\s*+>" + _MISC + r"$"
+_SELF_CLOSED_ROOT = r"^\x{FEFF}?" + _MISC + _DOCTYPE + r"<" + _NAME + r"[^>]*/>" + _MISC + r"$"
+_SECOND_ROOT = rf"</{ROOT_ELEMENT}\s*+>{_MISC}<{ROOT_ELEMENT}[\s/>]"
+_ESCAPED_LESS = "\ue001"
 
 
 def _or_empty(col: Column) -> Column:
@@ -86,6 +93,9 @@ def _or_empty(col: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each page; add ``doc``, ``root`` and ``well_formed``."""
     renamed = F.regexp_replace("body", r"<(/?)Author(?=[\s/>])", "<$1Artist")
+    renamed = F.regexp_replace(renamed, r"&(?:lt|#0*60|#x0*3[cC]);", _ESCAPED_LESS)
+    renamed = F.regexp_replace(renamed, r"(<Track(?:\s[^>]*)?(?<!/)>)", "$1<TrackText>")
+    renamed = F.regexp_replace(renamed, r"</Track\s*>", "</TrackText></Track>")
     root = F.regexp_extract("body", _ROOT_NAME, 1)
     last_end = F.regexp_extract("body", _LAST_END_TAG, 1)
     parsed = pages.select(
@@ -96,14 +106,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.nullif(root, F.lit("")).alias("root"),
         last_end.alias("_last_end"),
         F.col("body").rlike(_SELF_CLOSED_ROOT).alias("_self_closed"),
+        F.col("body").rlike(_SECOND_ROOT).alias("_second_root"),
     )
     well_formed = (
         F.col("doc").isNotNull()
         & F.col("doc._corrupt_record").isNull()
         & F.col("root").isNotNull()
         & ((F.col("_last_end") == F.col("root")) | F.col("_self_closed"))
+        & ~F.col("_second_root")
     )
-    return parsed.withColumn("well_formed", well_formed).drop("_last_end", "_self_closed")
+    return parsed.withColumn("well_formed", well_formed).drop("_last_end", "_self_closed", "_second_root")
 
 
 def document_items(doc: Column) -> Column:
@@ -114,7 +126,12 @@ def document_items(doc: Column) -> Column:
 
 
 def first_text(values: Column) -> Column:
-    return F.try_element_at(values, F.lit(1))
+    return F.translate(F.try_element_at(values, F.lit(1)), _ESCAPED_LESS, "<")
+
+
+def track_title(track: Column) -> Column:
+    """The whole text of a track, without the tags inside it."""
+    return F.translate(F.regexp_replace(track["TrackText"], "<[^>]*>", ""), _ESCAPED_LESS, "<")
 
 
 def attribute_texts(item: Column, name: str) -> Column:
@@ -245,5 +262,5 @@ def unnest_tracks(fields: DataFrame) -> DataFrame:
         (F.col("_t") + 1).cast("int").alias("track_seq"),
         "disc_number_raw",
         F.col("track._Number").alias("track_number_raw"),
-        F.col("track._VALUE").alias("title"),
+        track_title(F.col("track")).alias("title"),
     )

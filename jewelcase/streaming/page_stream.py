@@ -18,10 +18,10 @@ from jewelcase import schema as S
 from jewelcase.catalog import CatalogStore
 
 
-def page_stream(spark: SparkSession, pages_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(S.SEARCH_PAGES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        pages_path
-    )
+def page_stream(spark: SparkSession, pages_path: str, max_files: int | None = None) -> DataFrame:
+    """Delivered pages as a stream; a batch takes all waiting files, or ``max_files``."""
+    reader = spark.readStream.schema(S.SEARCH_PAGES)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pages_path)
 
 
 def load_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
@@ -29,8 +29,7 @@ def load_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: s
     from jewelcase.plans.pages import load_pages
 
     spark = store.spark
-    current = store.current(refresh=True)
-    if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
+    if store.has_applied(work_dir, batch_id):
         return
     if batch.isEmpty():
         return
@@ -45,7 +44,7 @@ def load_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: s
     run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
     fresh.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
     staged = spark.read.parquet(f"{run_dir}/pages")
-    audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch_id=batch_id)
+    audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch=(work_dir, batch_id))
     audit.write.parquet(f"{work_dir}/audits/batch={batch_id:06d}")
     staged.write.parquet(f"{seen_log}/batch={batch_id:06d}")
 

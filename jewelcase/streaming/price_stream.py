@@ -1,15 +1,15 @@
 """The price feed as a stream.
 
-Requests are read with Structured Streaming from the feed's folder.
-Redelivered copies of a request (same id, identical row, so the same
-arrival time) are dropped by ``dropDuplicatesWithinWatermark`` on the arrival
-time, which keeps only a bounded window of ids in state.
-
-Each micro-batch is folded into the current CD table in arrival order
-(received_at, then request id, per CD) and published as a new catalog
-version tagged with the batch id. The stream's checkpoint records progress;
-if a batch runs again after a failure, the store shows that version is
-already published and the batch is skipped, so no request applies twice.
+A batch takes all request files that are waiting, in whatever order they came.
+Every request is logged once, by its id, so copies in later batches are
+dropped without a state that grows in memory or forgets old ids.
+
+Requests apply per CD in arrival order (received_at, then request id). A batch
+is folded into the current CD table, except for CDs with a request older than
+one already applied: those are replayed from the log, on the CD as it was before
+the stream's first batch. Each batch publishes one catalog version that names
+the stream and the batch; a batch that runs again after a failure finds itself
+applied and is skipped.
 """
 
 from __future__ import annotations
@@ -18,41 +18,51 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jewelcase import schema as S
 from jewelcase.catalog import CatalogStore
-from jewelcase.operators.prices import utc_day, valid_price
+from jewelcase.functions.keys import asin_key
+from jewelcase.operators.prices import daily_request_counts, distinct_requests
 
-DEDUP_DELAY = "1 day"
 
+def request_stream(spark: SparkSession, feed_path: str, max_files: int | None = None) -> DataFrame:
+    """The feed as a stream; a batch takes all waiting files, or ``max_files``."""
+    reader = spark.readStream.schema(S.PRICE_FEED)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(feed_path)
 
-def request_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a stream of distinct requests."""
-    return (
-        spark.readStream.schema(S.PRICE_FEED)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(feed_path)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+
+def _logged(spark: SparkSession, log: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*S.PRICE_FEED.fields, T.StructField("batch", T.LongType())])).parquet(log)
 
 
 def apply_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
     """Fold one micro-batch into the store, unless that batch is already in it."""
     from jewelcase.plans.changes import apply_price_feed
 
-    current = store.current(refresh=True)
-    if current is not None and current.get("batch_id") is not None and current["batch_id"] >= batch_id:
-        return
-    if batch.isEmpty():
+    if store.has_applied(work_dir, batch_id) or batch.isEmpty():
         return
-    apply_price_feed(
-        store,
-        batch,
-        f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}",
-        order_column="received_at",
-        batch_id=batch_id,
-    )
+    spark = store.spark
+    log = f"{work_dir}/requests"
+    spark.createDataFrame([], S.PRICE_FEED).write.mode("append").parquet(f"{log}/batch=-1")
+    earlier = _logged(spark, log).where(F.col("batch") < batch_id).drop("batch")
+    fresh = distinct_requests(batch).join(earlier.select("request_id").distinct(), "request_id", "left_anti")
+    # A repeated run adds the same rows again; the fold counts each id once.
+    fresh.select(S.PRICE_FEED.names).write.mode("append").parquet(f"{log}/batch={batch_id}")
+    fresh = _logged(spark, log).where(F.col("batch") == batch_id).drop("batch")
+    run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
+    order = F.struct("received_at", "request_id")
+    first = fresh.groupBy(asin_key("asin").alias("key")).agg(F.min(order).alias("first"))
+    last = earlier.groupBy(asin_key("asin").alias("key")).agg(F.max(order).alias("last"))
+    first.join(last, "key").where("first < last").select("key").write.parquet(f"{run_dir}/replayed")
+    replayed = spark.read.schema("key string").parquet(f"{run_dir}/replayed")
+    cd = store.read(refresh=False).cd
+    if not replayed.isEmpty():
+        again = lambda rows, how: rows.join(replayed, asin_key("asin") == F.col("key"), how)
+        before = store.before_stream(work_dir).cd.join(cd.select("asin"), "asin", "left_semi")
+        cd = again(cd, "left_anti").unionByName(again(before, "left_semi"))
+        fresh = fresh.unionByName(again(earlier, "left_semi"))
+    apply_price_feed(store, fresh, f"{run_dir}/fold", order_column="received_at", batch=(work_dir, batch_id), cd=cd)
 
 
 def apply_stream(store: CatalogStore, stream: DataFrame, work_dir: str) -> None:
@@ -66,44 +76,22 @@ def apply_stream(store: CatalogStore, stream: DataFrame, work_dir: str) -> None:
     query.awaitTermination()
 
 
-def daily_counts_stream(stream: DataFrame) -> DataFrame:
-    """Running counts per (ASIN as sent, UTC request day).
-
-    A late request lands in the day it was made: grouping is by request
-    time, not arrival time, and the groups are kept in state.
-    """
-    return stream.groupBy("asin", utc_day(F.col("requested_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(valid_price(F.col("new_price")).cast("int")).cast("bigint").alias("valid"),
-    )
-
-
-def run_daily_counts(spark: SparkSession, feed_path: str, work_dir: str) -> DataFrame:
-    """Run the daily counts over everything available; return the final counts.
+def run_daily_counts(stream: DataFrame, work_dir: str) -> DataFrame:
+    """Take in everything available; return the counts per ASIN and request day so far.
 
-    Each micro-batch appends the groups it changed, tagged with the batch id,
-    to an update log; the current count of a group is its latest entry.
+    The stream only appends what the counts need to a log, exactly once per
+    row. Counting the log finds copies and late requests however far apart
+    they arrive.
     """
-    log = f"{work_dir}/updates"
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            f"{log}/batch_id={batch_id}"
-        )
-
+    log = f"{work_dir}/requests"
     query = (
-        daily_counts_stream(request_stream(spark, feed_path))
-        .writeStream.outputMode("update")
-        .foreachBatch(append_updates)
+        stream.select("request_id", "asin", "requested_at", "new_price")
+        .writeStream.format("parquet")
+        .option("path", log)
         .option("checkpointLocation", f"{work_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    updates = spark.read.schema(
-        "asin string, day date, requests bigint, valid bigint, batch_id bigint"
-    ).option("recursiveFileLookup", "true").parquet(log)
-    latest = updates.groupBy("asin", "day").agg(
-        F.max_by(F.struct("requests", "valid"), "batch_id").alias("_last")
-    )
-    return latest.select("asin", "day", "_last.requests", "_last.valid")
+    schema = "request_id bigint, asin string, requested_at timestamp, new_price decimal(12,2)"
+    return daily_request_counts(stream.sparkSession.read.schema(schema).parquet(log))

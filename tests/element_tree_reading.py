@@ -92,11 +92,8 @@ def strict_int(text):
 
 
 def title_as_read(track):
-    """Track text as Spark's XML reader gives it: with markup inside, the
-    last text segment that is not blank; nothing when every one is blank."""
-    segments = [track.text] + [child.tail for child in track]
-    kept = [t for t in segments if t is not None and t.strip()]
-    return kept[-1] if kept else None
+    """The whole text of a track, that of child elements included."""
+    return "".join(track.itertext()) or None
 
 
 def item_discs(item):

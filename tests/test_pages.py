@@ -195,12 +195,30 @@ def test_page_quarantine_reasons(spark):
     }
 
 
-def test_markup_in_title_and_blank_title_are_pinned(spark, tmp_path):
-    # Text after a child element is what Spark keeps; a blank title reads as null.
-    tracks = '<Disc Number="1"><Track Number="1">a<i>b</i>c</Track><Track Number="2">  </Track></Disc>'
+def test_title_is_the_whole_text_of_a_track(spark, tmp_path):
+    tracks = (
+        '<Disc Number="1"><Track Number="1">a<i>b</i>c</Track><Track Number="2">  </Track>'
+        '<Track Number="3">1 &lt; 2 &amp;&#60; <b>3 &gt; 2</b></Track><Track Number="4"/></Disc>'
+    )
     fields = xml_pages.item_fields(xml_pages.scan_items(xml_pages.parse_pages(pages_df(spark, [page(item(tracks=tracks))]))))
     titles = [r.title for r in xml_pages.unnest_tracks(fields).orderBy("track_seq").collect()]
-    assert titles == ["c", None]
+    assert titles[:3] == ["abc", "  ", "1 < 2 &< 3 > 2"] and not titles[3]
+
+
+def test_page_checks_on_blanks_second_roots_and_doctypes(spark):
+    good = page(item())
+    blanks = " " * 100_000
+    start = good.index("<ItemSearchResponse")
+    inner = "<!DOCTYPE ItemSearchResponse [<!ELEMENT ItemSearchResponse ANY> ]>"
+    bodies = [
+        blanks.join(["", good[start:], ""]),
+        good[start:].replace("</Items>", "</Items>" + blanks),
+        inner + good[start:],
+        good + good[start:],
+        good + "<Other></Other>",
+    ]
+    status = [r.reason for r in xml_pages.page_status(xml_pages.parse_pages(pages_df(spark, bodies))).orderBy("page_id").collect()]
+    assert status == [None, None, None, "malformed", "malformed"]
 
 
 def test_dry_run_listing_golden(spark):

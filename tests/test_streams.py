@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from jewelcase.catalog import CatalogStore
+from jewelcase.operators.prices import daily_request_counts
 from jewelcase.sources.tables import price_feed_path, read_price_feed, read_search_pages, search_pages_path
 from jewelcase.streaming import page_stream, price_stream
 
@@ -43,3 +46,41 @@ def test_page_stream_restart_loads_nothing_twice(spark, sf01, tmp_path):
     page_stream.load_batch(store, read_search_pages(spark, sf01), 99, str(tmp_path))
     assert store.read().cd.count() == cds
     assert spark.read.parquet(str(tmp_path / "audits")).count() == rows
+
+
+def mixed_feed(spark, sf01, path):
+    """The feed as five files out of order, with some requests in two of them."""
+    feed = read_price_feed(spark, sf01).withColumn("part", F.pmod(F.xxhash64("request_id"), F.lit(4)))
+    for part in (2, 0, 3, 1):
+        feed.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(path)
+    feed.where("request_id % 50 = 0").drop("part").coalesce(1).write.mode("append").parquet(path)
+    return path
+
+
+def test_feed_in_mixed_files_gives_the_same_prices(spark, sf01, tmp_path):
+    whole = CatalogStore.from_export(spark, sf01, str(tmp_path / "whole"))
+    price_stream.apply_batch(whole, read_price_feed(spark, sf01), 0, str(tmp_path / "a"))
+    path = mixed_feed(spark, sf01, str(tmp_path / "feed"))
+    parts = CatalogStore.from_export(spark, sf01, str(tmp_path / "parts"))
+    price_stream.apply_stream(parts, price_stream.request_stream(spark, path, max_files=2), str(tmp_path / "b"))
+    assert prices_of(parts) == prices_of(whole)
+
+
+def test_daily_counts_of_mixed_files_match_the_batch_counts(spark, sf01, tmp_path):
+    path = mixed_feed(spark, sf01, str(tmp_path / "feed"))
+    got = price_stream.run_daily_counts(price_stream.request_stream(spark, path, max_files=2), str(tmp_path / "log"))
+    want = daily_request_counts(read_price_feed(spark, sf01))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_batch_is_known_after_another_job_published(spark, sf01, tmp_path):
+    store = CatalogStore.from_export(spark, sf01, str(tmp_path / "catalog"))
+    feed = read_price_feed(spark, sf01)
+    price_stream.apply_batch(store, feed, 3, str(tmp_path / "a"))
+    store.publish(keep=("cd", "disc", "track"))
+    seq = store.current(refresh=True)["seq"]
+    price_stream.apply_batch(store, feed, 3, str(tmp_path / "a"))
+    assert store.current(refresh=True)["seq"] == seq
+    # Another stream counts its own batches.
+    price_stream.apply_batch(store, feed.limit(5), 0, str(tmp_path / "b"))
+    assert store.current(refresh=True)["seq"] == seq + 1
