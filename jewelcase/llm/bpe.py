@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from jewelcase.llm import words as W
 
 #: Distinct space-separated pieces a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Tokens that are decoded at a time.
 DECODED = 1 << 14
 _NO_MERGE = 1 << 60
