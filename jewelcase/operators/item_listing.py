@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.functions.money import from_cents
 from jewelcase.functions.text import parse_integer
 from jewelcase.sources.xml_pages import track_title
 
@@ -66,6 +65,11 @@ def _disc_lines(discs: Column) -> Column:
     return F.array_join(F.array_compact(blocks), "\n")
 
 
+def _price(cents: str) -> Column:
+    """Cents as a price, however large: the listing shows what was delivered."""
+    return (F.col(cents).cast("decimal(20,0)") / 100).cast("decimal(21,2)").cast("string")
+
+
 def item_listing(fields: DataFrame) -> DataFrame:
     """``page_id, position, text`` for every usable item."""
     checks = [
@@ -73,8 +77,8 @@ def item_listing(fields: DataFrame) -> DataFrame:
         ("Artist", F.col("artist"), _present(F.col("artist"))),
         ("Title", F.col("title"), _present(F.col("title"))),
         ("Label", F.col("label"), _present(F.col("label"))),
-        ("LowNewPrice", from_cents("new_cents").cast("string"), from_cents("new_cents").isNotNull()),
-        ("LowUsedPrice", from_cents("used_cents").cast("string"), from_cents("used_cents").isNotNull()),
+        ("LowNewPrice", _price("new_cents"), F.col("new_cents").isNotNull()),
+        ("LowUsedPrice", _price("used_cents"), F.col("used_cents").isNotNull()),
         ("NumDiscs", F.col("declared_discs").cast("string"), F.col("declared_discs").isNotNull()),
     ]
     lines = [F.lit(SEPARATOR)]

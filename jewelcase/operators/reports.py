@@ -8,7 +8,7 @@ or track rows costs a partial aggregate, not a skewed join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
@@ -177,6 +177,47 @@ def cd_detail(catalog: Catalog, asins: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _track_line(number: Column, title: Column) -> Column:
+    return F.concat_ws(
+        "\t",
+        F.coalesce(number.cast("string"), F.lit("null")),
+        F.coalesce(F.concat(F.lit("'"), title, F.lit("'")), F.lit("null")),
+    )
+
+
+def single_cd_lines(catalog: Catalog, asin: str) -> DataFrame:
+    """The detail report of one CD as numbered lines (``line_no``, ``line``).
+
+    All three tables are filtered by the ASIN where they are read. A CD that
+    is not listed gives the header alone.
+    """
+    from jewelcase.sources.text_export import format_line, header_line
+
+    spark = catalog.cd.sparkSession
+    disc = catalog.disc.where(asin_lookup("cd_asin", asin))
+    track = catalog.track.where(asin_lookup("cd_asin", asin))
+    row = listing_rows(Catalog(catalog.cd.where(asin_lookup("asin", asin)), disc, track))
+    listed = row.select(asin_key("asin").alias("key"))
+    number, title = F.lit(None).cast("int"), F.lit(None).cast("string")
+    part = lambda rows, kind, line, disc_number=number, n=number, t=title: rows.select(
+        disc_number.alias("disc"), F.lit(kind).alias("kind"), n.alias("number"), t.alias("title"), line.alias("line")
+    )
+    discs = disc.select(asin_key("cd_asin").alias("key"), "number").distinct().join(listed, "key", "left_semi")
+    tracks = track.select("disc_number", "number", "title").distinct()
+    tracks = tracks.join(discs.select(F.col("number").alias("disc_number")), "disc_number", "left_semi")
+    d = F.col("number")
+    lines = (
+        part(spark.range(1), 0, F.lit(header_line(LISTING_COLUMNS)))
+        .union(part(row, 1, format_line(row, LISTING_COLUMNS, pad_asin=True)))
+        .union(part(discs, 2, F.concat(F.lit("DiscNum: "), d.cast("string")), d))
+        .union(part(discs, 3, F.lit(header_line(["TRACKNUM", "TRACKTITLE"])), d))
+        .union(part(tracks, 4, _track_line(d, F.col("title")), F.col("disc_number"), d, F.col("title")))
+    )
+    # One CD's lines are few, so they can be numbered in one place.
+    order = Window.orderBy(F.asc_nulls_first("disc"), "kind", F.asc_nulls_first("number"), F.asc_nulls_first("title"))
+    return lines.select(F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+
+
 def cd_detail_text(catalog: Catalog, asins: DataFrame | None = None) -> DataFrame:
     """The detail report as text, one block per CD.
 
@@ -199,16 +240,9 @@ def cd_detail_text(catalog: Catalog, asins: DataFrame | None = None) -> DataFram
             "\n",
             F.concat(F.lit("DiscNum: "), F.col("disc_number").cast("string")),
             F.lit(header_line(["TRACKNUM", "TRACKTITLE"])),
-            F.array_join(
-                F.transform(
-                    "tracks",
-                    lambda t: F.concat_ws(
-                        "\t",
-                        F.coalesce(t["number"].cast("string"), F.lit("null")),
-                        F.coalesce(F.concat(F.lit("'"), t["title"], F.lit("'")), F.lit("null")),
-                    ),
-                ),
-                "\n",
+            F.when(
+                F.size("tracks") > 0,
+                F.array_join(F.transform("tracks", lambda t: _track_line(t["number"], t["title"])), "\n"),
             ),
         ).alias("block"),
     )

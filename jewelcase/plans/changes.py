@@ -175,9 +175,10 @@ def catalog_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "changes")
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     catalog = store.read()
-    price_feed = prices.distinct_requests(read_price_feed(spark, base_dir))
+    price_feed = read_price_feed(spark, base_dir)
     delete_requests = read_delete_requests(spark, base_dir).dropDuplicates(["request_id"])
-    events = prices.price_events(price_feed).unionByName(prices.delete_events(delete_requests))
+    # Requests without an ASIN change nothing and would all meet in one task.
+    events = prices.price_events(price_feed).unionByName(prices.delete_events(delete_requests)).where("asin is not null")
     folded = prices.fold_events(catalog.cd, events)
     cd_path, _ = write_fold(folded, f"{work}/fold")
     keys = deletes.deleted_keys(catalog.cd, delete_requests)

@@ -150,6 +150,14 @@ def cd_detail_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cd_detail_text(Catalog.from_export(spark, base_dir))
 
 
+def single_cd_report(spark: SparkSession, base_dir: str, asin: str = DEFAULT_ASIN) -> DataFrame:
+    """Print the detail report of one CD as a text file; return its lines."""
+    path = f"{new_work_dir(spark, 'cd-report')}/lines"
+    lines = reports.single_cd_lines(Catalog.from_export(spark, base_dir), asin)
+    lines.orderBy("line_no").select("line").coalesce(1).write.text(path)
+    return lines
+
+
 def drop_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the exported catalog and its listing view, then drop them.
 

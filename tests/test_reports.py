@@ -156,3 +156,20 @@ def test_cd_detail_for_chosen_cds(spark):
     asins = spark.createDataFrame([("B000000002",)], "asin string")
     rows = [(r.asin, r.disc_number) for r in ops.cd_detail(_tiny(spark), asins).collect()]
     assert rows == [("B000000002 ", 1)]
+
+
+def test_single_cd_report_lines(spark):
+    catalog = Catalog(
+        spark.createDataFrame([("A1 ", "An Artist", "L", "T", 1.5, None), ("B", "x", "y", "z", 1.0, 1.0)], "asin string, artist string, label string, title string, low_used_price double, low_new_price double")
+        .withColumns({c: F.col(c).cast("decimal(6,2)") for c in ("low_used_price", "low_new_price")}),
+        spark.createDataFrame([("A1", 2), ("A1", 1), ("A1 ", 2), ("A12", 5)], "cd_asin string, number int"),
+        spark.createDataFrame([("A1", 1, "b", 1), ("A1", 1, None, 1), ("A1", 1, "b", 1), ("A1", 3, "lost", 1)], "cd_asin string, disc_number int, title string, number int"),
+    )
+    lines = [tuple(r) for r in ops.single_cd_lines(catalog, "A1").orderBy("line_no").collect()]
+    assert [n for n, _ in lines] == list(range(1, 9))
+    assert [line for _, line in lines][2:] == [
+        "DiscNum: 1", "TRACKNUM\tTRACKTITLE", "1\tnull", "1\t'b'", "DiscNum: 2", "TRACKNUM\tTRACKTITLE",
+    ]
+    assert lines[1][1].startswith("'A1        '\t'An Artist'\t")
+    for absent in ("B", "C"):
+        assert ops.single_cd_lines(catalog, absent).count() == 1
