@@ -173,6 +173,13 @@ class CatalogStore:
         current = self.current(refresh=True) or {}
         return (current.get("batches") or {}).get(stream, -1) >= batch_id
 
+    def appended_folders(self, prefix: str) -> list[str]:
+        """The folders under ``prefix`` that some version took CDs from, whatever was published since."""
+        manifests = self.spark.read.schema(_MANIFEST).option("recursiveFileLookup", "true").json(self._manifests)
+        folders = manifests.select(F.explode("cd").alias("path")).where(F.col("path").startswith(prefix)).distinct()
+        # One short path per load: metadata, not data.
+        return sorted(row.path for row in folders.collect())
+
     def before_stream(self, stream: str) -> Catalog:
         """The last version before the first batch of a stream."""
         return self.read_manifest(self._manifest_rows(stream)[0].asDict())

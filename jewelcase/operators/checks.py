@@ -66,12 +66,10 @@ def required_violations(catalog: Catalog) -> DataFrame:
     parts = []
     for table in ("cd", "disc", "track"):
         df = catalog.table(table)
-        for name in df.columns:
-            parts.append(
-                df.where(_is_missing(df, name)).select(
-                    F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), *_ROW_ID[table]()
-                )
-            )
+        missing = F.array_compact(F.array(*[F.when(_is_missing(df, c), F.lit(c)) for c in df.columns]))
+        parts.append(
+            df.select(F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"), *_ROW_ID[table]())
+        )
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -87,15 +85,21 @@ def domain_violations(catalog: Catalog) -> DataFrame:
     parts = []
     for table in ("cd", "disc", "track"):
         df = catalog.table(table)
-        for name, length, limit in _domain_checks(table):
-            parts.append(
-                df.where(length > limit).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(name).alias("column_name"),
-                    *_ROW_ID[table](),
-                    length.cast("int").alias("length"),
-                )
+        too_long = [
+            F.when(length > limit, F.struct(F.lit(name).alias("name"), length.cast("int").alias("length")))
+            for name, length, limit in _domain_checks(table)
+        ]
+        parts.append(
+            df.select(*_ROW_ID[table](), F.explode(F.array_compact(F.array(*too_long))).alias("_value")).select(
+                F.lit(table).alias("table_name"),
+                F.col("_value.name").alias("column_name"),
+                "asin",
+                "disc_number",
+                "track_number",
+                "track_title",
+                F.col("_value.length").alias("length"),
             )
+        )
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
@@ -200,8 +204,8 @@ AUDIT_RULES = [
 def flag_rows(catalog: Catalog) -> dict[str, DataFrame]:
     """Each table's rows with one boolean column per rule it is audited for.
 
-    Key and orphan flags come from joins with per-key aggregates, so the
-    stored rows are read once per table and shuffled only by key.
+    Key and orphan flags come from joins with per-key aggregates; for the key
+    rules only repeated keys are joined, which are few.
     """
     cd, disc, track = catalog.cd, catalog.disc, catalog.track
 
@@ -219,12 +223,10 @@ def flag_rows(catalog: Catalog) -> dict[str, DataFrame]:
     )
 
     cd_keys = cd.select(asin_key("asin").alias("_key")).distinct().withColumn("_cd_found", F.lit(True))
-    disc_key_counts = disc.groupBy(asin_key("cd_asin").alias("_key"), "number").agg(
-        F.count(F.lit(1)).alias("_key_rows")
-    )
+    repeated_discs = duplicate_disc_keys(disc).withColumnsRenamed({"cd_asin": "_key", "occurrences": "_key_rows"})
     disc_flags = (
         disc.withColumn("_key", asin_key("cd_asin"))
-        .join(disc_key_counts, ["_key", "number"], "left")
+        .join(repeated_discs, ["_key", "number"], "left")
         .join(cd_keys, "_key", "left")
         .select(
             "cd_asin",
@@ -232,7 +234,7 @@ def flag_rows(catalog: Catalog) -> dict[str, DataFrame]:
             any_missing(disc).alias("required"),
             any_too_long("disc").alias("domain"),
             F.coalesce(F.col("number") <= 0, F.lit(False)).alias("disc_number"),
-            (F.col("_key_rows") > 1).alias("disc_key"),
+            F.col("_key_rows").isNotNull().alias("disc_key"),
             F.col("_cd_found").isNull().alias("disc_orphan"),
         )
     )
@@ -242,14 +244,10 @@ def flag_rows(catalog: Catalog) -> dict[str, DataFrame]:
         .distinct()
         .withColumn("_disc_found", F.lit(True))
     )
-    track_key_counts = (
-        track.where(F.col("title").isNotNull())
-        .groupBy(asin_key("cd_asin").alias("_key"), "disc_number", "title", "number")
-        .agg(F.count(F.lit(1)).alias("_key_rows"))
-    )
+    repeated_tracks = duplicate_track_keys(track).withColumnsRenamed({"cd_asin": "_key", "occurrences": "_key_rows"})
     track_flags = (
         track.withColumn("_key", asin_key("cd_asin"))
-        .join(track_key_counts, ["_key", "disc_number", "title", "number"], "left")
+        .join(repeated_tracks, ["_key", "disc_number", "title", "number"], "left")
         .join(disc_found, ["_key", "disc_number"], "left")
         .select(
             "cd_asin",
@@ -259,7 +257,7 @@ def flag_rows(catalog: Catalog) -> dict[str, DataFrame]:
             any_missing(track).alias("required"),
             any_too_long("track").alias("domain"),
             F.coalesce(F.col("number") <= 0, F.lit(False)).alias("track_number"),
-            F.coalesce(F.col("_key_rows") > 1, F.lit(False)).alias("track_key"),
+            F.col("_key_rows").isNotNull().alias("track_key"),
             F.col("_disc_found").isNull().alias("track_orphan"),
         )
     )

@@ -21,6 +21,10 @@ each partition streams through :func:`_fold_partition` in Arrow batches.
 Memory per task is one batch plus the state of the current CD, whatever
 the number of requests a CD receives. Copies of a request (equal ids) sort
 next to each other and are applied once.
+
+A CD with a large share of all requests would make one task long. Once its new
+price is 0 nothing changes any more, so :func:`split_settled` judges its later
+requests by themselves, and only the earlier ones go through the ordered replay.
 """
 
 from __future__ import annotations
@@ -43,6 +47,9 @@ NOT_FOUND = "not_found"
 DELETED = "deleted"
 STATUSES = [UPDATED, UNCHANGED, REJECTED, NOT_FOUND]
 
+#: A CD with a larger share of all requests is busy; there are fewer than 10,000 such CDs.
+BUSY_SHARE = 1e-4
+
 # Event kinds, in the order they sort within one CD key.
 _CD, _EVENT = 0, 1
 _PRICE, _DELETE = "price", "delete"
@@ -95,9 +102,9 @@ def price_step_columns(p: Column, u: Column, q: Column, rounding: str = "truncat
     return status, new, used
 
 
-def distinct_requests(feed: DataFrame) -> DataFrame:
-    """One row per request id; rows sharing an id are copies."""
-    return feed.dropDuplicates(["request_id"])
+def distinct_requests(feed: DataFrame, *columns: str) -> DataFrame:
+    """The given columns (or all) of each request; rows sharing an id are copies, equal in all columns."""
+    return (feed.select("request_id", *columns) if columns else feed).distinct()
 
 
 _FOLD_OUT = T.StructType(
@@ -233,11 +240,76 @@ def fold_events(
     )
     both = cd_rows.unionByName(event_rows)
     spread = both.repartition(partitions, "_key") if partitions else both.repartition("_key")
-    ordered = spread.sortWithinPartitions("_key", "_kind", "_at", "request_id", "_event")
+    ordered = spread.sortWithinPartitions("_key", "_kind", "_at", "request_id", "_event", "asin")
     half_up = rounding == "half_up"
     return ordered.mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
 
 
+def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHARE) -> tuple[DataFrame, DataFrame]:
+    """The events that must apply in order, and the outcome of all others.
+
+    An event needs no order if its ASIN is null, or if its CD is busy and is not
+    in the catalog, was deleted before, or had a new price of 0 before: then it
+    finds no CD, or the price stays 0 and the used price stays as it is. The
+    outcomes have the columns of :func:`fold_events`. Only the few busy CDs are
+    looked at, so they are broadcast and the events are not shuffled for it.
+    """
+    keyed = events.withColumn("_key", asin_key("asin"))
+    order = F.struct("_at", "request_id", "_event")
+    price, q = F.col("_event") == _PRICE, F.col("q_cents")
+    p, u = F.col("_stored.p"), F.col("_stored.u")
+    total = events.agg(F.count(F.lit(1))).scalar()
+    busy = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > total * busy_share).select("_key")
+    new, used = to_cents("low_new_price"), to_cents("low_used_price")
+    stored = (
+        cd.withColumn("_key", asin_key("asin"))
+        .join(F.broadcast(busy), "_key", "left_semi")
+        .groupBy("_key")
+        .agg(
+            F.min_by(F.struct(new.alias("p"), used.alias("u")), "asin").alias("_stored"),
+            F.every(F.coalesce(new == 0, F.lit(False))).alias("_zero_before"),
+        )
+    )
+    busy = busy.join(stored, "_key", "left").withColumn("_busy", F.lit(True))
+    valid = price & q.between(0, MAX_PRICE_CENTS)
+    turns = (
+        keyed.join(F.broadcast(busy), "_key")
+        .where(~price | (q == 0) | (p.isNull() & valid))
+        .groupBy("_key")
+        .agg(
+            F.min(F.when(price & (q == 0), order)).alias("_zero"),
+            F.min(F.when(valid, order)).alias("_first"),
+            F.min(F.when(~price, order)).alias("_deleted"),
+        )
+    )
+    marked = keyed.join(F.broadcast(busy.join(turns, "_key", "left")), "_key", "left")
+    no_cd = F.col("_busy") & (F.col("_stored").isNull() | (order > F.col("_deleted")))
+    no_cd = F.col("_key").isNull() | F.coalesce(no_cd, F.lit(False))
+    fixed = price & F.coalesce(F.col("_zero_before") | (order > F.col("_zero")), F.lit(False))
+    # A CD without a new price, or with 0, keeps its used price when 0 is requested.
+    kept = (p == 0) | (p.isNull() & (F.col("_first") == F.col("_zero")))
+    used_then = F.when(kept, u).when(u.isNotNull(), F.lit(0).cast("bigint"))
+    nothing = F.lit(None).cast("string")
+    settled = marked.where(no_cd | fixed).select(
+        F.lit("request").alias("kind"),
+        "request_id",
+        "asin",
+        nothing.alias("artist"),
+        nothing.alias("label"),
+        nothing.alias("title"),
+        F.when(no_cd, F.lit(NOT_FOUND)).when(q == 0, F.lit(UNCHANGED)).otherwise(F.lit(REJECTED)).alias("status"),
+        F.when(~no_cd, used_then).alias("used_cents"),
+        F.when(~no_cd, F.lit(0).cast("bigint")).alias("new_cents"),
+    )
+    return marked.where(~(no_cd | fixed)).select(*events.columns), settled.distinct()
+
+
+def replay_events(cd: DataFrame, events: DataFrame, rounding: str = "truncate") -> DataFrame:
+    """:func:`fold_events`, with the events that need no order judged apart from it."""
+    ordered, settled = split_settled(cd, events)
+    return fold_events(cd, ordered, rounding=rounding).unionByName(settled)
+
+
 def price_events(feed: DataFrame, order_column: str = "requested_at") -> DataFrame:
     """Price requests as fold events, ordered by ``order_column`` then id."""
     return feed.select(
@@ -266,7 +338,7 @@ def update_prices(catalog, feed: DataFrame, order_column: str = "requested_at",
     Both results come from one fold; persist it, or write it once as the
     catalog store does, before reading both at scale.
     """
-    folded = fold_events(catalog.cd, price_events(feed, order_column), rounding=rounding)
+    folded = replay_events(catalog.cd, price_events(feed, order_column), rounding=rounding)
     return catalog.replace(cd=folded_cd(folded)), folded_audit(folded)
 
 
@@ -316,7 +388,7 @@ def preview_requests(cd: DataFrame, feed: DataFrame) -> DataFrame:
         F.lit(True).alias("_found"),
     )
     joined = (
-        distinct_requests(feed)
+        distinct_requests(feed, "asin", "new_price")
         .withColumn("_key", asin_key("asin"))
         .withColumn("_q", to_cents("new_price"))
         .join(stored, "_key", "left")
@@ -346,8 +418,9 @@ def late_requests(feed: DataFrame, threshold_seconds: int = 86_400) -> DataFrame
     """Requests that arrived more than ``threshold_seconds`` after being made."""
     delay_us = F.unix_micros("received_at") - F.unix_micros("requested_at")
     return (
-        distinct_requests(feed)
-        .where(delay_us > F.lit(threshold_seconds * 1_000_000))
+        distinct_requests(
+            feed.where(delay_us > F.lit(threshold_seconds * 1_000_000)), "asin", "requested_at", "received_at"
+        )
         .select(
             "request_id",
             "asin",

@@ -60,7 +60,7 @@ def apply_price_feed(store: CatalogStore, feed: DataFrame, work_dir: str, order_
                      batch: tuple[str, int] | None = None, cd: DataFrame | None = None) -> DataFrame:
     """Replay ``feed`` on the store's current CDs, or on ``cd``; publish; return the audit."""
     spark = store.spark
-    folded = prices.fold_events(store.read().cd if cd is None else cd, prices.price_events(feed, order_column))
+    folded = prices.replay_events(store.read().cd if cd is None else cd, prices.price_events(feed, order_column))
     cd_path, fold_path = write_fold(folded, work_dir)
     store.publish(keep=("disc", "track"), paths={"cd": cd_path}, batch=batch)
     return read_audit(spark, fold_path)
@@ -176,10 +176,9 @@ def catalog_after_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
     catalog = store.read()
     price_feed = read_price_feed(spark, base_dir)
-    delete_requests = read_delete_requests(spark, base_dir).dropDuplicates(["request_id"])
-    # Requests without an ASIN change nothing and would all meet in one task.
-    events = prices.price_events(price_feed).unionByName(prices.delete_events(delete_requests)).where("asin is not null")
-    folded = prices.fold_events(catalog.cd, events)
+    delete_requests = read_delete_requests(spark, base_dir)
+    events = prices.price_events(price_feed).unionByName(prices.delete_events(delete_requests))
+    folded = prices.replay_events(catalog.cd, events)
     cd_path, _ = write_fold(folded, f"{work}/fold")
     keys = deletes.deleted_keys(catalog.cd, delete_requests)
     store.publish(

@@ -130,6 +130,19 @@ AUDIT_SCHEMA = (
 )
 
 
+def loads_under(store: CatalogStore, folder: str) -> list[str]:
+    """The working folders under ``folder`` of the loads that were published."""
+    return [path.removesuffix("/out/kind=cd") for path in store.appended_folders(f"{folder}/")]
+
+
+def read_audits(spark: SparkSession, work_dirs: list[str]) -> DataFrame:
+    """The audit rows of several loads, given by their working folders."""
+    schema = AUDIT_SCHEMA.removesuffix(", kind string")
+    if not work_dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{d}/out/kind=audit" for d in work_dirs])
+
+
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """The audit rows of a load's output folder."""
     return spark.read.schema(AUDIT_SCHEMA).parquet(out_dir).where(F.col("kind") == "audit").drop("kind")

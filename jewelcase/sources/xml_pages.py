@@ -86,12 +86,29 @@ _SECOND_ROOT = rf"</{ROOT_ELEMENT}\s*+>{_MISC}<{ROOT_ELEMENT}[\s/>]"
 _ESCAPED_LESS = "\ue001"
 
 
+#: So many page ids, 16 MB of them, are broadcast at most.
+BROADCAST_IDS = 1_000_000
+
+
 def _or_empty(col: Column) -> Column:
     return F.coalesce(col, F.array())
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """Each page once. Repeated ids are found first, so that only the bodies of those pages move."""
+    repeated = pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("page_id")
+    found = repeated.limit(BROADCAST_IDS + 1).count()
+    if not found:
+        return pages
+    if found <= BROADCAST_IDS:
+        repeated = F.broadcast(repeated)
+    copies = pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return pages.join(repeated, "page_id", "left_anti").unionByName(copies)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page; add ``doc``, ``root`` and ``well_formed``."""
+    """Parse each page, copies once; add ``doc``, ``root`` and ``well_formed``."""
+    pages = without_copies(pages)
     renamed = F.regexp_replace("body", r"<(/?)Author(?=[\s/>])", "<$1Artist")
     renamed = F.regexp_replace(renamed, r"&(?:lt|#0*60|#x0*3[cC]);", _ESCAPED_LESS)
     renamed = F.regexp_replace(renamed, r"(<Track(?:\s[^>]*)?(?<!/)>)", "$1<TrackText>")
@@ -162,8 +179,7 @@ def scan_items(parsed: DataFrame) -> DataFrame:
     """One row per item of well-formed pages with the right root.
 
     Columns: page_id, file_path, fetched_at, position (1-based, in document
-    order across all Items elements) and ``item`` (the parsed struct). A page
-    delivered more than once gives its items once.
+    order across all Items elements) and ``item`` (the parsed struct).
     """
     # No Filter here: Spark would push it below the projection and parse the
     # page again for the condition. An unreadable page explodes nothing.
@@ -175,7 +191,7 @@ def scan_items(parsed: DataFrame) -> DataFrame:
         F.posexplode(F.when(readable, document_items(F.col("doc")))).alias("_pos", "item"),
     ).select(
         "page_id", "file_path", "fetched_at", (F.col("_pos") + 1).cast("int").alias("position"), "item"
-    ).dropDuplicates(["page_id", "position"])
+    )
 
 
 def item_fields(items: DataFrame) -> DataFrame:
@@ -228,7 +244,7 @@ def page_status(parsed: DataFrame) -> DataFrame:
         "file_path",
         F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         reason.alias("reason"),
-    ).dropDuplicates(["page_id"])
+    )
 
 
 def unnest_discs(fields: DataFrame) -> DataFrame:

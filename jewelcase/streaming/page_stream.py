@@ -1,11 +1,11 @@
 """Delivered pages loaded as a stream.
 
 Each micro-batch of pages is loaded, in fetch-time order, on top of the
-current catalog and published as a new version with its audit. Page ids
-already handled are kept in a log of processed pages (one folder per batch),
-so a page delivered again in a later batch is not loaded twice, without an
-ever-growing state store. A batch that runs again after a failure finds its
-version already published and is skipped.
+current catalog and published as a new version. Everything a batch leaves
+behind, its new rows, its audit and the ids of its pages, is written to one
+folder before the version that names this folder is published. The versions
+thus tell which batches count: a stop at any point loses and repeats nothing,
+and a page delivered again in a later batch is not loaded twice.
 """
 
 from __future__ import annotations
@@ -24,29 +24,27 @@ def page_stream(spark: SparkSession, pages_path: str, max_files: int | None = No
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pages_path)
 
 
+def audit(store: CatalogStore, work_dir: str) -> DataFrame:
+    """The outcome of every item the stream has loaded so far."""
+    from jewelcase.plans.pages import loads_under, read_audits
+
+    return read_audits(store.spark, loads_under(store, f"{work_dir}/batches"))
+
+
 def load_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
     """Load one micro-batch of pages, unless that batch is already in the store."""
-    from jewelcase.plans.pages import load_pages
+    from jewelcase.plans.pages import load_pages, loads_under
 
     spark = store.spark
-    if store.has_applied(work_dir, batch_id):
-        return
-    if batch.isEmpty():
+    if store.has_applied(work_dir, batch_id) or batch.isEmpty():
         return
-    seen_log = f"{work_dir}/seen_pages"
-    try:
-        seen = spark.read.schema("page_id bigint").option("recursiveFileLookup", "true").parquet(seen_log)
-        fresh = batch.join(seen, "page_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        fresh = batch
+    loads = loads_under(store, f"{work_dir}/batches")
+    if loads:
+        seen = spark.read.schema("page_id bigint").parquet(*[f"{d}/pages" for d in loads])
+        batch = batch.join(seen, "page_id", "left_anti")
     run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
-    fresh.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
-    staged = spark.read.parquet(f"{run_dir}/pages")
-    audit = load_pages(store, batch.join(staged, "page_id", "left_semi"), run_dir, batch=(work_dir, batch_id))
-    audit.write.parquet(f"{work_dir}/audits/batch={batch_id:06d}")
-    staged.write.parquet(f"{seen_log}/batch={batch_id:06d}")
+    batch.select("page_id").distinct().write.parquet(f"{run_dir}/pages")
+    load_pages(store, batch, run_dir, batch=(work_dir, batch_id))
 
 
 def ingest(store: CatalogStore, stream: DataFrame, work_dir: str) -> DataFrame:
@@ -58,4 +56,4 @@ def ingest(store: CatalogStore, stream: DataFrame, work_dir: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return store.spark.read.parquet(f"{work_dir}/audits")
+    return audit(store, work_dir)

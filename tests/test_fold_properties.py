@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from jewelcase.operators import prices
 from jewelcase.operators.prices import price_step
-from jewelcase.schema import CD, PRICE_FEED
+from jewelcase.schema import CD, DELETE_REQUESTS, PRICE_FEED
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 price_cents = st.one_of(st.none(), st.sampled_from([0, 1, 50, 999, 2000, 999_999]), st.integers(1, 999_999))
@@ -58,12 +58,40 @@ def test_fold_equals_python_replay(spark, data):
     cds, reqs = data
     cd = spark.createDataFrame(cds, CD)
     feed = spark.createDataFrame(reqs, PRICE_FEED)
-    folded = prices.fold_events(cd, prices.price_events(feed), partitions=3).collect()
+    events = prices.price_events(feed)
     state, audit = python_replay(cds, reqs)
-    got_cd = {r.asin.rstrip(" "): [r.new_cents, r.used_cents] for r in folded if r.kind == "cd"}
-    got_audit = {r.request_id: (r.status, r.new_cents, r.used_cents) for r in folded if r.kind == "request"}
-    assert got_cd == state
-    assert got_audit == audit
+    # In so small a feed every CD is busy, so the second form judges settled requests apart.
+    for folded in (prices.fold_events(cd, events, partitions=3), prices.replay_events(cd, events)):
+        rows = folded.collect()
+        requests = [r for r in rows if r.kind == "request"]
+        assert {r.asin.rstrip(" "): [r.new_cents, r.used_cents] for r in rows if r.kind == "cd"} == state
+        assert {r.request_id: (r.status, r.new_cents, r.used_cents) for r in requests} == audit
+        assert len(requests) == len(audit)
+
+
+def test_requests_after_a_zero_price_or_a_delete_skip_the_ordered_replay(spark):
+    at = lambda hour: T0 + dt.timedelta(hours=hour)
+    cd = spark.createDataFrame([("A", "a", "l", "t", dec(500), dec(1000)), ("B", "b", "l", "t", None, None)], CD)
+    # Made-up requests: (id, ASIN, price, hour).
+    asks = [(1, "A", dec(800), 1), (2, "A", dec(0), 2), (3, "A", dec(700), 3), (4, "A", dec(0), 4),
+            (5, "B", dec(300), 1), (6, "B", dec(400), 6), (7, "C", dec(100), 1), (4, "A", dec(0), 4)]
+    feed = spark.createDataFrame([(i, a, q, at(h), at(h)) for i, a, q, h in asks], PRICE_FEED)
+    deletes = spark.createDataFrame(
+        [(20, "A", None, at(5)), (21, "A", None, at(6)), (22, None, None, at(1)), (23, "B", None, at(5))], DELETE_REQUESTS
+    )
+    events = prices.price_events(feed).unionByName(prices.delete_events(deletes))
+    ordered, settled = prices.split_settled(cd, events)
+    assert sorted(r.request_id for r in ordered.collect()) == [1, 2, 5, 20, 23]
+    assert {r.request_id: (r.status, r.new_cents, r.used_cents) for r in settled.collect()} == {
+        3: ("rejected", 0, 0),
+        4: ("unchanged", 0, 0),
+        6: ("not_found", None, None),
+        7: ("not_found", None, None),
+        21: ("not_found", None, None),
+        22: ("not_found", None, None),
+    }
+    outcome = lambda rows: sorted(map(str, rows.collect()))
+    assert outcome(prices.replay_events(cd, events)) == outcome(prices.fold_events(cd, events))
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf01):

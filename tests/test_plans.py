@@ -59,3 +59,18 @@ def test_price_fold_is_one_shuffle_by_cd_key(spark, sf01):
     text = plan_text(folded)
     assert text.count("Exchange hashpartitioning") == 1
     assert "MapInArrow" in text and "Join" not in text
+
+
+@pytest.mark.parametrize("job", [checks.check_required, checks.check_domains], ids=["required", "domains"])
+def test_column_checks_read_each_table_once(spark, sf01, job):
+    assert plan_text(job(spark, sf01)).count("FileScan parquet") == 3
+
+
+def test_late_requests_are_filtered_before_the_shuffle(spark, sf01):
+    text = plan_text(changes.late_price_requests(spark, sf01))
+    assert text.index("Exchange") < text.index("Filter") and "SortAggregate" not in text
+
+
+def test_page_copies_are_dropped_before_parsing(spark, sf01):
+    above_items = plan_text(pages.item_fields(spark, sf01)).split("Generate")[0]
+    assert "Exchange" not in above_items and "Sort" not in above_items

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.catalog import CatalogStore
 from jewelcase.operators.prices import daily_request_counts
+from jewelcase.plans.pages import load_pages
 from jewelcase.sources.tables import price_feed_path, read_price_feed, read_search_pages, search_pages_path
 from jewelcase.streaming import page_stream, price_stream
 
@@ -45,7 +46,34 @@ def test_page_stream_restart_loads_nothing_twice(spark, sf01, tmp_path):
     page_stream.load_batch(store, read_search_pages(spark, sf01), 0, str(tmp_path))
     page_stream.load_batch(store, read_search_pages(spark, sf01), 99, str(tmp_path))
     assert store.read().cd.count() == cds
-    assert spark.read.parquet(str(tmp_path / "audits")).count() == rows
+    assert page_stream.audit(store, str(tmp_path)).count() == rows
+
+
+def test_page_audit_survives_a_stop_right_after_publishing(spark, sf01, tmp_path):
+    pages = read_search_pages(spark, sf01)
+    whole = CatalogStore.from_export(spark, sf01, str(tmp_path / "whole"))
+    want = load_pages(whole, pages, str(tmp_path / "load"))
+    store = CatalogStore.from_export(spark, sf01, str(tmp_path / "catalog"))
+    page_stream.load_batch(store, pages, 0, str(tmp_path / "stream"))
+    # Another job replaces the cd table, then the batch comes again to a new process.
+    store.publish(store.read(), keep=("disc", "track"))
+    again = CatalogStore(spark, str(tmp_path / "catalog"))
+    page_stream.load_batch(again, pages, 0, str(tmp_path / "stream"))
+    got = page_stream.audit(again, str(tmp_path / "stream"))
+    assert Counter(map(str, got.collect())) == Counter(map(str, want.select(got.columns).collect()))
+
+
+def test_waiting_page_files_load_in_fetch_order(spark, sf01, tmp_path):
+    pages = read_search_pages(spark, sf01)
+    middle = pages.agg(F.percentile("page_id", 0.5)).first()[0]
+    path = str(tmp_path / "pages")
+    for part in (F.col("page_id") > middle, F.col("page_id") <= middle):
+        pages.where(part).coalesce(1).write.mode("append").parquet(path)
+    whole = CatalogStore.from_export(spark, sf01, str(tmp_path / "whole"))
+    load_pages(whole, pages, str(tmp_path / "load"))
+    store = CatalogStore.from_export(spark, sf01, str(tmp_path / "catalog"))
+    page_stream.ingest(store, page_stream.page_stream(spark, path), str(tmp_path / "stream"))
+    assert prices_of(store) == prices_of(whole)
 
 
 def mixed_feed(spark, sf01, path):
