@@ -119,6 +119,47 @@ def decide_items(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     return decided.withColumn("status", status).withColumn("reasons", reasons).drop("_wins", "_key")
 
 
+def item_outcomes(decided: DataFrame) -> DataFrame:
+    """Add ``outcomes``: the item's status and, if rejected, the catalog rules it breaks.
+
+    The rules have the names the checks of stored tables use; ``cd_key`` means that
+    another item or a stored CD has the ASIN. A missing number breaks no key rule.
+    """
+    discs, prices = F.col("discs"), [F.col("new_cents"), F.col("used_cents")]
+    numbers = F.transform(discs, lambda d: _strict_number(d["_Number"]))
+    in_disc = lambda d: F.transform(
+        d["Track"], lambda t: F.struct(_strict_number(t["_Number"]).alias("number"), track_title(t).alias("title"))
+    )
+    tracks = F.flatten(F.transform(discs, in_disc))
+    texts = [F.col(c) for c in ("artist", "title", "label")]
+    repeats = lambda values: F.size(F.array_distinct(values)) < F.size(values)
+    any_of = lambda conditions: F.greatest(*[F.coalesce(c, F.lit(False)) for c in conditions])
+    rules = {
+        "required": any_of(
+            [_missing(c) for c in (F.col("asin"), *texts)]
+            + [p.isNull() for p in prices]
+            + [F.exists(numbers, lambda n: n.isNull())]
+            + [F.exists(tracks, lambda t: t["number"].isNull() | _missing(t["title"]))]
+        ),
+        "domain": any_of(
+            [F.length(asin_key("asin")) > ASIN_LENGTH, F.exists(tracks, lambda t: F.length(t["title"]) > TEXT_LENGTH)]
+            + [F.length(c) > TEXT_LENGTH for c in texts]
+            + [p > MAX_PRICE_CENTS for p in prices]
+        ),
+        "price": any_of([p < 0 for p in prices]),
+        "disc_number": F.exists(numbers, lambda n: n <= 0),
+        "track_number": F.exists(tracks, lambda t: t["number"] <= 0),
+        "disc_key": repeats(F.array_compact(numbers)),
+        "track_key": F.exists(discs, lambda d: repeats(F.filter(in_disc(d), lambda t: t["number"].isNotNull()))),
+        "cd_key": F.array_contains("reasons", "duplicate_asin"),
+    }
+    broken = F.array_compact(F.array(*[_rule(condition, name) for name, condition in rules.items()]))
+    status = F.array("status")
+    return decided.withColumn(
+        "outcomes", F.when(F.col("status") == F.lit("rejected"), F.concat(status, broken)).otherwise(status)
+    )
+
+
 _OUTPUT_FIELDS = [
     ("page_id", "bigint"),
     ("file_path", "string"),

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import CatalogStore
 from jewelcase.operators import load, reports
 from jewelcase.operators.item_listing import item_listing
+from jewelcase.operators.prices import utc_day
 from jewelcase.session import new_work_dir, write_partitioned
 from jewelcase.sources import xml_pages
-from jewelcase.sources.tables import read_search_pages
+from jewelcase.sources.tables import read_legacy_cd, read_search_pages
 
 DEFAULT_RESTART_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -181,6 +182,25 @@ def load_reason_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reason_counts(audit)
 
 
+def daily_outcomes(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
+    """Items per UTC day of fetch time and outcome: a load status or a broken rule."""
+    outcomes = load.item_outcomes(load.decide_items(stored_cd, fields))
+    return (
+        outcomes.select(utc_day(F.col("fetched_at")).alias("day"), F.explode("outcomes").alias("outcome"))
+        .groupBy("day", "outcome")
+        .agg(F.count(F.lit(1)).alias("items"))
+    )
+
+
+def load_reason_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many items a load accepts, skips and rejects per day and rule, to see when pages got worse."""
+    fields = fields_of(spark, base_dir)
+    # Judging reads the items twice; they are parsed once.
+    path = f"{new_work_dir(spark, 'reason-trend')}/fields"
+    fields.write.parquet(path)
+    return daily_outcomes(read_legacy_cd(spark, base_dir), spark.read.schema(fields.schema).parquet(path))
+
+
 def loaded_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all pages, then produce the catalog listing over the result."""
     store, _ = _load_all(spark, base_dir)
