@@ -11,9 +11,10 @@ from jewelcase.catalog import CatalogStore
 from jewelcase.operators import load, reports
 from jewelcase.operators.item_listing import item_listing
 from jewelcase.operators.prices import utc_day
+from jewelcase.operators.staleness import stale_cds
 from jewelcase.session import new_work_dir, write_partitioned
 from jewelcase.sources import xml_pages
-from jewelcase.sources.tables import read_legacy_cd, read_search_pages
+from jewelcase.sources.tables import read_legacy_cd, read_legacy_track, read_search_pages
 
 DEFAULT_RESTART_CUT = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -192,13 +193,24 @@ def daily_outcomes(stored_cd: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def load_reason_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many items a load accepts, skips and rejects per day and rule, to see when pages got worse."""
+def _written_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item fields as a written table, for jobs that read them more than once."""
     fields = fields_of(spark, base_dir)
-    # Judging reads the items twice; they are parsed once.
-    path = f"{new_work_dir(spark, 'reason-trend')}/fields"
+    path = f"{new_work_dir(spark, 'items')}/fields"
     fields.write.parquet(path)
-    return daily_outcomes(read_legacy_cd(spark, base_dir), spark.read.schema(fields.schema).parquet(path))
+    return spark.read.schema(fields.schema).parquet(path)
+
+
+def load_reason_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many items a load accepts, skips and rejects per day and rule, to see when pages got worse."""
+    return daily_outcomes(read_legacy_cd(spark, base_dir), _written_fields(spark, base_dir))
+
+
+def stale_stored_cds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored CDs that the newest delivered item describes differently."""
+    return stale_cds(
+        read_legacy_cd(spark, base_dir), read_legacy_track(spark, base_dir), _written_fields(spark, base_dir)
+    )
 
 
 def loaded_catalog_listing(spark: SparkSession, base_dir: str) -> DataFrame:
