@@ -410,3 +410,33 @@ def test_loaded_rows_match_python_loader(spark, sf01, tmp_path):
     assert Counter(map(tuple, disc.collect())) == Counter(want_disc)
     track = spark.read.schema(schema.track.schema).parquet(f"{out}/kind=track")
     assert Counter(map(tuple, track.collect())) == Counter(want_track)
+
+
+def test_listing_after_a_load_has_stored_and_accepted_cds(spark, sf01):
+    from element_tree_reading import accepted_rows, decide
+
+    con = duckdb.connect()
+    pages = con.execute(
+        f"select distinct on (page_id) page_id, file_path, fetched_at, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    stored = con.execute(f"select rtrim(asin), title from '{sf01}/legacy_cd.parquet'").fetchall()
+    cds, discs, _ = accepted_rows(pages, decide(pages, [asin for asin, _ in stored]))
+    titles = dict(stored) | {asin: title for asin, _, _, title, _, _ in cds}
+    with_discs = {a for (a,) in con.execute(f"select distinct rtrim(cd_asin) from '{sf01}/legacy_disc.parquet'").fetchall()}
+    with_discs |= {asin for asin, _ in discs}
+    listed = jobs.loaded_catalog_listing(spark, sf01).collect()
+    assert Counter((r.asin.rstrip(" "), r.cdtitle) for r in listed) == Counter((a, t) for a, t in titles.items() if a in with_discs)
+
+
+def test_restart_job_gives_the_tables_of_one_load(spark, sf01):
+    restarted = Counter(map(tuple, jobs.load_catalog_restart(spark, sf01).collect()))
+    assert restarted == Counter(map(tuple, jobs.load_catalog(spark, sf01).collect()))
+
+
+def test_dry_run_lists_every_usable_item(spark, sf01):
+    rows = duckdb.connect().execute(
+        f"select distinct on (page_id) page_id, body from '{sf01}/search_pages.parquet'"
+    ).fetchall()
+    want = Counter(page_id for page_id, body in rows for i in read_page(body)[2] if i["usable"])
+    listed = jobs.item_listing_text(spark, sf01)
+    assert Counter(r.page_id for r in listed.collect()) == want
