@@ -154,8 +154,12 @@ def _predicted(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Itera
 
 def _recognised(batches: Iterable[pa.RecordBatch], model: LanguageModel, text_column: str) -> Iterator[pa.RecordBatch]:
     for part in W.text_slices(batches, text_column):
-        names, _ = model.predict(part.column(text_column))
-        yield part.filter(pa.array(names != UNKNOWN))
+        texts = part.column(text_column)
+        if model.languages:
+            kept = model.predict(texts)[0] != UNKNOWN
+        else:
+            kept = np.concatenate([_grams(texts.slice(i, BLOCK_TEXTS))[2] for i in range(0, len(texts), BLOCK_TEXTS)])
+        yield part.filter(pa.array(kept))
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -172,7 +176,11 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text is in some language."""
+    """The rows, with all their columns, whose text is in some language.
+
+    A model that knows no language can't tell which; then every text with a
+    letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(lambda batches: _recognised(batches, shared.value, text_column), docs.schema)
 
