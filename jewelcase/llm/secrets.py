@@ -35,6 +35,15 @@ class Rule:
     version: int = 1
 
 
+#: A private key up to its end line. If another block begins first or the text
+#: stops, as in a cut-off key, the header and base64 lines that follow.
+KEY_BLOCK = (
+    r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN |END \1-----))[^-]*+)*+-----END \1-----"
+    r"|(?:(?:\s|\\[rn])+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    r"(?:(?:(?:\s|\\[rn])+[A-Za-z0-9+/]{32,}+=*+)++(?:(?:\r?\n|\\r|\\n)+[A-Za-z0-9+/]++=*+(?![^\s\\\"']))?)?)"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -44,7 +53,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
-    Rule("key_block", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("key_block", KEY_BLOCK, version=2),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 
