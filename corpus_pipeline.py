@@ -36,8 +36,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; the digest of the decoded text lets readers verify a shard."""
-    path = bpe.word_tokenizer_path()
-    return bpe.round_trip_digests(bpe.token_ids(docs, path), path)
+    return bpe.round_trip(docs, bpe.word_tokenizer_path())
 
 
 STAGES = [

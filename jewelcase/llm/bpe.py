@@ -18,7 +18,7 @@ import os
 import re
 import unicodedata
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -248,12 +248,13 @@ class Decoder:
             else:
                 self._bytes[number] = token.encode()
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> Iterator[str]:
         """Text as it becomes certain, part by part."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        ids, joint = list(ids), b""
+        joint = b""
         for start in range(0, len(ids), DECODED):
-            yield state.decode(joint + self._joint.join(map(self._bytes.__getitem__, ids[start : start + DECODED])))
+            part = np.asarray(ids[start : start + DECODED]).tolist()
+            yield state.decode(joint + self._joint.join(map(self._bytes.__getitem__, part)))
             joint = self._joint
         yield state.decode(b"", final=True)
 
@@ -265,16 +266,17 @@ def _encoded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(ids, pa.binary())], ["id", "ids"])
 
 
-def _digests(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _with_digests(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Encode texts, and decode the ids again in the same task."""
     decoder = Decoder(vocabulary)
-    for batch in batches:
+    for batch in _encoded(batches, vocabulary):
         counts, ids, texts = [], [], []
         for row in batch.column("ids"):
-            data = row.as_py()
+            data = row.as_buffer()
             text = hashlib.sha256()
-            for part in decoder.decode(np.frombuffer(data, "<u4").tolist()):
+            for part in decoder.decode(np.frombuffer(data, "<u4")):
                 text.update(part.encode())
-            counts.append(len(data) // 4)
+            counts.append(data.size // 4)
             ids.append(hashlib.sha256(data).hexdigest())
             texts.append(text.hexdigest())
         yield pa.RecordBatch.from_arrays(
@@ -292,21 +294,24 @@ def token_ids(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", t
     as they are; other columns are ignored. The tokenizer file is read once,
     where the job is started.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, ids binary"
-    return texts.mapInArrow(lambda batches: _encoded(batches, shared.value), schema).withColumnRenamed("id", id_column)
+    return _in_tasks(_encoded, "ids binary", docs, tokenizer_path, id_column, text_column)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The token ids of every text, decoded again to let readers verify them.
+
+    Like ``token_ids``, with ``n_tokens``, ``ids_sha256`` (digest of ``ids``)
+    and ``decoded_sha256`` (digest of the decoded text in UTF-8) before ``ids``.
+    """
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
+    return _in_tasks(_with_digests, columns, docs, tokenizer_path, id_column, text_column)
 
 
-def round_trip_digests(ids: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -> DataFrame:
-    """Decode the ids of every text; add their number and digests of ids and decoded text."""
-    shared = ids.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    schema = f"id {ids.schema[id_column].dataType.simpleString()}, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
-    return (
-        ids.select(F.col(id_column).alias("id"), "ids")
-        .mapInArrow(lambda batches: _digests(batches, shared.value), schema)
-        .withColumnRenamed("id", id_column)
-    )
+def _in_tasks(step, columns: str, docs: DataFrame, tokenizer_path: str, id_column: str, text_column: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, {columns}"
+    return texts.mapInArrow(lambda batches: step(batches, shared.value), schema).withColumnRenamed("id", id_column)
 
 
 def word_tokenizer_path() -> str:
@@ -316,5 +321,4 @@ def word_tokenizer_path() -> str:
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode and decode every document: number of tokens, digests of ids and decoded text."""
-    path = word_tokenizer_path()
-    return round_trip_digests(token_ids(spark.read.parquet(f"{base_dir}/documents.parquet"), path), path).drop("ids")
+    return round_trip(spark.read.parquet(f"{base_dir}/documents.parquet"), word_tokenizer_path()).drop("ids")

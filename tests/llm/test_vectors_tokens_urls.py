@@ -1,6 +1,7 @@
 """Exact vector search, byte-pair encoding and dated URL lists against plain versions."""
 
 import datetime as dt
+import hashlib
 import os
 import random
 
@@ -48,10 +49,14 @@ def test_encoding_and_decoding_match_the_tokenizers_library(spark, vocabulary):
     texts += ["".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 0x250), 32])) for _ in range(80)) for _ in range(60)]
     library = tokenizers.Tokenizer.from_file(bpe.word_tokenizer_path())
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id int, text string, ids int")
-    for row in bpe.token_ids(docs, bpe.word_tokenizer_path()).collect():
+    for row in bpe.round_trip(docs, bpe.word_tokenizer_path()).collect():
         ids = np.frombuffer(row.ids, "<u4").tolist()
         assert ids == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
-        assert "".join(bpe.Decoder(vocabulary).decode(ids)) == library.decode(ids, skip_special_tokens=False)
+        text = library.decode(ids, skip_special_tokens=False)
+        assert "".join(bpe.Decoder(vocabulary).decode(ids)) == text
+        assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(row.ids).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert bpe.token_ids(docs.limit(0), bpe.word_tokenizer_path()).count() == 0
 
 
 def test_decoder_joins_bytes_of_split_characters():
