@@ -14,7 +14,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.session import new_work_dir
@@ -54,7 +55,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
     Rule("key_block", KEY_BLOCK, version=2),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", version=2),
 )
 
 LEDGER = "content string, scanned array<string>, findings array<struct<rule:string,kind:string,begin:int,end:int>>"
@@ -178,25 +179,33 @@ def redact(
     as they are.
     """
     found = _findings(_texts(versions, path_column, text_column), ledger_path, rules)
-    text = F.col("row")[text_column]
-
-    def step(state: Column, f: Column) -> Column:
-        between = F.substr(text, state["at"] + 1, f["begin"] - state["at"])
-        return F.when(
-            f["begin"] >= state["at"],
-            F.struct(f["end"].alias("at"), F.concat(state["clean"], between, F.lit(mark)).alias("clean")),
-        ).otherwise(F.struct(F.greatest(state["at"], f["end"]).alias("at"), state["clean"].alias("clean")))
-
-    done = F.aggregate("findings", F.struct(F.lit(0).alias("at"), F.lit("").alias("clean")), step)
-    clean = F.when(F.col("findings").isNull(), text).otherwise(
-        F.concat(done["clean"], F.substr(text, done["at"] + 1, F.length(text)))
-    )
-    rows = versions.select(F.struct("*").alias("row"), F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256).alias("content"))
-    return rows.join(found, F.col("content") == F.col("scanned_content"), "left").select(
-        *[clean.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in versions.columns]
+    rows = versions.select("*", F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256).alias("_content"))
+    joined = rows.join(found.select(F.col("scanned_content").alias("_content"), F.col("findings").alias("_findings")), "_content", "left")
+    return joined.select(*versions.columns, "_findings").mapInArrow(
+        lambda batches: _redacted(batches, text_column, mark), versions.schema
     )
 
 
+def _redacted(batches: Iterable[pa.RecordBatch], text_column: str, mark: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        findings, columns = batch.column(batch.num_columns - 1), batch.columns[:-1]
+        names = batch.schema.names[:-1]
+        at = names.index(text_column)
+        hit = pc.greater(pc.fill_null(pc.list_value_length(findings), 0), 0)
+        clean = [_marked(x.as_py(), f.as_py(), mark) for x, f in zip(columns[at].filter(hit), findings.filter(hit))]
+        columns[at] = pc.replace_with_mask(columns[at], hit, pa.array(clean, columns[at].type))
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _marked(text: str, findings: list[dict], mark: str) -> str:
+    parts, at = [], 0
+    for f in findings:
+        if f["begin"] >= at:
+            parts += text[at : f["begin"]], mark
+        at = max(at, f["end"])
+    return "".join([*parts, text[at:]])
+
+
 def _listed(findings: F.Column) -> F.Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["begin"], f["end"])), ",")
 
