@@ -11,6 +11,8 @@ Reading rules:
 
 * every leaf is declared as an array, so the *first* element in document
   order can be taken (a scalar field would keep the last repeat);
+* CDATA sections become escaped text and comments are taken out first, so
+  that nothing in them is mistaken for markup;
 * ``Author`` is renamed to ``Artist`` before parsing, so the first of the
   two in document order is the artist;
 * text is kept untrimmed and entities are decoded by the parser;
@@ -84,6 +86,8 @@ _LAST_END_TAG = r"</(" + _NAME + r")\s*+>" + _MISC + r"$"
 _SELF_CLOSED_ROOT = r"^\x{FEFF}?" + _MISC + _DOCTYPE + r"<" + _NAME + r"[^>]*/>" + _MISC + r"$"
 _SECOND_ROOT = rf"</{ROOT_ELEMENT}\s*+>{_MISC}<{ROOT_ELEMENT}[\s/>]"
 _ESCAPED_LESS = "\ue001"
+#: What may hold characters that look like markup; whichever begins first counts.
+_SECTION = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 
 
 #: So many page ids, 16 MB of them, are broadcast at most.
@@ -106,10 +110,25 @@ def without_copies(pages: DataFrame) -> DataFrame:
     return pages.join(repeated, "page_id", "left_anti").unionByName(copies)
 
 
+def plain_markup(body: Column) -> Column:
+    """The same document without comments, and with escaped text for CDATA sections."""
+
+    def plain(section: Column) -> Column:
+        text = F.substr(section, F.lit(10), F.length(section) - 12)
+        for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(character), F.lit(entity))
+        return F.when(section.startswith("<![CDATA["), text).when(section.startswith("<?"), section).otherwise(F.lit(""))
+
+    between = F.split(body, _SECTION, -1)
+    sections = F.transform(F.regexp_extract_all(body, F.lit(_SECTION), F.lit(0)), plain)
+    whole = F.array_join(F.zip_with(between, sections, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(body.contains("<![CDATA[") | body.contains("<!--"), whole).otherwise(body)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse each page, copies once; add ``doc``, ``root`` and ``well_formed``."""
     pages = without_copies(pages)
-    renamed = F.regexp_replace("body", r"<(/?)Author(?=[\s/>])", "<$1Artist")
+    renamed = F.regexp_replace(plain_markup(F.col("body")), r"<(/?)Author(?=[\s/>])", "<$1Artist")
     renamed = F.regexp_replace(renamed, r"&(?:lt|#0*60|#x0*3[cC]);", _ESCAPED_LESS)
     renamed = F.regexp_replace(renamed, r"(<Track(?:\s[^>]*)?(?<!/)>)", "$1<TrackText>")
     renamed = F.regexp_replace(renamed, r"</Track\s*>", "</TrackText></Track>")
@@ -142,13 +161,17 @@ def document_items(doc: Column) -> Column:
     )
 
 
+def _as_written(text: Column) -> Column:
+    return F.translate(text, _ESCAPED_LESS, "<")
+
+
 def first_text(values: Column) -> Column:
-    return F.translate(F.try_element_at(values, F.lit(1)), _ESCAPED_LESS, "<")
+    return _as_written(F.try_element_at(values, F.lit(1)))
 
 
 def track_title(track: Column) -> Column:
     """The whole text of a track, without the tags inside it."""
-    return F.translate(F.regexp_replace(track["TrackText"], "<[^>]*>", ""), _ESCAPED_LESS, "<")
+    return _as_written(F.regexp_replace(track["TrackText"], "<[^>]*>", ""))
 
 
 def attribute_texts(item: Column, name: str) -> Column:
@@ -255,7 +278,7 @@ def unnest_discs(fields: DataFrame) -> DataFrame:
         "page_id",
         "position",
         (F.col("_d") + 1).cast("int").alias("disc_seq"),
-        F.col("disc._Number").alias("disc_number_raw"),
+        _as_written(F.col("disc._Number")).alias("disc_number_raw"),
         F.size("disc.Track").cast("int").alias("tracks"),
     )
 
@@ -269,7 +292,7 @@ def unnest_tracks(fields: DataFrame) -> DataFrame:
         "page_id",
         "position",
         (F.col("_d") + 1).cast("int").alias("disc_seq"),
-        F.col("disc._Number").alias("disc_number_raw"),
+        _as_written(F.col("disc._Number")).alias("disc_number_raw"),
         F.posexplode("disc.Track").alias("_t", "track"),
     ).select(
         "page_id",
@@ -277,6 +300,6 @@ def unnest_tracks(fields: DataFrame) -> DataFrame:
         "disc_seq",
         (F.col("_t") + 1).cast("int").alias("track_seq"),
         "disc_number_raw",
-        F.col("track._Number").alias("track_number_raw"),
+        _as_written(F.col("track._Number")).alias("track_number_raw"),
         track_title(F.col("track")).alias("title"),
     )

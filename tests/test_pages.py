@@ -440,3 +440,19 @@ def test_dry_run_lists_every_usable_item(spark, sf01):
     want = Counter(page_id for page_id, body in rows for i in read_page(body)[2] if i["usable"])
     listed = jobs.item_listing_text(spark, sf01)
     assert Counter(r.page_id for r in listed.collect()) == want
+
+
+def test_cdata_and_comments_are_not_mistaken_for_markup(spark):
+    attrs = (
+        "<!-- <Title>no</Title> <![CDATA[ --><Author><![CDATA[A&B]]></Author>"
+        "<Title><![CDATA[The <Author> & &lt; song]]></Title><Label>L<!-- x > y -->1</Label>"
+    )
+    tracks = (
+        '<Disc Number="&lt;1"><Track Number="a&amp;b">a<![CDATA[b<c>d]]>e</Track>'
+        '<Track Number="2"><![CDATA[</Track>]]]]><![CDATA[>]]></Track><Track Number="3">x<!-- <i> -->y</Track></Disc>'
+    )
+    fields = xml_pages.item_fields(xml_pages.scan_items(xml_pages.parse_pages(pages_df(spark, [page(item(attrs=attrs, tracks=tracks))]))))
+    row = fields.first()
+    assert (row.artist, row.title, row.label) == ("A&B", "The <Author> & &lt; song", "L1")
+    found = [(r.disc_number_raw, r.track_number_raw, r.title) for r in xml_pages.unnest_tracks(fields).orderBy("track_seq").collect()]
+    assert found == [("<1", "a&b", "ab<c>de"), ("<1", "2", "</Track>]]>"), ("<1", "3", "xy")]
