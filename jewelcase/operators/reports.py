@@ -263,3 +263,18 @@ def cd_detail_text(catalog: Catalog, asins: DataFrame | None = None) -> DataFram
             ).alias("text"),
         )
     )
+
+
+def cd_contents(catalog: Catalog) -> DataFrame:
+    """Every CD, also without discs, with the number of its disc rows and all its track rows in order."""
+    discs = catalog.disc.groupBy(asin_key("cd_asin").alias("_key")).agg(F.count("*").alias("discs"))
+    tracks = catalog.track.groupBy(asin_key("cd_asin").alias("_key")).agg(
+        F.sort_array(F.collect_list(F.struct("disc_number", "number", "title"))).alias("tracks")
+    )
+    none = F.array().cast(tracks.schema["tracks"].dataType)
+    return (
+        catalog.cd.withColumn("_key", asin_key("asin"))
+        .join(discs, "_key", "left")
+        .join(tracks, "_key", "left")
+        .select(*catalog.cd.columns, F.coalesce("discs", F.lit(0)).alias("discs"), F.coalesce("tracks", none).alias("tracks"))
+    )
