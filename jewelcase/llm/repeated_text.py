@@ -8,11 +8,11 @@ at the same one. So equal strings meet among posts with equal cores, the bytes
 that all 64 strings around a post share.
 
 1. Cores are counted; posts whose core occurs once are dropped.
-2. Posts with equal cores are compared by what surrounds the core, at most 63
+2. Posts with equal cores are told apart by what surrounds the core, at most 63
    bytes on each side. Equal surroundings, as inside copies, are one case.
-3. Groups of different surroundings get a suffix array. In it, equal strings are
-   neighbours. Groups too large for one task compare their strings one by one in
-   a shuffle instead.
+3. Cores with different surroundings get a suffix array of them. In it, equal
+   strings are neighbours. Groups too large for one task compare their strings one
+   by one in a shuffle instead.
 4. The repeated strings of each text are merged into spans and cut out.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.llm import words as W
@@ -42,7 +42,7 @@ _BASE = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _VALUE = W.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB))
 _ROWS = "row bigint, text binary"
-_POSTS = "core bigint, surroundings bigint, before binary, after binary, row bigint, place bigint"
+_CASE = "core bigint, surroundings bigint, last int, first int, before binary, after binary"
 
 
 class PostFinder:
@@ -55,7 +55,7 @@ class PostFinder:
         self._back = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(size, _INVERSE)]))
 
     def find(self, raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Posts of one text in ascending order, hashes of their cores, and of all that surrounds them."""
+        """Posts of one text in ascending order, hashes of their cores, and of these with what surrounds them."""
         strings = raw.size - self.length + 1
         last = -1
         for start in range(0, strings, BLOCK):
@@ -78,7 +78,7 @@ class PostFinder:
             at = post - from_byte
             hashes = lambda a, b: W.mix((total[b] - total[a]) * self._back[a])
             left, right = np.maximum(at - AROUND + 1, 0), np.minimum(at + self.length, part.size)
-            yield post, hashes(at, at + self.core), W.mix(hashes(left, right) + (right - left).astype(np.uint64))
+            yield post, hashes(at, at + self.core), W.mix(hashes(left, right) + ((at - left) << 32 | right - left).astype(np.uint64))
 
     @staticmethod
     def _hashes(part: np.ndarray) -> np.ndarray:
@@ -98,11 +98,13 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]
 def _cores(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     finder = PostFinder(length)
     for batch in batches:
-        cores = [core for _, raw in _texts([batch]) if raw.size >= length for _, core, _ in finder.find(raw)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*cores, np.empty(0, np.uint64)]).view(np.int64))], ["core"])
+        found = [x[1:] for _, raw in _texts([batch]) if raw.size >= length for x in finder.find(raw)]
+        columns = zip(*found) if found else ([np.empty(0, np.uint64)],) * 2
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in columns], ["core", "surroundings"])
 
 
-def _posts(batches: Iterable[pa.RecordBatch], length: int, repeated: KeyFilter) -> Iterator[pa.RecordBatch]:
+def _posts(batches: Iterable[pa.RecordBatch], length: int, repeated: KeyFilter, several: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """Posts with repeated cores, and where a core has several surroundings, also the bytes of these."""
     finder = PostFinder(length)
     for row, raw in _texts(batches):
         if raw.size < length:
@@ -110,20 +112,25 @@ def _posts(batches: Iterable[pa.RecordBatch], length: int, repeated: KeyFilter)
         data = raw.tobytes()
         for post, core, around in finder.find(raw):
             keep = repeated.has(core)
-            at = post[keep]
-            if at.size:
-                places = at.tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(core[keep].view(np.int64)),
-                        pa.array(around[keep].view(np.int64)),
-                        pa.array([data[max(0, p - AROUND + 1) : p] for p in places], pa.binary()),
-                        pa.array([data[p + finder.core : p + length] for p in places], pa.binary()),
-                        pa.array(np.full(at.size, row)),
-                        pa.array(at),
-                    ],
-                    ["core", "surroundings", "before", "after", "row", "place"],
-                )
+            at, core, around = post[keep], core[keep], around[keep]
+            if at.size == 0:
+                continue
+            compare = several.has(core).tolist()
+            places = at.tolist()
+            after = np.minimum(raw.size - at - finder.core, AROUND - 1)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(core.view(np.int64)),
+                    pa.array(around.view(np.int64)),
+                    pa.array((AROUND - 1 - after).astype(np.int32)),
+                    pa.array(np.minimum(at, AROUND - 1).astype(np.int32)),
+                    pa.array([data[max(0, p - AROUND + 1) : p] if c else None for p, c in zip(places, compare)], pa.binary()),
+                    pa.array([data[p + finder.core : p + length] if c else None for p, c in zip(places, compare)], pa.binary()),
+                    pa.array(np.full(at.size, row)),
+                    pa.array(at),
+                ],
+                ["core", "surroundings", "last", "first", "before", "after", "row", "place"],
+            )
 
 
 def repeated_strings(surroundings: list[tuple[bytes, bytes]]) -> list[int]:
@@ -194,21 +201,16 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), spans], ["id", "kept", "removed"])
 
 
-def _bit(n: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), n)
-
-
 def _in_large_groups(cases: DataFrame) -> DataFrame:
     """Compare cases string by string: one row for each string, so no group gathers anywhere."""
-    least = F.greatest(F.lit(0), AROUND - 1 - F.length("after"))
-    strings = cases.withColumn("n", F.explode(F.sequence(least, F.length("before")))).select(
+    strings = cases.withColumn("n", F.explode(F.sequence("last", "first"))).select(
         "core", "surroundings", "n",
         F.expr("substring(before, length(before) - n + 1, n)").alias("before"),
         F.expr(f"substring(after, 1, {AROUND - 1} - n)").alias("after"),
     )
     key = ["core", "n", "before", "after"]
     repeated = strings.groupBy(*key).count().where("count > 1").drop("count")
-    return strings.join(repeated, key).groupBy("core", "surroundings").agg(F.bit_or(_bit(F.col("n"))).alias("strings"))
+    return strings.join(repeated, key).groupBy("core", "surroundings").agg(F.expr("bit_or(shiftleft(1L, n))").alias("strings"))
 
 
 def without_repeats(
@@ -241,31 +243,44 @@ def without_repeats(
     texts = spark.read.schema(f"row bigint, id {id_type}, text binary").parquet(f"{work}/texts")
     rows = texts.select("row", "text")
 
-    cores = rows.mapInArrow(lambda batches: _cores(batches, length), "core bigint")
-    repeated = KeyFilter(filter_bits).with_keys(cores.groupBy("core").count().where("count > 1"), "core")
-    shared = spark.sparkContext.broadcast(repeated)
-    rows.mapInArrow(lambda batches: _posts(batches, length, shared.value), _POSTS).write.parquet(f"{work}/posts")
-    posts = spark.read.schema(_POSTS).parquet(f"{work}/posts")
+    cores = (
+        rows.mapInArrow(lambda batches: _cores(batches, length), "core bigint, surroundings bigint")
+        .groupBy("core")
+        .agg(F.count("*").alias("count"), F.min("surroundings").alias("low"), F.max("surroundings").alias("high"))
+        .where("count > 1")
+        .select("core", (F.col("low") != F.col("high")).alias("several"))
+    )
+    cores.write.parquet(f"{work}/cores")
+    cores = spark.read.schema("core bigint, several boolean").parquet(f"{work}/cores")
+    filters = [KeyFilter(filter_bits).with_keys(x, "core") for x in (cores, cores.where("several"))]
+    shared = spark.sparkContext.broadcast(filters)
+    columns = f"{_CASE}, row bigint, place bigint"
+    rows.mapInArrow(lambda batches: _posts(batches, length, *shared.value), columns).write.parquet(f"{work}/posts")
+    posts = spark.read.schema(columns).parquet(f"{work}/posts")
 
     key = ["core", "surroundings"]
-    posts.groupBy(*key, "before", "after").count().write.parquet(f"{work}/cases")
-    cases = spark.read.schema("core bigint, surroundings bigint, before binary, after binary, count bigint").parquet(f"{work}/cases")
-    sizes = cases.groupBy("core").agg(F.count("*").alias("size")).where("size > 1")
-    cases_of_many = cases.drop("count").join(sizes, "core")
+    posts.groupBy(*key, "last", "first", "before", "after").count().write.parquet(f"{work}/cases")
+    cases = spark.read.schema(f"{_CASE}, count bigint").parquet(f"{work}/cases")
+    # The bytes of few posts more than necessary are there, as a filter lets some others pass.
+    compared = cases.where(F.col("before").isNotNull()).drop("count")
+    compared = compared.join(compared.groupBy("core").agg(F.count("*").alias("size")).where("size > 1"), "core")
     small = (
-        cases_of_many.where(F.col("size") <= group)
+        compared.where(F.col("size") <= group)
         .groupBy("core")
         .agg(F.collect_list(F.struct("surroundings", "before", "after")).alias("cases"))
         .mapInArrow(_compared, "core bigint, surroundings bigint, strings bigint")
+        .where("strings != 0")
     )
-    large = _in_large_groups(cases_of_many.where(F.col("size") > group).drop("size"))
+    large = _in_large_groups(compared.where(F.col("size") > group))
+    bits = small.union(large).select(*key, F.bin("strings").alias("bits"))
     # Of surroundings that occur twice, every string does.
-    least = F.greatest(F.lit(0), AROUND - 1 - F.length("after"))
-    every = F.aggregate(F.sequence(least, F.length("before")), F.lit(0).cast("bigint"), lambda x, n: x.bitwiseOR(_bit(n)))
-    same = cases.where("count > 1").select(*key, every.alias("strings"))
-    found = small.union(large).union(same).groupBy(*key).agg(F.bin(F.bit_or("strings")).alias("bits")).where("bits != '0'")
+    found = (
+        bits.select(*key, (F.length("bits") - 1).alias("first"), (F.instr(F.reverse("bits"), "1") - 1).alias("last"))
+        .union(cases.where("count > 1").select(*key, "first", "last"))
+        .groupBy(*key)
+        .agg(F.max("first").alias("first"), F.min("last").alias("last"))
+    )
     # All strings around a post overlap, so the first and the last one make its span.
-    found = found.select(*key, (F.length("bits") - 1).alias("first"), (F.instr(F.reverse("bits"), "1") - 1).alias("last"))
     span = F.struct((F.col("place") - F.col("first")).alias("start"), (F.col("place") - F.col("last") + length).alias("end"))
     spans = posts.select(*key, "row", "place").join(found, key).groupBy("row").agg(F.collect_list(span).alias("spans"))
     schema = f"id {id_type}, kept binary, removed array<struct<start:bigint,end:bigint>>"
