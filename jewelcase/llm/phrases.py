@@ -35,6 +35,8 @@ BEST = 2000
 SAMPLED = 16
 LEAST_IN_SAMPLE = 3
 SLICE_BYTES = 4 << 20
+#: A task adds up the counts of so many phrases before it passes them on.
+HELD_PHRASES = 1 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _INSIDE = np.array([b not in b" \t" + _BREAKS for b in range(256)])
@@ -139,6 +141,24 @@ def _text_counts(batches: Iterable[pa.RecordBatch], longest: int, frequent: KeyF
         )
 
 
+def _added_up(counts: Iterable[pa.RecordBatch], held: int = HELD_PHRASES) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases in one task, holding about so many of them."""
+    parts: list[pa.Table] = []
+    for batch in counts:
+        parts.append(pa.Table.from_batches([batch]))
+        if sum(x.num_rows for x in parts) > held:
+            parts = [_sums(parts)]
+            if parts[0].num_rows > held // 2:
+                yield from parts.pop().to_batches()
+    if parts:
+        yield from _sums(parts).to_batches()
+
+
+def _sums(parts: list[pa.Table]) -> pa.Table:
+    total = pa.concat_tables(parts).group_by(["lang", "phrase"]).aggregate([("count", "sum")])
+    return total.select(["lang", "phrase", "count_sum"]).rename_columns(["lang", "phrase", "count"])
+
+
 def _frequent_keys(texts: DataFrame, path: str, least: int, longest: int, allowed=None, counted=None) -> DataFrame:
     """Keys of the phrases counted at least so often, as a written table."""
     spark = texts.sparkSession
@@ -172,7 +192,7 @@ def frequent_phrases(
     if not np.array_equal(larger.slots, proposed.slots):
         found.append(_frequent_keys(texts, f"{work}/expanded", least, longest, larger, proposed))
     shared = spark.sparkContext.broadcast(KeyFilter(filter_bits).with_keys(reduce(DataFrame.union, found), "key"))
-    counts = texts.mapInArrow(lambda batches: _text_counts(batches, longest, shared.value), "lang string, phrase string, count bigint")
+    counts = texts.mapInArrow(lambda batches: _added_up(_text_counts(batches, longest, shared.value)), "lang string, phrase string, count bigint")
     path = f"{work}/phrases"
     counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | (F.col("phrase") == "")).write.parquet(path)
     return spark.read.schema("lang string, phrase string, count bigint").parquet(path)
