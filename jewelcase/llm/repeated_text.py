@@ -11,8 +11,9 @@ that all 64 strings around a post share.
 2. Posts with equal cores are told apart by what surrounds the core, at most 63
    bytes on each side. Equal surroundings, as inside copies, are one case.
 3. Cores with different surroundings get a suffix array of them. In it, equal
-   strings are neighbours. Groups too large for one task compare their strings one
-   by one in a shuffle instead.
+   strings are neighbours. Groups too large for one task are parted by the nearest
+   32 bytes before and after the core, as every string holds one or the other. What
+   is too large even then compares its strings one by one in a shuffle.
 4. The repeated strings of each text are merged into spans and cut out.
 """
 
@@ -201,8 +202,39 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(kept, pa.binary()), spans], ["id", "kept", "removed"])
 
 
-def _in_large_groups(cases: DataFrame) -> DataFrame:
-    """Compare cases string by string: one row for each string, so no group gathers anywhere."""
+def _by_suffix_arrays(cases: DataFrame, key: list[str], group: int) -> tuple[DataFrame, DataFrame]:
+    """Repeated strings in groups that fit in a task, and the cases of all larger groups."""
+    sized = cases.join(cases.groupBy(*key).agg(F.count("*").alias("size")).where("size > 1"), key)
+    found = (
+        sized.where(F.col("size") <= group)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("surroundings", "before", "after")).alias("cases"))
+        .select("core", "cases")
+        .mapInArrow(_compared, "core bigint, surroundings bigint, strings bigint")
+        .where("strings != 0")
+    )
+    return found, sized.where(F.col("size") > group).drop("size")
+
+
+def _halves(cases: DataFrame) -> DataFrame:
+    """Each case twice: for strings with half of their surroundings or more before the core, and for the others."""
+    half = AROUND // 2
+    long_before = F.when(
+        F.col("first") >= half,
+        F.struct(F.lit(True).alias("ahead"), F.expr(f"substring(before, length(before) - {half - 1}, {half})").alias("bytes"),
+                 F.greatest("last", F.lit(half)).alias("last"), F.col("first").alias("first")),
+    )
+    long_after = F.when(
+        F.col("last") < half,
+        F.struct(F.lit(False).alias("ahead"), F.expr(f"substring(after, 1, {half})").alias("bytes"),
+                 F.col("last").alias("last"), F.least("first", F.lit(half - 1)).alias("first")),
+    )
+    both = F.array_compact(F.array(long_before, long_after))
+    return cases.withColumn("half", F.explode(both)).select("core", "surroundings", "before", "after", "half.*")
+
+
+def _string_by_string(cases: DataFrame) -> DataFrame:
+    """Compare cases with one row for each string, so no group gathers anywhere."""
     strings = cases.withColumn("n", F.explode(F.sequence("last", "first"))).select(
         "core", "surroundings", "n",
         F.expr("substring(before, length(before) - n + 1, n)").alias("before"),
@@ -263,26 +295,23 @@ def without_repeats(
     cases = spark.read.schema(f"{_CASE}, count bigint").parquet(f"{work}/cases")
     # The bytes of few posts more than necessary are there, as a filter lets some others pass.
     compared = cases.where(F.col("before").isNotNull()).drop("count")
-    compared = compared.join(compared.groupBy("core").agg(F.count("*").alias("size")).where("size > 1"), "core")
-    small = (
-        compared.where(F.col("size") <= group)
-        .groupBy("core")
-        .agg(F.collect_list(F.struct("surroundings", "before", "after")).alias("cases"))
-        .mapInArrow(_compared, "core bigint, surroundings bigint, strings bigint")
-        .where("strings != 0")
-    )
-    large = _in_large_groups(compared.where(F.col("size") > group))
-    bits = small.union(large).select(*key, F.bin("strings").alias("bits"))
+    found, large = _by_suffix_arrays(compared, ["core"], group)
+    more, large = _by_suffix_arrays(_halves(large), ["core", "ahead", "bytes"], group)
+    strings = found.union(more).union(_string_by_string(large))
+    bits = strings.select(*key, F.bin("strings").alias("bits"))
     # Of surroundings that occur twice, every string does.
-    found = (
+    spans = (
         bits.select(*key, (F.length("bits") - 1).alias("first"), (F.instr(F.reverse("bits"), "1") - 1).alias("last"))
         .union(cases.where("count > 1").select(*key, "first", "last"))
         .groupBy(*key)
         .agg(F.max("first").alias("first"), F.min("last").alias("last"))
     )
+    # Read from a table, the posts of a frequent case can be dealt to several tasks.
+    spans.write.parquet(f"{work}/spans")
+    spans = spark.read.schema(spans.schema).parquet(f"{work}/spans")
     # All strings around a post overlap, so the first and the last one make its span.
     span = F.struct((F.col("place") - F.col("first")).alias("start"), (F.col("place") - F.col("last") + length).alias("end"))
-    spans = posts.select(*key, "row", "place").join(found, key).groupBy("row").agg(F.collect_list(span).alias("spans"))
+    spans = posts.select(*key, "row", "place").join(spans, key).groupBy("row").agg(F.collect_list(span).alias("spans"))
     schema = f"id {id_type}, kept binary, removed array<struct<start:bigint,end:bigint>>"
     return (
         texts.join(spans, "row", "left")

@@ -115,7 +115,7 @@ def texts_with_repeats(rng):
     return texts + edited + periodic + [twice + make(5) + twice, None, "", "", texts[0], make(140_000) + passages[6]]
 
 
-@pytest.mark.parametrize("group", [1, 3, 1024])
+@pytest.mark.parametrize("group", [1, 4, 1024])
 def test_repeated_text_equals_a_comparison_of_all_strings(spark, group):
     texts = texts_with_repeats(random.Random(7))
     docs = table(spark, [(t, None) for t in texts]).repartition(5)
