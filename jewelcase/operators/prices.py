@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import divide_cents, from_cents, to_cents
 from jewelcase.schema import MAX_PRICE_CENTS
+from jewelcase.session import shared_root
 
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -258,8 +259,11 @@ def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHA
     order = F.struct("_at", "request_id", "_event")
     price, q = F.col("_event") == _PRICE, F.col("q_cents")
     p, u = F.col("_stored.p"), F.col("_stored.u")
-    total = events.agg(F.count(F.lit(1))).scalar()
-    busy = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > total * busy_share).select("_key")
+    # Small tables of keys are written where they are used more than once, so that the events aren't read again for them.
+    shared_root(events.sparkSession)
+    requests = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = requests.agg(F.sum("_n")).scalar()
+    busy = requests.where(F.col("_n") > total * busy_share).select("_key")
     new, used = to_cents("low_new_price"), to_cents("low_used_price")
     stored = (
         cd.withColumn("_key", asin_key("asin"))
@@ -270,7 +274,7 @@ def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHA
             F.every(F.coalesce(new == 0, F.lit(False))).alias("_zero_before"),
         )
     )
-    busy = busy.join(stored, "_key", "left").withColumn("_busy", F.lit(True))
+    busy = busy.join(stored, "_key", "left").withColumn("_busy", F.lit(True)).checkpoint()
     valid = price & q.between(0, MAX_PRICE_CENTS)
     turns = (
         keyed.join(F.broadcast(busy), "_key")
@@ -282,7 +286,8 @@ def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHA
             F.min(F.when(~price, order)).alias("_deleted"),
         )
     )
-    marked = keyed.join(F.broadcast(busy.join(turns, "_key", "left")), "_key", "left")
+    busy = busy.join(turns, "_key", "left").checkpoint()
+    marked = keyed.join(F.broadcast(busy), "_key", "left")
     no_cd = F.col("_busy") & (F.col("_stored").isNull() | (order > F.col("_deleted")))
     no_cd = F.col("_key").isNull() | F.coalesce(no_cd, F.lit(False))
     fixed = price & F.coalesce(F.col("_zero_before") | (order > F.col("_zero")), F.lit(False))
@@ -482,3 +487,39 @@ def top_repriced(cd: DataFrame, feed: DataFrame, k: int = 20) -> DataFrame:
         .select("requests", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
     )
     return kept.join(F.broadcast(ranks), "requests").select("asin", "artist", "title", "requests", "rank")
+
+
+def frozen_prices(cd: DataFrame, feed: DataFrame) -> DataFrame:
+    """CDs whose new price is 0 for good, and the price they should have by now.
+
+    A CD with a new price takes the first request for 0 whatever came before, and
+    no other price after it, so no replay is needed. ``request_id`` and
+    ``frozen_at`` name that request; both are null if the CD was stored with 0.
+    ``lost`` counts the later requests for a price that could have been stored,
+    ``wanted_price`` is what the last of them asked for.
+    """
+    order = F.struct("requested_at", "request_id")
+    keyed = feed.withColumn("_key", asin_key("asin"))
+    zero = keyed.where(F.col("new_price") == 0).groupBy("_key").agg(F.min(order).alias("_zero"))
+    stored_zero = F.coalesce(F.col("low_new_price") == 0, F.lit(False))
+    frozen = (
+        cd.select("asin", asin_key("asin").alias("_key"), stored_zero.alias("_stored"))
+        .join(zero, "_key", "left")
+        .where(F.col("_stored") | F.col("_zero").isNotNull())
+        .withColumn("_zero", F.when(~F.col("_stored"), F.col("_zero")))
+    )
+    wanted = keyed.where(valid_price(F.col("new_price")) & (F.col("new_price") > 0)).select("_key", order.alias("_order"), "new_price")
+    later = F.col("_zero").isNull() | (F.col("_order") > F.col("_zero"))
+    # Copies of a request are equal, so grouping by it first drops them and spreads a busy CD.
+    lost = (
+        wanted.join(frozen.select("_key", "_zero"), "_key").where(later)
+        .groupBy("_key", "_order").agg(F.min("new_price").alias("new_price"))
+        .groupBy("_key").agg(F.count("*").alias("lost"), F.max_by("new_price", "_order").alias("wanted_price"))
+    )
+    return frozen.join(lost, "_key", "left").select(
+        "asin",
+        F.col("_zero.request_id").alias("request_id"),
+        F.col("_zero.requested_at").alias("frozen_at"),
+        F.coalesce("lost", F.lit(0)).alias("lost"),
+        F.col("wanted_price").cast("decimal(6,2)").alias("wanted_price"),
+    )

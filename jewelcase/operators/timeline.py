@@ -32,8 +32,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from jewelcase.catalog import Catalog
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents, price_stats_columns, to_cents
-from jewelcase.operators import load, prices
-from jewelcase.operators.deletes import without_keys
+from jewelcase.operators import prices
+from jewelcase.operators.refresh import replace_cds
 
 CD, PERIOD, OUTCOME = "cd", "period", "outcome"
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -188,13 +188,7 @@ def resulting_catalog(stored: Catalog, replayed: DataFrame, fields: DataFrame) -
     gone = stored.cd.select(asin_key("asin").alias("_key")).join(kept, "_key", "left_anti")
     gone = gone.union(loaded.select(asin_key("asin").alias("_key"))).distinct()
     items = fields.join(loaded.select(F.col("id").alias("page_id"), "position"), ["page_id", "position"], "left_semi")
-    rows = load.load_outputs(items.withColumn("status", F.lit(ACCEPTED)))
-    new = lambda table: rows.where(F.col("kind") == table).select(*stored.table(table).columns)
-    return Catalog(
-        cds.drop("source", "id", "position"),
-        without_keys(stored.disc, "cd_asin", gone).unionByName(new("disc")),
-        without_keys(stored.track, "cd_asin", gone).unionByName(new("track")),
-    )
+    return replace_cds(stored, gone, items).replace(cd=cds.drop("source", "id", "position"))
 
 
 def outcomes(replayed: DataFrame, judged: DataFrame) -> DataFrame:

@@ -131,6 +131,28 @@ def top_repriced_cds(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.top_repriced(read_legacy_cd(spark, base_dir), read_price_feed(spark, base_dir), 20)
 
 
+def frozen_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CDs that can't be repriced any more because their new price became 0."""
+    return prices.frozen_prices(read_legacy_cd(spark, base_dir), read_price_feed(spark, base_dir))
+
+
+FROZEN_PRICES_SQL = """
+WITH feed AS (SELECT DISTINCT request_id, rtrim(asin, ' ') AS k, new_price, requested_at FROM price_feed),
+frozen AS (
+  SELECT c.asin, rtrim(c.asin, ' ') AS k, z.request_id, z.requested_at
+  FROM legacy_cd c LEFT JOIN (
+    SELECT * FROM feed WHERE new_price = 0 QUALIFY row_number() OVER (PARTITION BY k ORDER BY requested_at, request_id) = 1
+  ) z ON z.k = rtrim(c.asin, ' ') AND coalesce(c.low_new_price, 1) <> 0
+  WHERE c.low_new_price = 0 OR z.request_id IS NOT NULL
+)
+SELECT asin, f.request_id, f.requested_at AS frozen_at, count(w.request_id) AS lost,
+  CAST(arg_max(w.new_price, (w.requested_at, w.request_id)) AS DECIMAL(6,2)) AS wanted_price
+FROM frozen f LEFT JOIN feed w ON w.k = f.k AND w.new_price > 0 AND w.new_price <= 9999.99
+  AND (f.request_id IS NULL OR (w.requested_at, w.request_id) > (f.requested_at, f.request_id))
+GROUP BY ALL
+"""
+
+
 def _deleted(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFrame]:
     work = new_work_dir(spark, "delete")
     store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")

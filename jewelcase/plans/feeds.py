@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog, CatalogStore
-from jewelcase.operators import load, prices, reports, timeline
+from jewelcase.functions.keys import asin_key
+from jewelcase.operators import load, prices, refresh, reports, timeline
 from jewelcase.plans.pages import fields_of
 from jewelcase.session import new_work_dir, write_partitioned
 from jewelcase.sources.tables import read_delete_requests, read_legacy_cd, read_price_feed, read_search_pages
@@ -49,6 +50,23 @@ def catalog_from_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.cd_contents(store.read(refresh=False))
 
 
+def refresh_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every CD after the newest valid item of each ASIN replaced what was stored, with how it got there.
+
+    Publishes the three tables as one new version and writes the outcome of every item.
+    """
+    work = new_work_dir(spark, "refresh")
+    stored = Catalog.from_export(spark, base_dir)
+    items = refresh.judge_items(stored.cd, load.item_reasons(fields_of(spark, base_dir)))
+    items.write.parquet(f"{work}/items")
+    items = spark.read.schema(items.schema).parquet(f"{work}/items")
+    store = CatalogStore.from_export(spark, base_dir, f"{work}/catalog")
+    store.publish(refresh.refresh(stored, items))
+    taken = items.where(F.col("outcome").isin("added", "replaced")).select(asin_key("asin").alias("asin"), F.col("outcome").alias("status"))
+    contents = reports.cd_contents(store.read(refresh=False)).join(taken, "asin", "left")
+    return contents.select("asin", F.coalesce("status", F.lit("kept")).alias("status"), *contents.columns[1:-1])
+
+
 def cd_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every state each CD has had with its period of validity, written as a table."""
     replay = replay_feeds(spark, base_dir)

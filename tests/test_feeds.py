@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -49,25 +50,48 @@ def replayed(spark, base, events, before=None):
     return catalog
 
 
-def test_catalog_from_all_feeds_equals_a_plain_replay(spark, sf01, events):
-    discs, tracks = {}, {}
+@pytest.fixture(scope="module")
+def contents(spark, sf01):
+    """The number of discs and the tracks in order of a stored CD, or of an item."""
+    discs, tracks = Counter(), {}
     for r in read_legacy_disc(spark, sf01).collect():
-        discs.setdefault(r.cd_asin.rstrip(" "), []).append(r.number)
+        discs[r.cd_asin.rstrip(" ")] += 1
     for r in read_legacy_track(spark, sf01).collect():
         tracks.setdefault(r.cd_asin.rstrip(" "), []).append((r.disc_number, r.number, r.title))
-    want = {}
-    for key, (asin, artist, label, title, used, new, item) in replayed(spark, sf01, events).items():
-        if item is None:
-            n, listed = len(discs.get(key, [])), tracks.get(key, [])
-        else:
-            n = len(item.discs)
-            listed = [(int(d["_Number"]), int(t["_Number"]), re.sub("<[^>]*>", "", t.TrackText).replace("\ue001", "<")) for d in item.discs for t in d.Track]
+
+    def of(key, item):
+        listed = tracks.get(key, [])
+        if item is not None:
+            text = lambda t: re.sub("<[^>]*>", "", t.TrackText).replace("\ue001", "<")
+            listed = [(int(d["_Number"]), int(t["_Number"]), text(t)) for d in item.discs for t in d.Track]
         order = sorted(listed, key=lambda t: (t[0], t[1], t[2] is not None, t[2] or ""))
-        want[asin] = (artist, label, title, money(used), money(new), n, order)
+        return discs[key] if item is None else len(item.discs), order
+
+    return of
+
+
+def test_catalog_from_all_feeds_equals_a_plain_replay(spark, sf01, events, contents):
+    want = {
+        asin: (artist, label, title, money(used), money(new), *contents(key, item))
+        for key, (asin, artist, label, title, used, new, item) in replayed(spark, sf01, events).items()
+    }
     got = {r.asin: (*tuple(r)[1:7], [tuple(t) for t in r.tracks]) for r in jobs.catalog_from_all_feeds(spark, sf01).collect()}
-    plain = lambda cds: {k: v for k, v in cds.items() if not any("<" in (t[2] or "") or "" in (t[2] or "") for t in v[6])}
-    assert got.keys() == want.keys()
-    assert {k: got[k] for k in plain(want)} == plain(want)
+    assert got == want
+
+
+def test_refresh_takes_the_newest_valid_item_of_each_asin(spark, sf01, events, contents):
+    want = {key: ("kept", *cd) for key, cd in replayed(spark, sf01, []).items()}
+    for _, _, _, _, kind, r in events:
+        if kind == "item":
+            key = r.asin.rstrip(" ")
+            status = "added" if want.get(key, ["added"])[0] == "added" else "replaced"
+            want[key] = (status, key, r.artist, r.label, r.title, r.used_cents, r.new_cents, r)
+    want = {
+        asin: (status, artist, label, title, money(used), money(new), *contents(key, item))
+        for key, (status, asin, artist, label, title, used, new, item) in want.items()
+    }
+    got = {r.asin: (*tuple(r)[1:8], [tuple(t) for t in r.tracks]) for r in jobs.refresh_catalog(spark, sf01).collect()}
+    assert got == want and {x[0] for x in got.values()} == {"added", "replaced", "kept"}
 
 
 def test_history_and_monthly_statistics_equal_replays_up_to_each_time(spark, sf01, events):

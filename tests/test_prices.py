@@ -138,6 +138,7 @@ def test_preview_takes_each_request_alone(spark, sf01):
 @pytest.mark.parametrize(
     "name,job,sql",
     [
+        ("frozen", changes.frozen_prices, changes.FROZEN_PRICES_SQL),
         ("late", changes.late_price_requests, changes.LATE_PRICE_REQUESTS_SQL),
         ("preview", changes.price_request_preview, changes.PRICE_REQUEST_PREVIEW_SQL),
         ("top", changes.top_repriced_cds, changes.TOP_REPRICED_CDS_SQL),
