@@ -2,12 +2,14 @@
 
 import datetime as dt
 import hashlib
+import math
 import os
 import random
 
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from jewelcase.llm import bpe, url_filter, vector_search
 
@@ -32,7 +34,18 @@ def test_vectors_that_cannot_be_scored_are_null(spark):
     rows = [(0, [0.5, -0.001]), (1, [float("nan")]), (2, [float("inf")]), (3, [None, 1.0]), (4, None), (5, [1e30])]
     df = spark.createDataFrame(rows, "vec_id int, e array<float>")
     got = dict(df.select("vec_id", vector_search.quantised(df["e"]).alias("q")).collect())
-    assert got == {0: [128, -1], 1: None, 2: None, 3: None, 4: None, 5: None}
+    assert got == {0: [128, -1], 1: None, 2: None, 3: None, 4: None, 5: [float(np.float32(1e30)) * 256]}
+
+
+def test_very_large_components_are_scored_exactly(spark):
+    rows = [(0, [1e5, 1.0]), (1, [1e5, 2.0]), (2, [1e5, -2.0]), (3, [2.0**40, -(2.0**40)]), (4, [2.0**40, -(2.0**40) + 1]), (5, [1e30, 0.0]), (6, [])]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, e array<double>").select("vec_id", vector_search.quantised(F.col("e")).alias("vector"))
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    want = set()
+    for q in whole:
+        score = {i: max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(whole[q], v)))) for i, v in whole.items() if i != q}
+        want |= {(q, n, i, score[i]) for n, i in enumerate(sorted(score, key=lambda i: (-score[i], i)), 1)}
+    assert {tuple(r) for r in vector_search.top_k(vectors, vectors, k=6).collect()} == want
 
 
 @pytest.fixture(scope="module")
