@@ -3,14 +3,16 @@
 Four strict rules find e-mail addresses, IP addresses, card numbers and phone
 numbers; what they find is always reported. Two generous generators also
 propose every long run of digits and everything around an at sign. Boosted
-trees learn from the proposals that agree with a strict finding how format and
-context tell personal data, and a threshold calibrated on held-out proposals
-selects which of the others are reported too. Everything, the trees included,
-is evaluated with built-in Spark functions.
+trees learn how format and context tell personal data: from proposals that agree
+with a strict finding, and from strict findings rewritten in ways that the rules
+miss, such as a phone number without its plus sign. A threshold calibrated on
+all other proposals selects which of them are reported too. Everything, the
+trees included, is evaluated with built-in Spark functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -36,10 +38,51 @@ KINDS = ("email", "ip", "card", "phone")
 FEATURES = ("length", "digits", "letters", "gaps", "dots", "groups", "plus", "bracket", "at", "cue", "word_after")
 #: The trees are fitted on at most this many proposals.
 TRAINING_PROPOSALS = 20_000
-#: Share of held-out selected proposals that must agree with a strict finding.
+#: Share of rewritten findings among those selected, rewritten or without a strict finding, outside the training sample.
 PRECISION = 0.98
 
-_FOUND = "array<struct<begin:int,end:int,value:string,before:string>>"
+_FOUND = "struct<begin:int,end:int,value:string,before:string>"
+_PROPOSAL = f"struct<kind:string,begin:int,end:int,{','.join(f'{f}:double' for f in FEATURES)}>"
+_BLOCK = 64
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate an expression once and use it many times."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(
+    items: Column, weight: Callable[[Column], Column], combine: Callable[[Column, Column], Column],
+    result: Callable[[Column, Column], Column], result_type: str,
+) -> Column:
+    """One result for each item, from the combined weights of all items before it and the item.
+
+    Spark copies the state of an aggregation at each step, results gathered so
+    far included. So only blocks of items gather results; each block starts
+    from the combined weights of the blocks before it.
+    """
+    total = lambda values: F.aggregate(values, F.lit(0), combine)
+    none = F.array().cast(f"array<{result_type}>")
+
+    def results(block: Column, before: Column) -> Column:
+        return F.aggregate(
+            block,
+            F.struct(before.alias("before"), none.alias("found")),
+            lambda s, x: F.struct(
+                combine(s["before"], weight(x)).alias("before"), F.concat(s["found"], F.array(result(s["before"], x))).alias("found")
+            ),
+            lambda s: s["found"],
+        )
+
+    def cut(whole: Column) -> Column:
+        last = F.floor(F.greatest(F.size(whole) - 1, F.lit(0)) / _BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(whole, n * _BLOCK + 1, F.lit(_BLOCK)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: total(F.transform(block, weight)))
+        return _named(totals, lambda t: F.flatten(F.transform(blocks, lambda block, n: results(block, total(F.slice(t, F.lit(1), n))))))
+
+    return _named(items, lambda whole: _named(cut(whole), joined))
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -48,18 +91,16 @@ def located(text: Column, pattern: str) -> Column:
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))
     )
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["gap"])
-        end = begin + F.length(part["value"])
-        found = F.struct(
-            begin.alias("begin"), end.alias("end"), part["value"].alias("value"), F.substring(part["gap"], -24, 24).alias("before")
-        )
-        return F.when(part["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+    def found(at: Column, part: Column) -> Column:
+        begin = at + F.length(part["gap"])
+        return F.struct(
+            begin.alias("begin"), (begin + F.length(part["value"])).alias("end"), part["value"].alias("value"),
+            F.substring(part["gap"], -24, 24).alias("before"),
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
-    return F.aggregate(parts, start, step)["found"]
+    # What follows the last match has no value.
+    length = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))
+    return F.filter(_running(parts, length, lambda a, b: a + b, found, _FOUND), lambda x: x["value"].isNotNull())
 
 
 def _digits(value: Column) -> Column:
@@ -81,7 +122,7 @@ def passes_luhn(digits: Column) -> Column:
 def _strict(text: Column) -> dict[str, Column]:
     """Strict findings by kind."""
     card = lambda x: F.length(_digits(x["value"])).between(16, 19) & passes_luhn(_digits(x["value"]))
-    none = F.array().cast(_FOUND)
+    none = F.array().cast(f"array<{_FOUND}>")
     return {
         "email": F.when(F.contains(text, F.lit("@")), located(text, EMAIL)).otherwise(none),
         "ip": F.filter(located(text, IP), lambda x: x["value"].rlike(IP_VALUE)),
@@ -118,8 +159,28 @@ def _described(x: Column, kind: str) -> Column:
     )
 
 
-def _overlaps(x: Column, spans: Column) -> Column:
-    return F.exists(spans, lambda s: (s["begin"] < x["end"]) & (x["begin"] < s["end"]))
+def _rewritten(x: Column) -> Column:
+    """A strict number as a proposal that the strict rules would miss: no plus sign, other separators."""
+    value = F.translate(F.ltrim(x["value"], F.lit("+")), " -", "-/")
+    return _described(F.struct(x["begin"].alias("begin"), x["end"].alias("end"), value.alias("value"), x["before"].alias("before")), "number")
+
+
+def _compared(proposals: Column, strict: Column) -> Column:
+    """Proposals (``p``) with ``agrees``: whether one overlaps a strict span.
+
+    One pass over both, sorted: a proposal overlaps if, of the spans that begin
+    before its end, the one that reaches furthest ends after its begin.
+    """
+    event = lambda at, order, reach, p: F.struct(at.alias("at"), F.lit(order).alias("order"), reach.alias("reach"), p.alias("p"))
+    events = F.concat(
+        F.transform(proposals, lambda p: event(p["end"], 0, p["begin"], p)),
+        F.transform(strict, lambda s: event(s["begin"], 1, s["end"], F.lit(None).cast(_PROPOSAL))),
+    )
+
+    reach = lambda e: F.when(e["order"] == 1, e["reach"]).otherwise(0)
+    result = lambda furthest, e: F.struct(e["p"].alias("p"), (furthest > e["reach"]).alias("agrees"))
+    compared = _running(F.sort_array(events), reach, lambda a, b: F.greatest(a, b), result, f"struct<p:{_PROPOSAL},agrees:boolean>")
+    return F.filter(compared, lambda x: x["p"].isNotNull())
 
 
 def _tree(node, proposal: Column) -> Column:
@@ -140,19 +201,24 @@ def _margin(model: GBTClassificationModel, proposal: Column) -> Column:
 def _selector(proposals: DataFrame, precision: float, limit: int):
     """Fit trees and threshold; returns a condition on a proposal, or None without examples of both sorts.
 
-    ``proposals`` has a column ``p`` with features and a column ``agrees``.
+    ``proposals`` has a column ``p`` with features, and ``sort``: "strict" if it
+    overlaps a strict finding, "rewritten", or "other".
     """
-    chosen = proposals.withColumn("lot", F.xxhash64("p")).orderBy("lot").limit(limit)
-    rows = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(
-        chosen.select("p.*", "p", "lot", F.col("agrees").cast("double").alias("label"))
+    lots = proposals.withColumn("lot", F.xxhash64("p"))
+    chosen = lots.orderBy("lot").limit(limit)
+    last = chosen.agg(F.max("lot")).first()[0]
+    training = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(
+        chosen.where("pmod(lot, 4) != 0").select("p.*", (F.col("sort") != "other").cast("double").alias("label"))
     )
-    training, held_out = rows.where("pmod(lot, 4) != 0"), rows.where("pmod(lot, 4) = 0")
     if training.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(training)
     # Precision above each possible threshold, from counts in at most 101 steps of the probability.
     probability = lambda p: 1 / (1 + F.exp(-2 * _margin(model, p)))
-    counts = held_out.groupBy(F.floor(probability(F.col("p")) * 100).alias("step")).agg(F.count("*"), F.sum("label")).collect()
+    held_out = lots.where(((F.col("lot") > last) | (F.pmod("lot", F.lit(4)) == 0)) & (F.col("sort") != "strict"))
+    counts = held_out.groupBy(F.floor(probability(F.col("p")) * 100).alias("step")).agg(
+        F.count("*"), F.count_if(F.col("sort") == "rewritten")
+    ).collect()
     threshold, total, right = None, 0, 0
     for step, count, good in sorted(counts, reverse=True):
         total, right = total + count, right + good
@@ -193,15 +259,20 @@ def personal_data(
     plain = lambda kind: F.transform(
         F.col("strict")[kind], lambda x: F.struct(F.lit(kind).alias("kind"), x["begin"].alias("begin"), x["end"].alias("end"))
     )
-    found.select("id", F.concat(*map(plain, KINDS)).alias("strict"), "proposed").write.parquet(path)
+    rewritten = F.transform(F.concat("strict.card", "strict.phone"), _rewritten)
+    found.select("id", F.concat(*map(plain, KINDS)).alias("strict"), "proposed", rewritten.alias("rewritten")).select(
+        "id", "strict", _compared(F.col("proposed"), F.col("strict")).alias("proposed"), "rewritten"
+    ).write.parquet(path)
     found = spark.read.parquet(path)
-    selected = _selector(
-        found.select("strict", F.explode("proposed").alias("p")).select("p", _overlaps(F.col("p"), F.col("strict")).alias("agrees")),
-        precision,
-        training_proposals,
-    )
-    more = F.filter("proposed", lambda p: ~_overlaps(p, F.col("strict")) & selected(p)) if selected else F.filter("proposed", lambda p: F.lit(False))
-    more = F.transform(more, lambda p: F.struct(p["kind"].alias("kind"), p["begin"].alias("begin"), p["end"].alias("end")))
+    examples = found.select(F.explode("proposed").alias("x")).select("x.p", F.when(F.col("x.agrees"), "strict").otherwise("other").alias("sort"))
+    examples = examples.union(found.select(F.explode("rewritten").alias("p"), F.lit("rewritten").alias("sort")))
+    selected = _selector(examples, precision, training_proposals)
+    more = F.array().cast("array<struct<kind:string,begin:int,end:int>>")
+    if selected:
+        chosen = F.filter("proposed", lambda x: ~x["agrees"] & selected(x["p"]))
+        chosen = F.transform(chosen, lambda x: F.struct(x["p"]["kind"].alias("kind"), x["p"]["begin"].alias("begin"), x["p"]["end"].alias("end")))
+        of_kind = lambda kind: F.filter(chosen, lambda x: x["kind"] == kind)
+        more = F.concat(of_kind("number"), of_kind("address"))
     return found.select(F.col("id").alias(id_column), F.concat("strict", more).alias("spans"))
 
 
