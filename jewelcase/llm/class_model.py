@@ -21,6 +21,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,13 +169,12 @@ def _common_words(vocabulary: DataFrame) -> tuple[CommonWords, int]:
     return CommonWords(hashes, counts, W.HashTable(hashes), np.full(hashes.size, -1)), cut
 
 
-def _core_classes(texts: DataFrame, common: CommonWords) -> tuple[np.ndarray, np.ndarray]:
+def _core_classes(texts: DataFrame, table: Broadcast) -> tuple[np.ndarray, np.ndarray]:
     """Classes of the most frequent words, and how often one class follows another among them."""
-    shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def neighbours(column: pa.Array) -> np.ndarray:
         words, first = _tokens(column)
-        number, row = shared.value.table.find(words).astype(np.int64), W.rows_of(first)
+        number, row = table.value.find(words).astype(np.int64), W.rows_of(first)
         core = (number >= 0) & (number < CORE_WORDS)
         number, row = number[core], row[core]
         return (number[:-1] * CORE_WORDS + number[1:])[row[1:] == row[:-1]]
@@ -301,20 +301,25 @@ def train(texts: DataFrame, vocabulary: DataFrame, work: str) -> tuple[ClassMode
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1)
     ).first()
     common, cut = _common_words(vocabulary)
-    core, follow = _core_classes(texts, common)
+    # The table is by far the largest part, so it is sent once and the classes by themselves.
+    table = spark.sparkContext.broadcast(common.table)
+    core, follow = _core_classes(texts, table)
     member = common.member.copy()
     member[:CORE_WORDS] = core[: member.size]
     for sweep in range(SWEEPS):
-        shared = spark.sparkContext.broadcast(replace(common, member=member))
-        beside = texts.mapInArrow(lambda batches, shared=shared: _beside_common(batches, shared.value), _CELLS)
+        shared = spark.sparkContext.broadcast(replace(common, table=None, member=member))
+        beside = texts.mapInArrow(lambda batches, shared=shared: _beside_common(batches, replace(shared.value, table=table.value)), _CELLS)
         classed = _best_classes(beside, follow, f"{work}/common-{sweep}")
         found = classed.select("word", "class").toArrow()
         member = np.where(member < 0, 0, member)
         member[common.table.find(found.column("word").to_numpy().astype(np.int64).view(np.uint64))] = found.column("class").to_numpy()
         follow = _follow(classed)
+        shared.destroy()
     common = replace(common, member=member)
-    shared = spark.sparkContext.broadcast(common)
-    texts.mapInArrow(lambda batches: _beside_rare(batches, shared.value), _CELLS).write.parquet(f"{work}/beside")
+    shared = spark.sparkContext.broadcast(replace(common, table=None))
+    texts.mapInArrow(lambda batches: _beside_rare(batches, replace(shared.value, table=table.value)), _CELLS).write.parquet(f"{work}/beside")
+    shared.destroy()
+    table.destroy()
     beside = spark.read.schema(_CELLS).parquet(f"{work}/beside")
     follow = np.zeros((WIDTH, WIDTH))
     for cell, count in beside.where("word is null").groupBy("cell").agg(F.sum("count")).collect():
