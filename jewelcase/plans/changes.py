@@ -56,14 +56,12 @@ def read_audit(spark: SparkSession, fold_path: str) -> DataFrame:
     )
 
 
-def apply_price_feed(store: CatalogStore, feed: DataFrame, work_dir: str, order_column: str = "requested_at",
-                     batch: tuple[str, int] | None = None, cd: DataFrame | None = None) -> DataFrame:
-    """Replay ``feed`` on the store's current CDs, or on ``cd``; publish; return the audit."""
-    spark = store.spark
-    folded = prices.replay_events(store.read().cd if cd is None else cd, prices.price_events(feed, order_column))
+def apply_price_feed(store: CatalogStore, feed: DataFrame, work_dir: str) -> DataFrame:
+    """Replay ``feed`` on the store's current CDs; publish; return the audit."""
+    folded = prices.replay_events(store.read().cd, prices.price_events(feed))
     cd_path, fold_path = write_fold(folded, work_dir)
-    store.publish(keep=("disc", "track"), paths={"cd": cd_path}, batch=batch)
-    return read_audit(spark, fold_path)
+    store.publish(keep=("disc", "track"), paths={"cd": cd_path})
+    return read_audit(store.spark, fold_path)
 
 
 def _replay(spark: SparkSession, base_dir: str) -> tuple[CatalogStore, DataFrame]:

@@ -11,7 +11,7 @@ from jewelcase.sources.tables import read_legacy_cd
 DEFAULT_ARTIST = "Assorted Performers"
 
 # Exact mean in cents truncated toward zero, then back to DECIMAL(6,2).
-_STATS_COLUMNS = """
+STATS_COLUMNS = """
     CAST(CAST(sum(CAST(low_new_price * 100 AS BIGINT)) // nullif(count(low_new_price), 0) AS DECIMAL(20,0)) / 100
          AS DECIMAL(6,2)) AS avg_new,
     CAST(CAST(sum(CAST(low_used_price * 100 AS BIGINT)) // nullif(count(low_used_price), 0) AS DECIMAL(20,0)) / 100
@@ -20,7 +20,7 @@ _STATS_COLUMNS = """
     max(low_new_price) AS max_new, max(low_used_price) AS max_used
 """
 
-PRICE_STATS_SQL = f"SELECT {_STATS_COLUMNS} FROM legacy_cd"
+PRICE_STATS_SQL = f"SELECT {STATS_COLUMNS} FROM legacy_cd"
 
 
 def price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.price_stats(read_legacy_cd(spark, base_dir))
 
 
-ARTIST_PRICE_STATS_SQL = f"SELECT {_STATS_COLUMNS} FROM legacy_cd WHERE artist = '{DEFAULT_ARTIST}'"
+ARTIST_PRICE_STATS_SQL = f"SELECT {STATS_COLUMNS} FROM legacy_cd WHERE artist = '{DEFAULT_ARTIST}'"
 
 
 def artist_price_stats(spark: SparkSession, base_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
@@ -37,7 +37,7 @@ def artist_price_stats(spark: SparkSession, base_dir: str, artist: str = DEFAULT
 
 
 PRICE_STATS_BY_ARTIST_SQL = f"""
-SELECT artist, {_STATS_COLUMNS} FROM legacy_cd WHERE artist IS NOT NULL GROUP BY artist
+SELECT artist, {STATS_COLUMNS} FROM legacy_cd WHERE artist IS NOT NULL GROUP BY artist
 """
 
 

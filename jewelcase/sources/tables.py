@@ -58,5 +58,9 @@ def price_feed_path(base_dir: str) -> str:
     return stream_source_path(base_dir, "price_feed")
 
 
+def delete_requests_path(base_dir: str) -> str:
+    return stream_source_path(base_dir, "delete_requests")
+
+
 def search_pages_path(base_dir: str) -> str:
     return stream_source_path(base_dir, "search_pages")

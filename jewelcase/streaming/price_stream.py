@@ -1,29 +1,18 @@
 """The price feed as a stream.
 
 A batch takes all request files that are waiting, in whatever order they came.
-Every request is logged once, by its id, so copies in later batches are
-dropped without a state that grows in memory or forgets old ids.
-
-Requests apply per CD in arrival order (received_at, then request id). A batch
-is folded into the current CD table, except for CDs with a request older than
-one already applied: those are replayed from the log, on the CD as it was before
-the stream's first batch. Each batch publishes one catalog version that names
-the stream and the batch; a batch that runs again after a failure finds itself
-applied and is skipped.
+Requests apply per CD in arrival order (received_at, then request id), each
+once; see :mod:`jewelcase.streaming.event_stream` for late and repeated ones.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from jewelcase import schema as S
 from jewelcase.catalog import CatalogStore
-from jewelcase.functions.keys import asin_key
-from jewelcase.operators.prices import daily_request_counts, distinct_requests
+from jewelcase.operators.prices import daily_request_counts, price_events
+from jewelcase.streaming.event_stream import apply_events, run_available
 
 
 def request_stream(spark: SparkSession, feed_path: str, max_files: int | None = None) -> DataFrame:
@@ -32,48 +21,14 @@ def request_stream(spark: SparkSession, feed_path: str, max_files: int | None =
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(feed_path)
 
 
-def _logged(spark: SparkSession, log: str) -> DataFrame:
-    return spark.read.schema(T.StructType([*S.PRICE_FEED.fields, T.StructField("batch", T.LongType())])).parquet(log)
-
-
 def apply_batch(store: CatalogStore, batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """Fold one micro-batch into the store, unless that batch is already in it."""
-    from jewelcase.plans.changes import apply_price_feed
-
-    if store.has_applied(work_dir, batch_id) or batch.isEmpty():
-        return
-    spark = store.spark
-    log = f"{work_dir}/requests"
-    spark.createDataFrame([], S.PRICE_FEED).write.mode("append").parquet(f"{log}/batch=-1")
-    earlier = _logged(spark, log).where(F.col("batch") < batch_id).drop("batch")
-    fresh = distinct_requests(batch).join(earlier.select("request_id").distinct(), "request_id", "left_anti")
-    # A repeated run adds the same rows again; the fold counts each id once.
-    fresh.select(S.PRICE_FEED.names).write.mode("append").parquet(f"{log}/batch={batch_id}")
-    fresh = _logged(spark, log).where(F.col("batch") == batch_id).drop("batch")
-    run_dir = f"{work_dir}/batches/{batch_id:06d}-{uuid.uuid4().hex[:8]}"
-    order = F.struct("received_at", "request_id")
-    first = fresh.groupBy(asin_key("asin").alias("key")).agg(F.min(order).alias("first"))
-    last = earlier.groupBy(asin_key("asin").alias("key")).agg(F.max(order).alias("last"))
-    first.join(last, "key").where("first < last").select("key").write.parquet(f"{run_dir}/replayed")
-    replayed = spark.read.schema("key string").parquet(f"{run_dir}/replayed")
-    cd = store.read(refresh=False).cd
-    if not replayed.isEmpty():
-        again = lambda rows, how: rows.join(replayed, asin_key("asin") == F.col("key"), how)
-        before = store.before_stream(work_dir).cd.join(cd.select("asin"), "asin", "left_semi")
-        cd = again(cd, "left_anti").unionByName(again(before, "left_semi"))
-        fresh = fresh.unionByName(again(earlier, "left_semi"))
-    apply_price_feed(store, fresh, f"{run_dir}/fold", order_column="received_at", batch=(work_dir, batch_id), cd=cd)
+    """Fold one micro-batch of requests into the store, unless that batch is already in it."""
+    apply_events(store, price_events(batch, "received_at"), batch_id, work_dir)
 
 
 def apply_stream(store: CatalogStore, stream: DataFrame, work_dir: str) -> None:
     """Fold every available micro-batch into the store, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(store, batch, batch_id, work_dir))
-        .option("checkpointLocation", f"{work_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(stream, lambda batch, batch_id: apply_batch(store, batch, batch_id, work_dir), work_dir)
 
 
 def run_daily_counts(stream: DataFrame, work_dir: str) -> DataFrame:

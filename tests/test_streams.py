@@ -1,14 +1,27 @@
 """Restarting the stream jobs applies nothing twice."""
 
+import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from jewelcase.catalog import CatalogStore
-from jewelcase.operators.prices import daily_request_counts
+from jewelcase import schema as S
+from jewelcase.catalog import Catalog, CatalogStore
+from jewelcase.operators.prices import daily_request_counts, price_events
+from jewelcase.plans import streams
 from jewelcase.plans.pages import load_pages
-from jewelcase.sources.tables import price_feed_path, read_price_feed, read_search_pages, search_pages_path
-from jewelcase.streaming import page_stream, price_stream
+from jewelcase.sources.tables import (
+    price_feed_path,
+    read_delete_requests,
+    read_price_feed,
+    read_search_pages,
+    search_pages_path,
+    table_path,
+)
+from jewelcase.streaming import artist_stats, page_stream, price_stream
+from oracle import assert_matches_sql
 
 
 def prices_of(store):
@@ -112,3 +125,55 @@ def test_batch_is_known_after_another_job_published(spark, sf01, tmp_path):
     # Another stream counts its own batches.
     price_stream.apply_batch(store, feed.limit(5), 0, str(tmp_path / "b"))
     assert store.current(refresh=True)["seq"] == seq + 1
+
+
+def test_requests_in_order_are_not_replayed(spark, sf01, tmp_path, monkeypatch):
+    feed = read_price_feed(spark, sf01)
+    whole = CatalogStore.from_export(spark, sf01, str(tmp_path / "whole"))
+    price_stream.apply_batch(whole, feed, 0, str(tmp_path / "a"))
+    parts = CatalogStore.from_export(spark, sf01, str(tmp_path / "parts"))
+    # A CD is only taken back to the state before the stream when a request of it is late.
+    monkeypatch.setattr(parts, "before_stream", lambda stream: pytest.fail("replayed from the start"))
+    cuts = feed.agg(F.percentile(F.unix_micros("received_at"), F.array(F.lit(0.3), F.lit(0.6)))).first()[0]
+    at = F.unix_micros("received_at")
+    for number, part in enumerate([at <= cuts[0], (at > cuts[0]) & (at <= cuts[1]), at > cuts[1]]):
+        # Every tenth request of earlier batches comes again.
+        again = (at <= cuts[min(number, 1)]) & (F.col("request_id") % 10 == 0) if number else F.lit(False)
+        price_stream.apply_batch(parts, feed.where(part | again), number, str(tmp_path / "b"))
+    assert prices_of(parts) == prices_of(whole)
+
+
+def test_cd_stored_since_the_stream_began_survives_late_requests(spark, tmp_path):
+    requests = lambda *rows: spark.createDataFrame(
+        [(i, asin, Decimal(price), dt.datetime(2026, 1, day), dt.datetime(2026, 1, day)) for i, asin, price, day in rows],
+        S.PRICE_FEED,
+    )
+    cds = lambda *asins: spark.createDataFrame([(a, "A", "L", "T", Decimal(4), Decimal(8)) for a in asins], S.CD)
+    store = CatalogStore(spark, str(tmp_path / "catalog"))
+    store.publish(Catalog.empty(spark).replace(cd=cds("OLD")))
+    price_stream.apply_batch(store, requests((1, "OLD", 4, 5), (2, "NEW", 4, 5)), 0, str(tmp_path / "s"))
+    store.publish(store.read().replace(cd=store.read().cd.unionByName(cds("NEW"))))
+    price_stream.apply_batch(store, requests((3, "OLD", 2, 3), (4, "NEW", 2, 3)), 1, str(tmp_path / "s"))
+    got = {r.asin: (r.low_new_price, r.low_used_price) for r in store.read().cd.collect()}
+    assert got == {"OLD": (4, 2), "NEW": (2, 1)}
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_live_artist_stats_match_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(streams.live_artist_stats(spark, folder), folder, streams.LIVE_ARTIST_STATS_SQL)
+
+
+def test_live_artist_stats_of_mixed_files_and_after_a_restart(spark, sf01, tmp_path):
+    feeds = mixed_feed(spark, sf01, str(tmp_path / "prices")), str(tmp_path / "deletes")
+    read_delete_requests(spark, sf01).repartition(3).write.parquet(feeds[1])
+    work = str(tmp_path / "work")
+    for _ in range(2):
+        store = artist_stats.cd_store(spark, table_path(sf01, "legacy_cd"), f"{work}/catalog")
+        got = artist_stats.follow(store, artist_stats.request_events(spark, *feeds, max_files=2), work)
+        assert_matches_sql(got, sf01, streams.LIVE_ARTIST_STATS_SQL)
+        assert store.current(refresh=True)["seq"] == 3
+    # The same batch again, as after a failure before the stream's commit.
+    again = price_events(read_price_feed(spark, sf01))
+    artist_stats.apply_batch(store, again, 2, work)
+    assert_matches_sql(artist_stats.current_stats(store, work), sf01, streams.LIVE_ARTIST_STATS_SQL)
