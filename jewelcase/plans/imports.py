@@ -1,12 +1,14 @@
-"""Moving the exported catalog into tables that keep every rule."""
+"""Moving the exported catalog: into tables that keep every rule, or into documents for another installation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jewelcase.catalog import Catalog, CatalogStore
+from jewelcase.operators import xml_export
 from jewelcase.operators.catalog_import import judge_cds, mark_imported
 from jewelcase.session import new_work_dir, write_partitioned
+from jewelcase.sources.tables import table_path
 
 LEGACY_CATALOG_IMPORT_SQL = """
 WITH d AS (SELECT rtrim(cd_asin) AS k, *, count(*) OVER (PARTITION BY rtrim(cd_asin), number) AS n FROM legacy_disc),
@@ -61,3 +63,54 @@ def legacy_catalog_import(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import the exported catalog into a new store; every CD with its outcome."""
     work = new_work_dir(spark, "import")
     return import_catalog(CatalogStore(spark, f"{work}/catalog"), Catalog.from_export(spark, base_dir), f"{work}/import")
+
+
+def _escaped(column: str) -> str:
+    """SQL for a column's text as it stands in a document."""
+    return f"replace(replace(replace(replace({column}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), chr(13), '&#13;')"
+
+
+CATALOG_XML_EXPORT_SQL = f"""
+WITH ok AS (SELECT rtrim(asin) AS k FROM ({LEGACY_CATALOG_IMPORT_SQL}) WHERE accepted),
+t AS (
+    SELECT rtrim(cd_asin) AS k, disc_number,
+           string_agg('<Track Number="' || number || '">' || {_escaped("title")} || '</Track>', '' ORDER BY number, title) AS x,
+           bool_or(regexp_matches(title, '{xml_export.FORBIDDEN}')) AS forbidden
+    FROM legacy_track GROUP BY ALL
+),
+d AS (
+    SELECT rtrim(d.cd_asin) AS k, count(*) AS n, count(t.x) AS with_tracks, bool_or(t.forbidden) AS forbidden,
+           string_agg('<Disc Number="' || d.number || '">' || t.x || '</Disc>', '' ORDER BY d.number) AS x
+    FROM legacy_disc d LEFT JOIN t ON t.k = rtrim(d.cd_asin) AND t.disc_number = d.number GROUP BY ALL
+)
+SELECT asin, '<Item><ASIN>' || rtrim({_escaped("asin")}, ' ') || '</ASIN><ItemAttributes><Artist>' || {_escaped("artist")}
+    || '</Artist><Label>' || {_escaped("label")} || '</Label><NumberOfDiscs>' || d.n || '</NumberOfDiscs><Title>'
+    || {_escaped("title")} || '</Title></ItemAttributes><OfferSummary><LowestNewPrice><Amount>'
+    || CAST(low_new_price * 100 AS BIGINT) || '</Amount></LowestNewPrice><LowestUsedPrice><Amount>'
+    || CAST(low_used_price * 100 AS BIGINT) || '</Amount></LowestUsedPrice></OfferSummary><Tracks>' || d.x
+    || '</Tracks></Item>' AS item
+FROM legacy_cd c JOIN ok ON ok.k = rtrim(c.asin) JOIN d ON d.k = ok.k
+WHERE d.n = d.with_tracks AND NOT d.forbidden AND NOT regexp_matches(asin || artist || label || title, '{xml_export.FORBIDDEN}')
+"""
+
+
+def export_documents(catalog: Catalog, out_dir: str) -> DataFrame:
+    """Write a catalog as documents; return every exported CD with its element.
+
+    ``out_dir`` then holds the documents as the page table, so that a load can read
+    the folder as it is, and under ``cds`` every CD with its element or the reason
+    why it was left out.
+    """
+    spark = catalog.cd.sparkSession
+    judged = judge_cds(catalog)
+    judged.write.parquet(f"{out_dir}/judged")
+    items = xml_export.cd_items(catalog, spark.read.schema(judged.schema).parquet(f"{out_dir}/judged"))
+    items.write.parquet(f"{out_dir}/cds")
+    exported = spark.read.schema(items.schema).parquet(f"{out_dir}/cds").where("item is not null").select("asin", "item")
+    xml_export.documents(exported).write.parquet(table_path(out_dir, "search_pages"))
+    return exported
+
+
+def catalog_xml_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the exported catalog as documents that a load reads; every CD in them with its element."""
+    return export_documents(Catalog.from_export(spark, base_dir), new_work_dir(spark, "xml-export"))
