@@ -15,11 +15,15 @@ the whole shingle sets. Members of larger buckets that stay in different classes
 meet again in narrow buckets of two bands each, where mostly true partners are
 left. There they are compared with a few members picked by hash, anew in every
 bucket, which also links copies of copies that have grown apart from the
-original. Documents on one long template can fill those buckets too without being
-near-duplicates. Two of them that are closer than the template makes all of them
-share further text, so members also meet by every shingle that only few have.
-The number of comparisons thus grows with the number of documents, not
-with the square of a group. Classes are the connected components of the links.
+original.
+
+These two passes settle most documents of a large group in few comparisons. The
+pairs they leave out are found exactly. Shingles are put in one order, first those
+that a single class has, then the rare ones, last the frequent ones. Two similar
+documents have many shingles in common, so the first one they share has at least
+that many behind it in both. Only documents of different classes that meet at such
+a shingle are compared. Text that a template gives to very many documents lies too
+far back to bring them together. Classes are the connected components of all links.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jewelcase.llm import words as W
@@ -43,8 +47,6 @@ BANDS = 32
 ROWS = 6
 #: Narrow buckets combine each band with those so many places on.
 NARROW = (1, 2, 3)
-#: A shingle is a meeting place of its own if at most so many of the members still parted have it.
-FEW = 32
 #: Members of a narrow bucket that all others of it are compared with.
 PICKED = 4
 
@@ -132,10 +134,16 @@ def _single_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for part in W.text_slices([batch], "items"):
             sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in part.column("items")]
-            nth = pa.array(np.repeat(np.arange(len(sets)), [x.size for x in sets]))
+            sizes = np.array([x.size for x in sets])
+            nth = pa.array(np.repeat(np.arange(len(sets)), sizes))
             yield pa.RecordBatch.from_arrays(
-                [part.column("content").take(nth), part.column("component").take(nth), pa.array(np.concatenate(sets).astype(np.int64))],
-                ["content", "component", "bucket"],
+                [
+                    part.column("content").take(nth),
+                    part.column("component").take(nth),
+                    pa.array(np.repeat(sizes, sizes)),
+                    pa.array(np.concatenate(sets).astype(np.int64)),
+                ],
+                ["content", "component", "size", "shingle"],
             )
 
 
@@ -172,10 +180,9 @@ def duplicate_classes(
     Returns one row per input row: ``<id_column>``, ``class_id`` (the smallest
     id in its class) and ``class_rows`` (how many rows the class has). Two
     texts are linked when the weighted Jaccard similarity of their shingles is
-    ``threshold`` or more. With the default bands a pair that meets few others
-    is missed with a chance below 1 in 10,000. In large groups of copies of
-    copies, each further changed, a few texts in 1,000 can end up in a class
-    of their own. Texts that differ only in case, punctuation or white space
+    ``threshold`` or more. With the default bands a pair shares no bucket, and
+    can be missed, with a chance below 1 in 10,000; of the pairs that share one
+    none is missed, however large the bucket. Texts that differ only in case, punctuation or white space
     are copies. Texts without any word (null, empty, punctuation alone) are
     copies of each other. Rows with a null id get the class of
     their text like any other. Other columns are ignored. An empty table gives
@@ -223,19 +230,17 @@ def duplicate_classes(
     again = parted.join(unsettled, "bucket").select("content", "component").distinct()
     narrow = F.array(*[F.xxhash64(F.col("buckets")[i], F.col("buckets")[(i + j) % bands]) for j in NARROW for i in range(bands)])
     members = distinct.join(again, "content").select("content", "component", F.explode(narrow).alias("bucket"))
-    single = again.join(items, "content").select("content", "component", "items").mapInArrow(
-        _single_shingles, "content bigint, component bigint, bucket bigint"
-    )
-    few = (
-        single.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-        .where((F.col("low") != F.col("high")) & (F.col("size") <= FEW))
-        .select("bucket")
-    )
-    members = members.unionByName(single.join(few, "bucket"))
     more = _picked_pairs(members).distinct().join(pairs, ["a", "b"], "left_anti")
     more = _written(_verify(more, items, threshold), f"{work}/links-1")
-    classes = connected_components(links.union(more), f"{work}/components-1")
+    links = links.union(more)
+    classes = connected_components(links, f"{work}/components-1")
+    parted = again.select("content").join(classes, F.col("content") == F.col("node"), "left").select(
+        "content", F.coalesce("component", "content").alias("component")
+    )
+    rest = _written(_parted_pairs(parted.join(items, "content"), threshold, f"{work}/shingles"), f"{work}/pairs-2")
+    rest = _written(_verify(rest, items, threshold), f"{work}/links-2")
+    if not rest.isEmpty():
+        classes = connected_components(links.union(rest), f"{work}/components-2")
     labelled = sketches.select("id", "content").join(classes, sketches["content"] == classes["node"], "left").select(
         "id", F.coalesce("component", "content").alias("component")
     )
@@ -263,6 +268,40 @@ def _picked_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _parted_pairs(members: DataFrame, threshold: float, path: str) -> DataFrame:
+    """All pairs of different components that can be similar enough, as ``a`` < ``b``.
+
+    Sets of x and y shingles that are similar enough have t / (1 + t) * (x + y) or
+    more in common. In any one order of all shingles, the first that they share has
+    so many from it to the end in both sets. Shingles of one component come first in
+    the order used; they bring no pair together and needn't be ranked.
+    """
+    single = members.select("content", "component", "items").mapInArrow(
+        _single_shingles, "content bigint, component bigint, size bigint, shingle bigint"
+    )
+    crossing = (
+        single.groupBy("shingle")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+        .where("low != high")
+        .select("shingle", "n")
+    )
+    from_end = Window.partitionBy("content").orderBy(F.desc("n"), "shingle")
+    share = threshold / (1 + threshold)
+    ranked = single.join(crossing, "shingle").withColumn("left", F.row_number().over(from_end))
+    # A partner has at least ``threshold`` times as many shingles. The margin is for rounding.
+    ranked = _written(ranked.drop("n").where(F.col("left") + 0.001 >= threshold * F.col("size")), path)
+    smaller = ranked.where(F.col("left") + 0.001 >= 2 * share * F.col("size"))
+    one, other = smaller.alias("one"), ranked.alias("other")
+    common = share * (F.col("one.size") + F.col("other.size"))
+    meet = (
+        (F.col("one.shingle") == F.col("other.shingle"))
+        & (F.col("one.component") != F.col("other.component"))
+        & (F.col("one.size") <= F.col("other.size"))
+        & (F.least("one.left", "other.left") + 0.001 >= common)
+    )
+    return one.join(other, meet).select(*_ordered("one.content", "other.content")).distinct()
+
+
 def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
