@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import divide_cents, from_cents, to_cents
 from jewelcase.schema import MAX_PRICE_CENTS
-from jewelcase.session import shared_root
+from jewelcase.session import shared_root, tasks_for
 
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -510,9 +510,11 @@ def frozen_prices(cd: DataFrame, feed: DataFrame) -> DataFrame:
     )
     wanted = keyed.where(valid_price(F.col("new_price")) & (F.col("new_price") > 0)).select("_key", order.alias("_order"), "new_price")
     later = F.col("_zero").isNull() | (F.col("_order") > F.col("_zero"))
-    # Copies of a request are equal, so grouping by it first drops them and spreads a busy CD.
+    # Requests stream past a hash table of the frozen CDs, so those of a busy CD aren't sorted for the join.
+    # Copies of a request are equal, so grouping by it first drops them; dealing by it spreads a busy CD.
     lost = (
-        wanted.join(frozen.select("_key", "_zero"), "_key").where(later)
+        wanted.join(frozen.select("_key", "_zero").hint("shuffle_hash"), "_key").where(later)
+        .repartition(tasks_for(feed.sparkSession, feed.count()), "_key", "_order")
         .groupBy("_key", "_order").agg(F.min("new_price").alias("new_price"))
         .groupBy("_key").agg(F.count("*").alias("lost"), F.max_by("new_price", "_order").alias("wanted_price"))
     )

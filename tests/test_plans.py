@@ -1,5 +1,7 @@
 """Physical plans: no cartesian products, no row-at-a-time Python, pruned scans."""
 
+import re
+
 import pytest
 
 from jewelcase.plans import changes, checks, pages, reports, stats
@@ -61,6 +63,15 @@ def test_price_fold_is_one_shuffle_by_cd_key(spark, sf01):
     assert "MapInArrow" in text and "Join" not in text
 
 
+def test_requests_of_a_frozen_cd_are_spread_and_not_sorted_for_the_join(spark):
+    from jewelcase import schema as S
+    from jewelcase.operators import prices
+
+    text = plan_text(prices.frozen_prices(spark.createDataFrame([], S.CD), spark.createDataFrame([], S.PRICE_FEED)))
+    assert "ShuffledHashJoin" in text
+    assert re.search(r"hashpartitioning\(_key#\d+, _order#\d+, \d+\), REPARTITION_BY_NUM", text)
+
+
 @pytest.mark.parametrize("job", [checks.check_required, checks.check_domains], ids=["required", "domains"])
 def test_column_checks_read_each_table_once(spark, sf01, job):
     assert plan_text(job(spark, sf01)).count("FileScan parquet") == 3
