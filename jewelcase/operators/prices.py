@@ -246,7 +246,15 @@ def fold_events(
     return ordered.mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
 
 
-def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHARE) -> tuple[DataFrame, DataFrame]:
+def _events_per_cd(events: DataFrame) -> DataFrame:
+    """How many events each ASIN has, written so that the events aren't read again for it."""
+    shared_root(events.sparkSession)
+    return events.groupBy(asin_key("asin").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+
+
+def split_settled(
+    cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHARE, per_cd: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The events that must apply in order, and the outcome of all others.
 
     An event needs no order if its ASIN is null, or if its CD is busy and is not
@@ -254,14 +262,14 @@ def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHA
     finds no CD, or the price stays 0 and the used price stays as it is. The
     outcomes have the columns of :func:`fold_events`. Only the few busy CDs are
     looked at, so they are broadcast and the events are not shuffled for it.
+    ``per_cd`` is the number of events of each ASIN, if it is known.
     """
     keyed = events.withColumn("_key", asin_key("asin"))
     order = F.struct("_at", "request_id", "_event")
     price, q = F.col("_event") == _PRICE, F.col("q_cents")
     p, u = F.col("_stored.p"), F.col("_stored.u")
     # Small tables of keys are written where they are used more than once, so that the events aren't read again for them.
-    shared_root(events.sparkSession)
-    requests = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    requests = _events_per_cd(events) if per_cd is None else per_cd
     total = requests.agg(F.sum("_n")).scalar()
     busy = requests.where(F.col("_n") > total * busy_share).select("_key")
     new, used = to_cents("low_new_price"), to_cents("low_used_price")
@@ -311,8 +319,10 @@ def split_settled(cd: DataFrame, events: DataFrame, busy_share: float = BUSY_SHA
 
 def replay_events(cd: DataFrame, events: DataFrame, rounding: str = "truncate") -> DataFrame:
     """:func:`fold_events`, with the events that need no order judged apart from it."""
-    ordered, settled = split_settled(cd, events)
-    return fold_events(cd, ordered, rounding=rounding).unionByName(settled)
+    per_cd = _events_per_cd(events)
+    ordered, settled = split_settled(cd, events, per_cd=per_cd)
+    rows = cd.count() + (per_cd.agg(F.sum("_n")).first()[0] or 0)
+    return fold_events(cd, ordered, tasks_for(cd.sparkSession, rows), rounding).unionByName(settled)
 
 
 def price_events(feed: DataFrame, order_column: str = "requested_at") -> DataFrame:

@@ -5,7 +5,9 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from jewelcase import session
 from jewelcase.operators import prices
 from jewelcase.operators.prices import price_step
 from jewelcase.schema import CD, DELETE_REQUESTS, PRICE_FEED
@@ -94,6 +96,16 @@ def test_requests_after_a_zero_price_or_a_delete_skip_the_ordered_replay(spark):
     assert outcome(prices.replay_events(cd, events)) == outcome(prices.fold_events(cd, events))
 
 
+def test_more_requests_are_replayed_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    cd = spark.createDataFrame([(f"A{i}", "a", "l", "t", dec(500), dec(1000)) for i in range(300)], CD)
+    # Made-up requests, ten for each CD.
+    feed = spark.createDataFrame([(i, f"A{i % 300}", dec(700 + i), T0, T0) for i in range(3000)], PRICE_FEED)
+    replayed = prices.replay_events(cd, prices.price_events(feed)).where("kind = 'cd'")
+    rows = [r.n for r in replayed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(rows) == 300 and len(rows) > 20
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf01):
     from jewelcase.plans import reports, stats
 
