@@ -27,6 +27,7 @@ from jewelcase.catalog import CatalogStore
 from jewelcase.functions.keys import asin_key
 from jewelcase.operators.prices import replay_events
 from jewelcase.plans.changes import write_fold
+from jewelcase.session import tasks_for
 
 _EVENT = "_event string, _at timestamp, request_id bigint, asin string, q_cents bigint"
 _ORDER = "struct<_at: timestamp, request_id: bigint, _event: string>"
@@ -59,7 +60,9 @@ def apply_events(
     order = F.struct("_at", "request_id", "_event")
 
     events.sortWithinPartitions("_at").write.mode("append").parquet(f"{log}/batch={batch_id}")
-    batch = spark.read.schema(_EVENT).parquet(f"{log}/batch={batch_id}").distinct().withColumn("_key", asin_key("asin"))
+    batch = spark.read.schema(_EVENT).parquet(f"{log}/batch={batch_id}")
+    # Copies have equal ids, so they meet in one task.
+    batch = batch.repartition(tasks_for(spark, batch.count()), "request_id").distinct().withColumn("_key", asin_key("asin"))
     in_batch = batch.where("_key is not null").groupBy("_key").agg(F.max(order).alias("newest"))
     cd = store.read(refresh=False).cd
     if applied < 0:

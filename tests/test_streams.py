@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jewelcase import schema as S
+from jewelcase import session
 from jewelcase.catalog import Catalog, CatalogStore
 from jewelcase.operators.prices import daily_request_counts, price_events
 from jewelcase.plans import streams
@@ -20,7 +21,7 @@ from jewelcase.sources.tables import (
     search_pages_path,
     table_path,
 )
-from jewelcase.streaming import artist_stats, page_stream, price_stream
+from jewelcase.streaming import artist_stats, event_stream, page_stream, price_stream
 from oracle import assert_matches_sql
 
 
@@ -39,6 +40,25 @@ def test_replayed_price_batch_is_skipped(spark, sf01, tmp_path):
     assert store.current(refresh=True)["seq"] == 1
 
 
+def test_larger_batches_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    tasks, replay = [], event_stream.replay_events
+
+    def counted(cd, events):
+        tasks.append(events.select(F.spark_partition_id()).distinct().count())
+        return replay(cd, events)
+
+    monkeypatch.setattr(event_stream, "replay_events", counted)
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([("A", "a", "l", "t", Decimal(5), Decimal(9))], S.CD).write.parquet(str(tmp_path / "cd"))
+    # Made-up requests for one CD.
+    feed = spark.createDataFrame([(i, "A", Decimal(1 + i % 50), at, at) for i in range(3000)], S.PRICE_FEED)
+    store = artist_stats.cd_store(spark, str(tmp_path / "cd"), str(tmp_path / "catalog"))
+    price_stream.apply_batch(store, feed, 0, str(tmp_path / "work"))
+    assert tasks == [30]
+    assert [r.low_new_price for r in store.read().cd.collect()] == [Decimal(50)]
+
+
 def test_price_stream_restart_changes_nothing(spark, sf01, tmp_path):
     store = CatalogStore.from_export(spark, sf01, str(tmp_path / "catalog"))
     price_stream.apply_stream(store, price_stream.request_stream(spark, price_feed_path(sf01)), str(tmp_path))
