@@ -246,7 +246,7 @@ def fold_events(
     return ordered.mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
 
 
-def _events_per_cd(events: DataFrame) -> DataFrame:
+def events_per_cd(events: DataFrame) -> DataFrame:
     """How many events each ASIN has, written so that the events aren't read again for it."""
     shared_root(events.sparkSession)
     return events.groupBy(asin_key("asin").alias("_key")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
@@ -269,7 +269,7 @@ def split_settled(
     price, q = F.col("_event") == _PRICE, F.col("q_cents")
     p, u = F.col("_stored.p"), F.col("_stored.u")
     # Small tables of keys are written where they are used more than once, so that the events aren't read again for them.
-    requests = _events_per_cd(events) if per_cd is None else per_cd
+    requests = events_per_cd(events) if per_cd is None else per_cd
     total = requests.agg(F.sum("_n")).scalar()
     busy = requests.where(F.col("_n") > total * busy_share).select("_key")
     new, used = to_cents("low_new_price"), to_cents("low_used_price")
@@ -319,7 +319,7 @@ def split_settled(
 
 def replay_events(cd: DataFrame, events: DataFrame, rounding: str = "truncate") -> DataFrame:
     """:func:`fold_events`, with the events that need no order judged apart from it."""
-    per_cd = _events_per_cd(events)
+    per_cd = events_per_cd(events)
     ordered, settled = split_settled(cd, events, per_cd=per_cd)
     rows = cd.count() + (per_cd.agg(F.sum("_n")).first()[0] or 0)
     return fold_events(cd, ordered, tasks_for(cd.sparkSession, rows), rounding).unionByName(settled)

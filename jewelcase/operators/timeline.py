@@ -8,7 +8,10 @@ time they were fetched, by page id and position; requests at the time they were
 made, by request id; at equal times pages go first.
 
 The replay is one shuffle by ASIN. Every partition is sorted and streamed, so a
-task holds one batch and the state of one CD. It gives, in one pass,
+task holds one batch and the state of one CD. The events of a busy ASIN are cut into
+slices of time that are replayed side by side. What its CD is like when a slice begins
+is found first, from the few events of the slices before that can matter for it, see
+:func:`_lasting`. The replay gives, in one pass,
 
 * ``outcome`` rows: what became of every item and request;
 * ``cd`` rows: the CDs at the end, with the item each was loaded from, if any;
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,11 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from jewelcase import session
 from jewelcase.catalog import Catalog
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents, price_stats_columns, to_cents
 from jewelcase.operators import prices
 from jewelcase.operators.refresh import replace_cds
+from jewelcase.schema import MAX_PRICE_CENTS
 
 CD, PERIOD, OUTCOME = "cd", "period", "outcome"
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
@@ -47,6 +53,12 @@ _VALUES = dict(asin=_TEXT, artist=_TEXT, label=_TEXT, title=_TEXT, low_used_pric
 # `source` is the kind of event; `id` is a page's or a request's, `position` an item's.
 _SOURCE = dict(source=_TEXT, id=_LONG, position=_INT)
 _EVENT = _columns(at=_LONG, rank=_INT, **_SOURCE, **_VALUES)
+# A slice of an ASIN's events, and how many of its slices follow.
+_SLICE = dict(key=_TEXT, slice=_INT, left=_INT)
+_SLICED = _columns(**_SLICE, at=_LONG, rank=_INT, **_SOURCE, **_VALUES)
+_PACKED = _columns(**_SLICE, nth=_INT, events=T.BinaryType())
+#: Events that are packed into one value.
+PACKED_EVENTS = 20_000
 _RESULT = _columns(kind=_TEXT, status=_TEXT, **_SOURCE, valid_from=_LONG, valid_to=_LONG, **_VALUES)
 _RANK = {"stored": 0, "item": 1, "delete": 2, "price": 2}
 
@@ -81,10 +93,11 @@ class _Replay:
 
     def __init__(self):
         self.rows: list[tuple] = []
-        self.start(None)
+        self.start(None, None, 0)
 
-    def start(self, key: str | None) -> None:
-        self.key, self.at, self.last = key, None, None
+    def start(self, key: str | None, part: int | None, left: int) -> None:
+        self.key, self.slice, self.left = key, part, left
+        self.at, self.last = None, None
         # Values and source (kind, id, position) of each CD, by ASIN as stored.
         self.now: dict[str, tuple[list, tuple]] = {}
         self.lasting: dict[str, tuple[list, int | None]] = {}
@@ -102,20 +115,32 @@ class _Replay:
 
     def finish(self) -> None:
         self.settle()
+        if self.left:
+            return  # the next slice goes on from here
         for asin, (values, since) in self.lasting.items():
             self.rows.append((PERIOD, None, None, None, None, since, None, asin, *values))
         for asin, (values, source) in self.now.items():
             self.rows.append((CD, None, *source, None, None, asin, *values))
 
-    def apply(self, key, at, source, id_, position, asin, *values) -> None:
-        if key != self.key:
+    def carried(self) -> list[tuple]:
+        """The CDs at the end of a slice as stored CDs of the next one, from the time they got their values."""
+        self.settle()
+        following = self.key, self.slice + 1, self.left - 1
+        return [
+            (*following, since, _RANK["stored"], "stored", *self.now[asin][1][1:], asin, *values)
+            for asin, (values, since) in self.lasting.items()
+        ]
+
+    def apply(self, key, part, left, at, source, id_, position, asin, *values) -> None:
+        if key != self.key or part != self.slice:
             self.finish()
-            self.start(key)
+            self.start(key, part, left)
         if at != self.at:
             self.settle()
             self.at = at
         if source == "stored":
-            self.now[asin] = [*values], (source, None, None)
+            # One carried over from an earlier slice may have come from an item.
+            self.now[asin] = [*values], (source if id_ is None else "item", id_, position)
             return
         if (source, id_, position) == self.last:
             return
@@ -137,23 +162,111 @@ class _Replay:
         self.rows.append((OUTCOME, status, source, id_, position, None, None, asin, None, None, None, *after))
 
 
+_APPLIED = [name for name in _SLICED.names if name != "rank"]
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
+
+
+def _rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
+    return zip(*(batch.column(name).to_pylist() for name in names))
+
+
 def _replayed(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     replay = _Replay()
-    names = ["key", "at", "source", "id", "position", "asin", "artist", "label", "title", "low_used_price", "low_new_price"]
 
     def taken() -> pa.RecordBatch:
         rows, replay.rows = replay.rows, []
-        columns = zip(*rows) if rows else [[]] * len(schema)
-        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, schema)], schema=schema)
+        return _record_batch(rows, schema)
 
     for batch in batches:
-        for event in zip(*(batch.column(name).to_pylist() for name in names)):
+        for event in _rows(batch, _APPLIED):
             replay.apply(*event)
         yield taken()
     replay.finish()
     yield taken()
 
 
+def _lasting(events: Iterable[tuple]) -> list[tuple]:
+    """The events of a slice that can matter for the CD at its end.
+
+    A delete makes all before it irrelevant. Of the items after it, only the first can
+    load. A price that can't be stored changes nothing, nor does any price after 0.
+    """
+    kept, item, zero = [], False, False
+    for event in events:
+        source, price = event[_SLICED.names.index("source")], event[-1]
+        if source == "delete":
+            kept, item, zero = [event], False, False
+        elif source == "item":
+            if not item:
+                kept.append(event)
+                item, zero = True, False
+        elif source == "stored":
+            kept.append(event)
+        elif not zero and price is not None and 0 <= price <= MAX_PRICE_CENTS:
+            kept.append(event)
+            zero = price == 0
+    return kept
+
+
+def _pack(batches: Iterable[pa.RecordBatch], event: pa.Schema, packed: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The lasting events of each slice, many in one compressed value."""
+    events = (row for batch in batches for row in _rows(batch, _SLICED.names))
+    for part, rows in groupby(events, key=lambda row: row[:3]):
+        kept = _lasting(rows)
+        for nth, start in enumerate(range(0, max(1, len(kept)), PACKED_EVENTS)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, event, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(_record_batch(kept[start : start + PACKED_EVENTS], event))
+            yield _record_batch([(*part, nth, sink.getvalue().to_pybytes())], packed)
+
+
+def _carry(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The CDs with which each slice but the first begins, from packed slices in order."""
+    packed = (row for batch in batches for row in _rows(batch, _PACKED.names))
+    for key, parts in groupby(packed, key=lambda row: row[0]):
+        replay = _Replay()
+        replay.start(key, 0, 0)
+        for (part, left), values in groupby(parts, key=lambda row: row[1:3]):
+            for *_, events in values:
+                for batch in pa.ipc.open_stream(events):
+                    for _, _, _, *event in _rows(batch, _APPLIED):
+                        replay.apply(key, replay.slice, left, *event)
+                replay.rows.clear()
+            replay.slice, replay.left = part, left
+            yield _record_batch(replay.carried(), schema)
+
+
+def _sliced(events: DataFrame) -> tuple[DataFrame, int]:
+    """Events with their slice, and to how many tasks to deal them.
+
+    Slices end between two moments. An ASIN that isn't busy has one slice.
+    """
+    spark = events.sparkSession
+    per_cd = prices.events_per_cd(events)
+    total, most = per_cd.agg(F.sum("_n"), F.max(F.when(F.col("_key").isNotNull(), F.col("_n")))).first()
+    tasks = session.tasks_for(spark, total or 0)
+    parts = -(-(most or 0) // session.TASK_ROWS)
+    keyed = events.withColumn("key", asin_key("asin"))
+    if parts < 2:
+        return keyed.withColumns({"slice": F.lit(0), "left": F.lit(0)}).select(*_SLICED.names), tasks
+    busy = per_cd.where(F.col("_key").isNotNull() & (F.col("_n") > session.TASK_ROWS)).select(F.col("_key").alias("key"))
+    ends = (
+        keyed.join(F.broadcast(busy), "key")
+        .groupBy("key")
+        .agg(F.percentile_approx("at", [n / parts for n in range(1, parts)]).alias("ends"), F.max("at").alias("last"))
+        .select("key", F.array_distinct(F.filter("ends", lambda end: end < F.col("last"))).alias("ends"))
+        .checkpoint()
+    )
+    before = F.size(F.filter("ends", lambda end: end < F.col("at")))
+    cut = F.col("ends").isNotNull()
+    slices = {"slice": F.when(cut, before).otherwise(0), "left": F.when(cut, F.size("ends") - before).otherwise(0)}
+    return keyed.join(F.broadcast(ends), "key", "left").withColumns(slices).select(*_SLICED.names), tasks
+
+
 def replay(cd: DataFrame, valid_items: DataFrame, feed: DataFrame, requests: DataFrame) -> DataFrame:
     """Apply all events; see the module for the rows it gives.
 
@@ -161,12 +274,17 @@ def replay(cd: DataFrame, valid_items: DataFrame, feed: DataFrame, requests: Dat
     own, each once. Copies of a request are next to each other in the replay and
     count once. A request with a null ASIN finds no CD.
     """
-    events = all_events(cd, valid_items, feed, requests).withColumn("key", asin_key("asin"))
+    events, tasks = _sliced(all_events(cd, valid_items, feed, requests))
     # Requests without an ASIN all have the key null; their ids spread them.
     spread = F.when(F.col("key").isNull(), F.col("id"))
-    ordered = events.repartition("key", spread).sortWithinPartitions("key", F.asc_nulls_first("at"), "rank", "id", "position", "source")
-    schema = to_arrow_schema(_RESULT)
-    return ordered.mapInArrow(lambda batches: _replayed(batches, schema), _RESULT)
+    in_order = lambda rows: rows.repartition(tasks, "key", "slice", spread).sortWithinPartitions(
+        "key", "slice", F.asc_nulls_first("at"), "rank", "id", "position", "source"
+    )
+    event, packed, result = (to_arrow_schema(x) for x in (_SLICED, _PACKED, _RESULT))
+    slices = in_order(events.where(F.col("left") > 0)).mapInArrow(lambda batches: _pack(batches, event, packed), _PACKED)
+    slices = slices.repartition("key").sortWithinPartitions("key", "slice", "nth")
+    carried = slices.mapInArrow(lambda batches: _carry(batches, event), _SLICED)
+    return in_order(events.union(carried)).mapInArrow(lambda batches: _replayed(batches, result), _RESULT)
 
 
 def remaining_cds(replayed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """All feeds applied in time order, against a plain replay of every event, one after the other."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter
 from decimal import Decimal
@@ -8,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from jewelcase import session
 from jewelcase.operators import load, timeline
 from jewelcase.operators.prices import price_step
 from jewelcase.operators.stats import price_stats
@@ -147,3 +149,30 @@ def test_a_deleted_cd_returns_and_equal_moments_leave_no_period(spark):
     second = lambda t: None if t is None else t // 1_000_000 % 60
     periods = [(r.asin, second(r.valid_from), second(r.valid_to)) for r in rows.where("kind = 'period'").orderBy("valid_from").collect()]
     assert periods == [("A ", None, 3), ("A", 5, None)]
+
+
+def test_events_of_a_busy_cd_are_replayed_in_many_tasks(spark, monkeypatch):
+    # Made-up requests and items, nearly all of two CDs; some share a moment, come twice or ask for 0.
+    rng = random.Random(3)
+    at = lambda: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=rng.randrange(3000))
+    asin = lambda: rng.choice(["A", "A  ", "B", "B", "C", None])
+    cd = spark.createDataFrame(
+        [("A ", "x", "l", "t", Decimal(20), Decimal(40)), ("A", "y", "l", "t", None, Decimal(30)), ("C", "z", "l", "t", Decimal(9), None)],
+        "asin string, artist string, label string, title string, low_used_price decimal(6,2), low_new_price decimal(6,2)",
+    )
+    items = spark.createDataFrame(
+        [(at(), n, 1, rng.choice("ABC"), f"artist {n}", "l", "t", rng.randrange(9999), rng.randrange(1, 9999)) for n in range(60)],
+        "fetched_at timestamp, page_id bigint, position int, asin string, artist string, label string, title string, used_cents bigint, new_cents bigint",
+    )
+    asked = lambda n: Decimal(rng.choice([0, -1, 99999]) if n % 200 == 0 else rng.randrange(1000, 6000)) / 100
+    prices = [(n, asin(), asked(n), at()) for n in range(4000)]
+    feed = spark.createDataFrame(prices + prices[:300], "request_id bigint, asin string, new_price decimal(12,2), requested_at timestamp")
+    deletes = spark.createDataFrame([(n, asin(), at()) for n in range(25)], "request_id bigint, asin string, requested_at timestamp")
+    rows = lambda found: sorted(map(str, found.collect()))
+    whole = rows(timeline.replay(cd, items, feed, deletes))
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(timeline, "PACKED_EVENTS", 7)
+    sliced = timeline.replay(cd, items, feed, deletes)
+    assert rows(sliced) == whole
+    busy = sliced.where("kind = 'outcome' and trim(asin) = 'A'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(busy) > 8 and max(r["count"] for r in busy) < 500
