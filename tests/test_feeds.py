@@ -176,3 +176,8 @@ def test_events_of_a_busy_cd_are_replayed_in_many_tasks(spark, monkeypatch):
     assert rows(sliced) == whole
     busy = sliced.where("kind = 'outcome' and trim(asin) = 'A'").groupBy(F.spark_partition_id()).count().collect()
     assert len(busy) > 8 and max(r["count"] for r in busy) < 500
+
+
+def test_catalog_from_sliced_events_equals_a_plain_replay(spark, sf01, events, contents, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 2000)
+    test_catalog_from_all_feeds_equals_a_plain_replay(spark, sf01, events, contents)
