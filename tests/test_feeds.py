@@ -181,3 +181,8 @@ def test_events_of_a_busy_cd_are_replayed_in_many_tasks(spark, monkeypatch):
 def test_catalog_from_sliced_events_equals_a_plain_replay(spark, sf01, events, contents, monkeypatch):
     monkeypatch.setattr(session, "TASK_ROWS", 2000)
     test_catalog_from_all_feeds_equals_a_plain_replay(spark, sf01, events, contents)
+
+
+def test_history_of_sliced_events_equals_replays_up_to_each_time(spark, sf01, events, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 2000)
+    test_history_and_monthly_statistics_equal_replays_up_to_each_time(spark, sf01, events)
