@@ -25,19 +25,25 @@ next to each other and are applied once.
 A CD with a large share of all requests would make one task long. Once its new
 price is 0 nothing changes any more, so :func:`split_settled` judges its later
 requests by themselves, and only the earlier ones go through the ordered replay.
+If these are still many, they are cut into slices of time that are replayed side by
+side. What the CD is like when a slice begins is found first, by one task that goes
+through nothing but the requested prices, see :func:`_carried`.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
 from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import divide_cents, from_cents, to_cents
+from jewelcase.operators import slices
 from jewelcase.schema import MAX_PRICE_CENTS
 from jewelcase.session import shared_root, tasks_for
 
@@ -137,14 +143,17 @@ _FOLD_ARROW = pa.schema(
 
 
 def _fold_partition(batches: Iterator[pa.RecordBatch], half_up: bool = False) -> Iterator[pa.RecordBatch]:
-    """Apply sorted events to their CDs; emit audit rows and final CD rows."""
+    """Apply sorted events to their CDs; emit audit rows and final CD rows.
+
+    A slice that others follow (``left``) emits no CD rows, as the next one goes on from there.
+    """
     names = [f.name for f in _FOLD_OUT.fields]
-    key = object()
+    key, left = object(), 0
     states: list[list] = []
     last_event = None
 
     def flush(out):
-        for s in states:
+        for s in states if not left else []:
             out["kind"].append("cd")
             out["request_id"].append(None)
             out["asin"].append(s[0])
@@ -161,12 +170,13 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], half_up: bool = False) ->
         rows = zip(
             cols["_key"], cols["_kind"], cols["_event"], cols["request_id"], cols["asin"],
             cols["artist"], cols["label"], cols["title"], cols["used_cents"], cols["new_cents"],
-            cols["q_cents"],
+            cols["q_cents"], cols["slice"], cols["left"],
         )
-        for k, kind, event, rid, asin, artist, label, title, used, new, q in rows:
-            if k != key:
+        for k, kind, event, rid, asin, artist, label, title, used, new, q, part, following in rows:
+            if (k, part) != key:
                 flush(out)
-                key, states, last_event = k, [], None
+                key, states, last_event = (k, part), [], None
+            left = following
             if kind == _CD:
                 states.append([asin, artist, label, title, used, new])
                 continue
@@ -199,8 +209,65 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], half_up: bool = False) ->
     yield pa.RecordBatch.from_pydict(out, schema=_FOLD_ARROW)
 
 
+_ASKED = T.StructType(
+    [
+        T.StructField("_key", T.StringType()),
+        T.StructField("slice", T.IntegerType()),
+        T.StructField("nth", T.IntegerType()),
+        T.StructField("asked", T.ArrayType(T.IntegerType())),
+    ]
+)
+# Stands for a delete among requested prices.
+_GONE = -1
+
+
+def _asked(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The prices requested in each slice, in order, many in one row.
+
+    Prices that can't be stored are left out, and those equal to the one before, as they change nothing.
+    """
+    last = None
+    for nth, batch in enumerate(batches):
+        found: dict[tuple, list[int]] = {}
+        for key, part, event, q in zip(*(batch.column(c).to_pylist() for c in ("_key", "slice", "_event", "q_cents"))):
+            asked = found.setdefault((key, part), [])
+            if event == _DELETE:
+                q = _GONE
+            elif q is None or not 0 <= q <= MAX_PRICE_CENTS:
+                continue
+            if (key, part, q) != last:
+                asked.append(q)
+                last = key, part, q
+        rows = [{"_key": key, "slice": part, "nth": nth, "asked": asked} for (key, part), asked in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _carried(batches: Iterator[pa.RecordBatch], half_up: bool, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The CDs with which each slice but the first begins, from stored CDs followed by their requested prices."""
+    # Row by row, as a row can hold thousands of prices.
+    rows = ({c: batch.column(c)[i].as_py() for c in batch.schema.names} for batch in batches for i in range(batch.num_rows))
+    for _, of_key in groupby(rows, key=lambda row: row["_key"]):
+        cds: list[dict] = []
+        for part, packed in groupby(of_key, key=lambda row: row["slice"]):
+            for row in packed:
+                if row["asked"] is None:
+                    cds.append(row)
+                for q in row["asked"] or []:
+                    if q == _GONE:
+                        cds = []
+                    for cd in cds:
+                        _, cd["new_cents"], cd["used_cents"] = price_step(cd["new_cents"], cd["used_cents"], q, half_up)
+            if part is not None:
+                carried = [{name: cd.get(name) for name in schema.names} | {"slice": part + 1} for cd in cds]
+                yield pa.RecordBatch.from_pylist(carried, schema)
+
+
 def fold_events(
-    cd: DataFrame, events: DataFrame, partitions: int | None = None, rounding: str = "truncate"
+    cd: DataFrame,
+    events: DataFrame,
+    partitions: int | None = None,
+    rounding: str = "truncate",
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ordered price and delete events to CDs, in one shuffle.
 
@@ -209,8 +276,11 @@ def fold_events(
     output: ``kind = 'request'`` rows (one per distinct event, with status
     and the CD's prices after it) and ``kind = 'cd'`` rows (every remaining
     CD with its final prices). ``rounding='half_up'`` rounds the rescaled
-    used price instead of truncating it.
+    used price instead of truncating it. The events of ``busy`` CDs, given by
+    their number of events, are replayed in slices of time.
     """
+    events = events.withColumn("_key", asin_key("asin"))
+    events = slices.uncut(events) if busy is None else slices.cut(events, busy, "_key", "_at")
     cd_rows = cd.select(
         asin_key("asin").alias("_key"),
         F.lit(_CD).alias("_kind"),
@@ -224,9 +294,11 @@ def fold_events(
         to_cents("low_used_price").alias("used_cents"),
         to_cents("low_new_price").alias("new_cents"),
         F.lit(None).cast("bigint").alias("q_cents"),
+        F.lit(0).alias("slice"),
+        F.lit(0).alias("left"),
     )
     event_rows = events.select(
-        asin_key("asin").alias("_key"),
+        "_key",
         F.lit(_EVENT).alias("_kind"),
         "_event",
         "_at",
@@ -238,12 +310,24 @@ def fold_events(
         F.lit(None).cast("bigint").alias("used_cents"),
         F.lit(None).cast("bigint").alias("new_cents"),
         "q_cents",
+        "slice",
+        "left",
     )
-    both = cd_rows.unionByName(event_rows)
-    spread = both.repartition(partitions, "_key") if partitions else both.repartition("_key")
-    ordered = spread.sortWithinPartitions("_key", "_kind", "_at", "request_id", "_event", "asin")
     half_up = rounding == "half_up"
-    return ordered.mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        spread = rows.repartition(partitions, "_key", "slice") if partitions else rows.repartition("_key", "slice")
+        return spread.sortWithinPartitions("_key", "slice", "_kind", "_at", "request_id", "_event", "asin")
+
+    both = cd_rows.unionByName(event_rows)
+    if busy is not None:
+        asked, rows = to_arrow_schema(_ASKED), to_arrow_schema(both.schema)
+        packed = in_order(event_rows.where(F.col("left") > 0)).mapInArrow(lambda batches: _asked(batches, asked), _ASKED)
+        first = cd_rows.join(F.broadcast(busy), "_key", "left_semi").withColumn("slice", F.lit(None).cast("int"))
+        packed = first.unionByName(packed, allowMissingColumns=True).repartition("_key")
+        packed = packed.sortWithinPartitions("_key", F.asc_nulls_first("slice"), "nth", "asin")
+        both = both.unionByName(packed.mapInArrow(lambda batches: _carried(batches, half_up, rows), both.schema))
+    return in_order(both).mapInArrow(lambda batches: _fold_partition(batches, half_up), _FOLD_OUT)
 
 
 def events_per_cd(events: DataFrame) -> DataFrame:
@@ -322,7 +406,8 @@ def replay_events(cd: DataFrame, events: DataFrame, rounding: str = "truncate")
     per_cd = events_per_cd(events)
     ordered, settled = split_settled(cd, events, per_cd=per_cd)
     rows = cd.count() + (per_cd.agg(F.sum("_n")).first()[0] or 0)
-    return fold_events(cd, ordered, tasks_for(cd.sparkSession, rows), rounding).unionByName(settled)
+    busy = slices.busy(per_cd)
+    return fold_events(cd, ordered, tasks_for(cd.sparkSession, rows), rounding, busy).unionByName(settled)
 
 
 def price_events(feed: DataFrame, order_column: str = "requested_at") -> DataFrame:

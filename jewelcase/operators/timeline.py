@@ -37,7 +37,7 @@ from jewelcase import session
 from jewelcase.catalog import Catalog
 from jewelcase.functions.keys import asin_key
 from jewelcase.functions.money import from_cents, price_stats_columns, to_cents
-from jewelcase.operators import prices
+from jewelcase.operators import prices, slices
 from jewelcase.operators.refresh import replace_cds
 from jewelcase.schema import MAX_PRICE_CENTS
 
@@ -241,30 +241,13 @@ def _carry(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.
 
 
 def _sliced(events: DataFrame) -> tuple[DataFrame, int]:
-    """Events with their slice, and to how many tasks to deal them.
-
-    Slices end between two moments. An ASIN that isn't busy has one slice.
-    """
+    """Events with their slice, and to how many tasks to deal them."""
     spark = events.sparkSession
     per_cd = prices.events_per_cd(events)
-    total, most = per_cd.agg(F.sum("_n"), F.max(F.when(F.col("_key").isNotNull(), F.col("_n")))).first()
-    tasks = session.tasks_for(spark, total or 0)
-    parts = -(-(most or 0) // session.TASK_ROWS)
-    keyed = events.withColumn("key", asin_key("asin"))
-    if parts < 2:
-        return keyed.withColumns({"slice": F.lit(0), "left": F.lit(0)}).select(*_SLICED.names), tasks
-    busy = per_cd.where(F.col("_key").isNotNull() & (F.col("_n") > session.TASK_ROWS)).select(F.col("_key").alias("key"))
-    ends = (
-        keyed.join(F.broadcast(busy), "key")
-        .groupBy("key")
-        .agg(F.percentile_approx("at", [n / parts for n in range(1, parts)]).alias("ends"), F.max("at").alias("last"))
-        .select("key", F.array_distinct(F.filter("ends", lambda end: end < F.col("last"))).alias("ends"))
-        .checkpoint()
-    )
-    before = F.size(F.filter("ends", lambda end: end < F.col("at")))
-    cut = F.col("ends").isNotNull()
-    slices = {"slice": F.when(cut, before).otherwise(0), "left": F.when(cut, F.size("ends") - before).otherwise(0)}
-    return keyed.join(F.broadcast(ends), "key", "left").withColumns(slices).select(*_SLICED.names), tasks
+    tasks = session.tasks_for(spark, per_cd.agg(F.sum("_n")).first()[0] or 0)
+    keyed, busy = events.withColumn("key", asin_key("asin")), slices.busy(per_cd)
+    cut = slices.uncut(keyed) if busy is None else slices.cut(keyed, busy, "key", "at")
+    return cut.select(*_SLICED.names), tasks
 
 
 def replay(cd: DataFrame, valid_items: DataFrame, feed: DataFrame, requests: DataFrame) -> DataFrame:
@@ -281,9 +264,9 @@ def replay(cd: DataFrame, valid_items: DataFrame, feed: DataFrame, requests: Dat
         "key", "slice", F.asc_nulls_first("at"), "rank", "id", "position", "source"
     )
     event, packed, result = (to_arrow_schema(x) for x in (_SLICED, _PACKED, _RESULT))
-    slices = in_order(events.where(F.col("left") > 0)).mapInArrow(lambda batches: _pack(batches, event, packed), _PACKED)
-    slices = slices.repartition("key").sortWithinPartitions("key", "slice", "nth")
-    carried = slices.mapInArrow(lambda batches: _carry(batches, event), _SLICED)
+    lasting = in_order(events.where(F.col("left") > 0)).mapInArrow(lambda batches: _pack(batches, event, packed), _PACKED)
+    lasting = lasting.repartition("key").sortWithinPartitions("key", "slice", "nth")
+    carried = lasting.mapInArrow(lambda batches: _carry(batches, event), _SLICED)
     return in_order(events.union(carried)).mapInArrow(lambda batches: _replayed(batches, result), _RESULT)
 
 

@@ -1,6 +1,7 @@
 """Randomized checks of the price fold against a plain Python replay."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -106,6 +107,30 @@ def test_more_requests_are_replayed_in_more_tasks(spark, monkeypatch):
     assert sum(rows) == 300 and len(rows) > 20
 
 
+def test_requests_of_a_busy_cd_are_replayed_in_many_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    cd = spark.createDataFrame(
+        [("A ", "a", "l", "t", dec(500), dec(1000)), ("A", "a", "l", "u", None, None), ("B", "b", "l", "t", dec(90_000), dec(10)), ("C", "c", "l", "t", dec(5), dec(7))],
+        CD,
+    )
+    # Made-up requests, nearly all of two CDs that never get the price 0; some share a moment, come twice or can't be stored.
+    asked = lambda: rng.choice([None, -100, 1_000_000, 800, 800, *rng.sample(range(1, 999_999), 9)])
+    at = lambda: T0 + dt.timedelta(seconds=rng.randrange(2000))
+    asks = [(i, rng.choice(["A", "A  ", "A", "B", "C" if i % 9 == 0 else "B"]), dec(asked()), at(), T0) for i in range(4000)]
+    feed = spark.createDataFrame(asks + asks[:300], PRICE_FEED)
+    deletes = spark.createDataFrame([(9000, "B", None, T0 + dt.timedelta(seconds=1500))], DELETE_REQUESTS)
+    events = prices.price_events(feed).unionByName(prices.delete_events(deletes))
+    outcome = lambda rows: sorted(map(str, rows.collect()))
+    for rounding in ("truncate", "half_up"):
+        whole = outcome(prices.fold_events(cd, events, rounding=rounding))
+        with monkeypatch.context() as patched:
+            patched.setattr(session, "TASK_ROWS", 100)
+            folded = prices.replay_events(cd, events, rounding)
+            assert outcome(folded) == whole
+            busy = folded.where("kind = 'request' and trim(asin) = 'A'").groupBy(F.spark_partition_id()).count().collect()
+            assert len(busy) > 8 and max(r["count"] for r in busy) < 600
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf01):
     from jewelcase.plans import reports, stats
 
