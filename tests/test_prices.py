@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from oracle import assert_matches_sql
 from pyspark.sql import functions as F
 
+from jewelcase import session
 from jewelcase.operators import prices as ops
 from jewelcase.operators.prices import price_step
 from jewelcase.plans import changes, streams
@@ -199,6 +200,15 @@ def test_replay_matches_recursive_sql(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
 
 
+def test_audit_of_a_busy_cd_is_written_by_many_tasks(spark, sf01, monkeypatch):
+    whole = Counter(map(tuple, changes.price_change_audit(spark, sf01).collect()))
+    monkeypatch.setattr(session, "TASK_ROWS", 150)
+    audit = changes.price_change_audit(spark, sf01)
+    assert Counter(map(tuple, audit.collect())) == whole
+    # X00K9NBCBT has the most requests of all stored CDs that never get the price 0.
+    assert audit.where("trim(asin) = 'X00K9NBCBT'").select(F.input_file_name()).distinct().count() > 4
+
+
 def test_half_up_rounding_option(spark):
     assert price_step(3000, 2000, 1000, half_up=True) == ("updated", 1000, 667)
     assert price_step(3000, 2000, 1000) == ("updated", 1000, 666)
