@@ -209,6 +209,11 @@ def test_audit_of_a_busy_cd_is_written_by_many_tasks(spark, sf01, monkeypatch):
     assert audit.where("trim(asin) = 'X00K9NBCBT'").select(F.input_file_name()).distinct().count() > 4
 
 
+def test_outcomes_of_sliced_requests_match_sql(spark, odd, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 150)
+    assert_matches_sql(changes.price_change_summary(spark, odd), odd, changes.PRICE_CHANGE_SUMMARY_SQL)
+
+
 def test_half_up_rounding_option(spark):
     assert price_step(3000, 2000, 1000, half_up=True) == ("updated", 1000, 667)
     assert price_step(3000, 2000, 1000) == ("updated", 1000, 666)
