@@ -71,7 +71,8 @@ def apply_events(
         earlier = spark.read.schema(f"{_EVENT}, batch bigint").parquet(log).where(F.col("batch") <= applied)
         before = spark.read.schema(f"_key string, newest {_ORDER}").parquet(f"{newest_dir}/batch={applied}")
         newest = before.unionByName(in_batch).groupBy("_key").agg(F.max("newest").alias("newest"))
-        marked = batch.join(before.groupBy("_key").agg(F.max("newest").alias("newest")), "_key", "left")
+        # Requests stream past hash tables of CDs in both joins by CD, so those of a busy CD aren't sorted.
+        marked = batch.join(before.groupBy("_key").agg(F.max("newest").alias("newest")).hint("shuffle_hash"), "_key", "left")
         behind = F.coalesce(order <= F.col("newest"), F.lit(False))
         marked.select(*batch.columns, behind.alias("behind")).write.parquet(f"{run_dir}/marked")
         marked = spark.read.parquet(f"{run_dir}/marked")
@@ -96,7 +97,7 @@ def apply_events(
                     again.join(keyed.select("_key"), "_key", "left_semi")
                 ).drop("_key")
                 logged = earlier.drop("batch").withColumn("_key", asin_key("asin"))
-                fresh = fresh.unionByName(logged.join(again.select("_key"), "_key", "left_semi"))
+                fresh = fresh.unionByName(logged.join(again.select("_key").hint("shuffle_hash"), "_key", "left_semi"))
     newest.write.mode("append").parquet(f"{newest_dir}/batch={batch_id}")
     cd_path, _ = write_fold(replay_events(cd, fresh.drop("_key")), f"{run_dir}/fold")
     if before_publishing is not None:

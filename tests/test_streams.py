@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jewelcase import schema as S
 from jewelcase import session
 from jewelcase.catalog import Catalog, CatalogStore
-from jewelcase.operators.prices import daily_request_counts, price_events
+from jewelcase.operators.prices import daily_request_counts, price_events, price_step
 from jewelcase.plans import streams
 from jewelcase.plans.pages import load_pages
 from jewelcase.sources.tables import (
@@ -59,6 +59,25 @@ def test_larger_batches_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     assert [r.low_new_price for r in store.read().cd.collect()] == [Decimal(50)]
 
 
+def test_late_requests_of_a_busy_cd_are_replayed_in_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    at = lambda i: dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=i)
+    spark.createDataFrame([("A", "a", "l", "t", Decimal(5000), Decimal(9))], S.CD).write.parquet(str(tmp_path / "cd"))
+    # Made-up requests for one CD; those of the second batch are late.
+    asks = [(i, "A", Decimal(1 + i * 7 % 50), at(i), at(i)) for i in range(2000)]
+    store = artist_stats.cd_store(spark, str(tmp_path / "cd"), str(tmp_path / "catalog"))
+    for batch, rows in enumerate(([r for r in asks if r[0] % 10], asks[::10])):
+        artist_stats.apply_batch(store, price_events(spark.createDataFrame(rows, S.PRICE_FEED)), batch, str(tmp_path / "work"))
+    new, used = 900, 500_000
+    for ask in asks:
+        _, new, used = price_step(new, used, int(ask[2] * 100))
+    assert [(r.min_new, r.min_used) for r in artist_stats.current_stats(store, str(tmp_path / "work")).collect()] == [
+        (Decimal(new) / 100, Decimal(used) / 100)
+    ]
+    replayed = spark.read.parquet(str(tmp_path / "work/batches/000001-*/fold/kind=request"))
+    assert replayed.count() == 2000 and replayed.select(F.input_file_name()).distinct().count() > 8
+
+
 def test_price_stream_restart_changes_nothing(spark, sf01, tmp_path):
     store = CatalogStore.from_export(spark, sf01, str(tmp_path / "catalog"))
     price_stream.apply_stream(store, price_stream.request_stream(spark, price_feed_path(sf01)), str(tmp_path))
