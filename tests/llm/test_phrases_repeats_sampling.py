@@ -124,6 +124,15 @@ def test_repeated_text_equals_a_comparison_of_all_strings(spark, group):
         assert (bytes(found[i]["kept"]), [tuple(s) for s in found[i]["removed"]]) == (kept, spans), i
 
 
+def test_surroundings_that_look_the_same_around_some_strings_are_compared_once(spark):
+    # All have the same 31 bytes before the core and the same 63 after it, and differ further away.
+    cases = [(1, n, bytes([n]) * 32 + b"b" * 31, b"a" * 63) for n in range(50)]
+    cases = spark.createDataFrame(cases, "core bigint, surroundings bigint, before binary, after binary")
+    found, large = repeated_text._compared_in_parts(cases, 32, group=40)
+    assert large.isEmpty()
+    assert sorted((r["surroundings"], r["strings"]) for r in found.collect()) == [(n, 1 << 31 | 1) for n in range(50)]
+
+
 def test_repeated_text_keeps_null_and_repeated_ids(spark):
     rows = [(None, "x" * 10), (None, None), (3, "y" * 500), (3, "unlike")]
     found = repeated_text.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
